@@ -20,7 +20,7 @@ LATEST_TIME = datetime.max.replace(tzinfo=UTC)
 # How a time is written inside incident ids and incident events: ISO 8601 with seven fraction digits.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSS'Z'"
 
-_ISO_TIME = r"^\d{4}-\d\d-\d\d(T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?\z"
+_ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?\z"
 
 
 def in_utc(moment: datetime) -> datetime:

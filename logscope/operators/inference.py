@@ -67,7 +67,7 @@ def run_model(
     return replied.select(*prompts.columns, "_reply.answer", "_reply.call_error")
 
 
-def model_analyst(model: TextModel, sampling: Sampling = Sampling(), **limits: int) -> Analyst:
+def model_analyst(model: TextModel, sampling: Sampling = Sampling(), **limits: int | None) -> Analyst:
     """The analyst that asks a text model. ``limits`` are those of :func:`run_model`."""
     return lambda prompts: run_model(prompts, model, sampling, **limits)
 

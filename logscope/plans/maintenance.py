@@ -48,6 +48,14 @@ def merge_minute_rollup(logs: DataFrame, rollup: KeyedTable, load: str) -> None:
     rollup.upsert(add_rollups(rollup.current(among=added), added), load)
 
 
+def update_minute_rollup(table: LogTable, rollup: KeyedTable) -> None:
+    """Merge each load of a log table that the rollup lacks. The rollup counts rows as they were appended."""
+    merged = {load.name for load in rollup.loads()}
+    for load in table.additions():
+        if load.tag not in merged:
+            merge_minute_rollup(table.read([load]), rollup, load.tag)
+
+
 def compact_into(logs: DataFrame, target: LogTable) -> None:
     """Fill a new log table with the distinct records of ``logs``, in few files per day."""
     target.append(_compacted(logs), "compacted")

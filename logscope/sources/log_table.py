@@ -48,6 +48,10 @@ class LogTable(AppendTable):
         rows = during(self.read_days([(first, last)]), period)
         return rows if service is None else rows.where(F.col("service") == service)
 
+    def additions(self) -> list[Load]:
+        """The loads that brought new rows, as opposed to replacing days."""
+        return [load for load in self.loads() if not load.name.startswith(f"{_REPLACEMENT}.")]
+
     def replace_days(self, first: date, last: date, through: int, rows: DataFrame | None = None) -> Load:
         """Put ``rows``, or nothing, in the place of what the loads up to sequence ``through`` hold for these days.
 
