@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quantile sketch of this size is exact up to 2,000 values and then off by about 0.14% of the ranks at most.
-_QUANTILE_SKETCH_SIZE = 2000
+# A quantile sketch of this size is exact up to 1,200 values; beyond that it is rarely off by over 0.25% of the ranks.
+_QUANTILE_SKETCH_SIZE = 1200
 
 
 class Measure(NamedTuple):

@@ -3,12 +3,13 @@
 ``from_json`` alone matches keys by exact case, reads ``5`` and ``"5"`` alike and ignores text after the object.
 Two small changes to the text make it strict without leaving the JVM:
 
-* every string gets a mark as its first character, so a value read as text still shows its JSON type;
-* the object is followed by an unmarked end object, which no input can forge and which is the second element only
-  when the input is exactly one value.
+* A space is put after every quote. Outside a string it means nothing, and inside it *marks* the string, so that a
+  value which is read as text still shows its JSON type.
+* An end object with an unmarked key is put after the text. No input can forge it, and it comes second only if the
+  input is exactly one value.
 
-:func:`read_object` gives *raw* members: SQL null for an absent key, otherwise text that the ``as_*`` functions turn
-into a typed value, or into null when it has another type.
+:func:`read_object` gives *raw* members, which the ``as_*`` functions turn into a typed value, or into null where the
+member is absent, null or of another type.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,11 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logscope.functions.evaluation import let
+from logscope.functions.text import replaced
 
-_MARK = "'"
-_JSON_NULL = "null"
-# The closing quote is optional so that a string that never ends is scanned once, not once per quote inside it.
-_STRING_LITERAL = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_MARK = " "
+_ABSENT = "absent"
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -46,15 +46,14 @@ def bind(text: Column, fields: Mapping[str, Field]) -> Column:
         return let(F.struct(*values), lambda typed: check(raw, typed))
 
     def check(raw: Column, typed: Column) -> Column:
-        well_typed, values = raw.isNotNull(), []
+        well_typed, result = raw.isNotNull(), typed
         for name, field in fields.items():
             member, value = raw[name], typed[name]
-            fits = member.isNull() | value.isNotNull()
-            well_typed &= fits | (member == _JSON_NULL) if field.nullable else fits
+            absent = member == _ABSENT
+            well_typed &= value.isNotNull() | (absent | member.isNull() if field.nullable else absent)
             if field.default is not None:
-                value = F.when(member.isNull(), F.lit(field.default)).otherwise(value)
-            values.append(value.alias(name))
-        return F.when(well_typed, F.struct(*values))
+                result = result.withField(name, F.when(absent, F.lit(field.default)).otherwise(value))
+        return F.when(well_typed, result)
 
     return let(read_object(text, list(fields)), convert)
 
@@ -64,36 +63,36 @@ def read_object(text: Column, keys: Sequence[str], *, ignore_underscores: bool =
 
     Keys match in any case, the last match wins and unknown keys are ignored.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
-    framed = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":0}]}'))
+    # Once escaped backslashes and quotes are spelled as code points, every quote begins or ends a string.
+    plain_quotes = F.when(text.contains("\\"), replaced(text, {r"\\": r"\u005c", r"\"": r"\u0022"})).otherwise(text)
+    framed = F.concat(F.lit('{"items":['), replaced(plain_quotes, {'"': f'"{_MARK}'}), F.lit(',{"end":null}]}'))
     parsed = F.from_json(framed, "items array<map<string,string>>, malformed string", _PARSER_OPTIONS)
 
     def only_item(frame: Column) -> Column:
         complete = frame["malformed"].isNull() & F.map_contains_key(F.get(frame["items"], 1), "end")
         return F.when(complete, F.get(frame["items"], 0))
 
-    return _pick(let(parsed, only_item), keys, ignore_underscores)
+    return let(parsed, lambda frame: _pick(only_item(frame), keys, ignore_underscores))
 
 
 def as_object(raw: Column, keys: Sequence[str], *, ignore_underscores: bool = True) -> Column:
     """Like :func:`read_object`, for a raw member that is an object itself."""
-    members = F.when(raw.startswith("{"), F.from_json(raw, "map<string,string>"))
-    return _pick(members, keys, ignore_underscores)
+    return _pick(F.when(raw.startswith("{"), F.from_json(raw, "map<string,string>")), keys, ignore_underscores)
 
 
 def as_string(raw: Column) -> Column:
-    """The text of a JSON string."""
-    return F.when(raw.startswith(_MARK), F.substr(raw, F.lit(len(_MARK) + 1)))
+    """The text of a JSON string. The mark is cut off as a byte, which needs no walk over the characters."""
+    return F.when(raw.startswith(_MARK), F.substr(raw.cast("binary"), F.lit(2)).cast("string"))
 
 
 def as_int32(raw: Column) -> Column:
     """An integer literal that fits 32 bits, as a long. ``40.0`` and ``4e1`` are not integer literals."""
-    return F.when(raw.rlike(r"\A-?\d+\z"), raw.try_cast("int")).cast("long")
+    return F.when(_is_other_literal(raw), raw.try_cast("int")).cast("long")
 
 
 def as_number(raw: Column) -> Column:
     """Any JSON number as a double. The parser hands over one beyond that range as a quoted infinity."""
-    return F.btrim(raw, F.lit('"')).try_cast("double")
+    return F.when(_is_other_literal(raw), F.btrim(raw, F.lit('"')).try_cast("double"))
 
 
 def as_strings(raw: Column) -> Column:
@@ -107,21 +106,26 @@ def as_strings(raw: Column) -> Column:
     return let(items, strings_only)
 
 
+def _is_other_literal(raw: Column) -> Column:
+    return ~raw.startswith(_MARK) & (raw != _ABSENT)
+
+
 def _pick(members: Column, keys: Sequence[str], ignore_underscores: bool) -> Column:
     """Look up ``keys`` in a parsed map, which keeps the order of the document and its repeated keys."""
-
-    def fold(name: Column) -> Column:
-        return F.lower(F.replace(name, F.lit("_")) if ignore_underscores else name)
+    ignored = {"_": ""} if ignore_underscores else {}
+    spellings = {key: _MARK + key.translate(str.maketrans(ignored)).lower() for key in keys}
 
     def last_first(entries: Column) -> Column:
-        names = F.reverse(F.transform(F.map_keys(entries), fold))
-        values = F.reverse(F.transform(F.map_values(entries), lambda raw: F.coalesce(raw, F.lit(_JSON_NULL))))
-        return F.struct(names.alias("names"), values.alias("values"))
+        """The folded names as one comma-separated text, and the values at their positions, with 0 for no match."""
+        names = F.reverse(F.map_keys(entries))
+        without_commas = F.transform(names, lambda name: replaced(name, {",": ";"}))
+        listed = F.concat_ws(",", F.when(F.concat_ws("", names).contains(","), without_commas).otherwise(names))
+        values = F.array_prepend(F.reverse(F.map_values(entries)), _ABSENT)
+        return F.struct(F.lower(replaced(listed, ignored)).alias("names"), values.alias("values"))
 
     def wanted(listing: Column) -> Column:
         names, values = listing["names"], listing["values"]
-        spellings = {key: _MARK + (key.replace("_", "") if ignore_underscores else key).lower() for key in keys}
-        found = [F.get(values, (F.array_position(names, spellings[key]) - 1).cast("int")).alias(key) for key in keys]
-        return F.when(names.isNotNull(), F.struct(*found))
+        found = [values[F.find_in_set(F.lit(spelling), names)].alias(key) for key, spelling in spellings.items()]
+        return F.when(values.isNotNull(), F.struct(*found))
 
     return let(let(members, last_first), wanted)

@@ -1,15 +1,21 @@
 """Message templates, error signatures, routes and the other text rules."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logscope.functions.evaluation import let
+
 # The parts of a message that vary between occurrences of one event, and the masks that replace them.
 _UUID = r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
 _NUMBER = r"\p{Nd}+"
 UUID_MASK = "<UUID>"
 NUMBER_MASK = "<NUM>"
 
+# Unicode white space, as a pattern and spelled out. Python also counts four control characters as spaces.
 _SPACE = r"\p{IsWhite_Space}"
+_WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
 # Java looks behind by whole code points only in a pattern that holds a character beyond U+FFFF, hence that letter.
 _WORD_CHARACTER = "[\\p{L}\\p{Nd}_\N{DESERET CAPITAL LETTER LONG I}]"
 _WHOLE_UUID = f"{_UUID}(?<!{_WORD_CHARACTER}.{{36}})(?!{_WORD_CHARACTER})"
@@ -17,6 +23,13 @@ _WHOLE_UUID = f"{_UUID}(?<!{_WORD_CHARACTER}.{{36}})(?!{_WORD_CHARACTER})"
 _HASH_DIGITS = 16
 
 
+def replaced(text: Column, replacements: Mapping[str, str]) -> Column:
+    """``text`` after each of the literal replacements, in order."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def is_blank(text: Column) -> Column:
     """True for null, for empty text and for text that is all Unicode white space."""
     return text.isNull() | ~text.rlike(f"[^{_SPACE}]")
@@ -24,7 +37,12 @@ def is_blank(text: Column) -> Column:
 
 def trim_white_space(text: Column) -> Column:
     """``text`` without Unicode white space at either end."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
+def without_suffix(text: Column, suffix: str) -> Column:
+    """``text`` without ``suffix``, if it ends with it."""
+    return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
 
 
 def short_hash(text: Column) -> Column:
@@ -56,11 +74,25 @@ def route(request_path: Column | str) -> Column:
 
 def words(text: Column) -> Column:
     """The distinct lower-case words of a text. Each Chinese or Japanese character is a word of its own."""
-    pattern = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\p{L}\p{M}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]+"
+    pattern = r"[\u3040-\u9fff]|[\p{L}\p{M}&&[^\u3040-\u9fff]]+"
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
 
 
 def decode_base64_text(encoded: Column) -> Column:
-    """Standard, padded base64 as UTF-8 text with U+FFFD for invalid bytes. Null if it is not such base64."""
-    well_formed = (F.octet_length(encoded) % 4 == 0) & encoded.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z")
-    return F.when(well_formed, F.make_valid_utf8(F.unbase64(encoded).cast("string")))
+    """Standard, padded base64 as UTF-8 text with U+FFFD for invalid bytes. Null if it is not such base64.
+
+    Spaces, tabs and line ends are ignored. Spark's decoder forgives more than that, so the text is then checked to
+    be exactly as long, and padded, as its bytes require.
+    """
+
+    def if_exact(data: Column) -> Column:
+        size = F.octet_length(data)
+        padding = F.pmod(-size, F.lit(3))
+
+        def fits(text: Column) -> Column:
+            return (F.octet_length(text) * 3 == (size + padding) * 4) & text.endswith(F.repeat(F.lit("="), padding))
+
+        exact = fits(encoded) | fits(F.translate(encoded, " \t\r\n", ""))
+        return F.when(exact, F.make_valid_utf8(data.cast("string")))
+
+    return let(F.try_to_binary(encoded, F.lit("base64")), if_exact)

@@ -38,6 +38,11 @@ def epoch_micros(moment: datetime) -> int:
     return (in_utc(moment) - EPOCH) // timedelta(microseconds=1)
 
 
+def from_micros(micros: int) -> datetime:
+    """The UTC time that many microseconds after the epoch."""
+    return EPOCH + timedelta(microseconds=micros)
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.timestamp_micros(F.lit(epoch_micros(moment)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.logs import is_error
 from logscope.functions.times import MINUTE, floor_div, slot_number, slot_start
+from logscope.session import materialize
 
 _MINUTES_PER_DAY = 24 * 60
 # The profile of an hour is pulled toward the service's whole day as if by this many further minutes.
@@ -34,21 +35,22 @@ def minute_activity(logs: DataFrame) -> DataFrame:
         F.count(log_latency).alias("latencies"),
         F.avg(log_latency).alias("log_latency"),
     )
-    service, midnight = Window.partitionBy("service"), F.col("day") * _MINUTES_PER_DAY
-    every_minute = (
-        active.groupBy("service", floor_div(minute, _MINUTES_PER_DAY).alias("day"))
-        .agg(F.min(minute).alias("first"), F.max(minute).alias("last"))
+    # An active minute stands for itself and the silence after it, and the first of a day for the silence before.
+    in_order = Window.partitionBy("service").orderBy("minute")
+    midnight, following = minute - F.pmod(minute, F.lit(_MINUTES_PER_DAY)), F.lead(minute).over(in_order)
+    first = F.when(F.lag(minute).over(in_order) < midnight, midnight).otherwise(minute)
+    last = F.when(following.isNull(), minute).otherwise(F.least(following, midnight + _MINUTES_PER_DAY) - 1)
+    is_active = F.col("covered") == minute
+    return (
+        materialize(active.withColumns({"first": first, "last": last}))
+        .withColumn("covered", F.explode(F.sequence("first", "last")))
         .select(
             "service",
-            F.greatest(midnight, F.min("first").over(service)).alias("first"),
-            F.least(midnight + (_MINUTES_PER_DAY - 1), F.max("last").over(service)).alias("last"),
+            F.col("covered").alias("minute"),
+            F.pmod(floor_div(F.col("covered"), 60), F.lit(24)).alias("hour_of_day"),
+            *(F.when(is_active, F.col(name)).otherwise(0).alias(name) for name in ("requests", "errors", "latencies")),
+            F.when(is_active, F.col("log_latency")).alias("log_latency"),
         )
-        .select("service", F.explode(F.sequence("first", "last")).alias("minute"))
-    )
-    return (
-        every_minute.join(active, ["service", "minute"], "left")
-        .fillna(0, ["requests", "errors", "latencies"])
-        .withColumn("hour_of_day", F.pmod(floor_div(minute, 60), F.lit(24)))
     )
 
 

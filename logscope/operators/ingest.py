@@ -45,7 +45,7 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
 
     envelope = strict_json.read_object(F.col("body"), ["message", "subscription"], ignore_underscores=False)
     opened = with_column_once(envelopes, "_envelope", let(envelope, contents))
-    encoded = F.regexp_replace(strict_json.as_string(F.col("_envelope.message.data")), r"[ \t\r\n]+", "")
+    encoded = strict_json.as_string(F.col("_envelope.message.data"))
     decoded = with_column_once(opened, "payload", let(encoded, decode_base64_text))
     ok = F.col("payload").isNotNull()
     return decoded.withColumns(

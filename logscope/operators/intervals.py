@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from logscope.functions.measures import Measures, merged, partials
 from logscope.functions.times import HOUR, MINUTE, SECOND, floor_time, micros_between, shifted, slot_number
 
-_MAX_SLOTS = 512
-# Five minutes, two days, two years and a millennium: any window spans at most 512 slots of one of these.
-_GRIDS = tuple(5 * MINUTE * _MAX_SLOTS**level for level in range(4))
+_MAX_SLOTS = 128
+# Slots from five minutes to millennia wide: any window spans at most 128 slots of one of these grids.
+_GRIDS = tuple(5 * MINUTE * _MAX_SLOTS**level for level in range(5))
+_GRID_WITHIN_MINUTES = (5 * SECOND,)
 
 
 def join_windows(
@@ -49,6 +50,13 @@ def aggregate_in_windows(logs: DataFrame, windows: DataFrame, measures: Measures
     """``measures`` over the logs of each window's service and time, grouped by the log columns ``by``.
 
     The other columns of ``windows`` identify a window in the result; one without logs gives no row.
+    """
+    parts = window_parts(logs, windows, measures, by)
+    return parts.groupBy(*(name for name in parts.columns if name not in measures)).agg(*merged(measures))
+
+
+def window_parts(logs: DataFrame, windows: DataFrame, measures: Measures, by: Sequence[str] = ()) -> DataFrame:
+    """The partial results that :func:`aggregate_in_windows` merges, several per window and group.
 
     A lasting fault has many overlapping windows, and a plain join would copy each log row into all of them. Instead
     the logs are aggregated once per minute and windows merge their whole minutes. Only the partial minutes at the
@@ -65,9 +73,10 @@ def aggregate_in_windows(logs: DataFrame, windows: DataFrame, measures: Measures
     head = F.struct("start_ts", F.least("end_ts", shifted(first_whole, -1)).alias("end_ts"))
     tail = F.struct(after_whole.alias("start_ts"), "end_ts")
     ends = windows.select(*identity, "service", F.inline(F.array(head, tail)))
-    from_ends = join_windows(logs, ends, ["service"], grids=[SECOND]).groupBy(*identity, *by).agg(*partials(measures))
+    at_ends = join_windows(logs, ends, ["service"], grids=_GRID_WITHIN_MINUTES)
+    from_ends = at_ends.groupBy(*identity, *by).agg(*partials(measures))
 
-    return from_middles.unionByName(from_ends).groupBy(*identity, *by).agg(*merged(measures))
+    return from_middles.unionByName(from_ends)
 
 
 def merge_windows(windows: DataFrame, keys: Sequence[str], measures: Measures, gap: int = 0) -> DataFrame:

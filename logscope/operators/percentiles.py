@@ -6,7 +6,6 @@ band is looked at more closely.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,14 +72,12 @@ def summarize_with_percentiles(
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("rank", nearest_rank(F.col("samples"), F.col("percent")))
     )
-    targets = locate_rank(bands, search, "band")
-
     histogram = rows.groupBy(*keys, value).agg(weight.alias("weight"))
-    for coarse, fine in pairwise(band_bits):
-        inside = join_null_safe(banded(histogram, coarse), targets, [*keys, "band"])
-        bands = banded(inside, fine).groupBy(*search, *totals, "rank", "band").agg(F.sum("weight").alias("weight"))
-        targets = locate_rank(bands, search, "band")
+    inside = join_null_safe(banded(histogram, band_bits[0]), locate_rank(bands, search, "band"), [*keys, "band"])
+    for bits in band_bits[1:]:
+        finer = banded(inside, bits)
+        bands = finer.groupBy(*search, "rank", "band").agg(F.sum("weight").alias("weight"))
+        inside = join_null_safe(finer.drop("rank"), locate_rank(bands, search, "band"), [*search, "band"])
 
-    inside = join_null_safe(banded(histogram, band_bits[-1]), targets, [*keys, "band"])
     picks = [F.max(F.when(F.col("percent") == percent, F.col(value))).alias(f"p{percent}") for percent in percents]
     return locate_rank(inside, search, value).groupBy(*keys, *totals).agg(*picks)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.logs import has_trace, is_error
-from logscope.functions.measures import counted
+from logscope.functions.measures import counted, greatest, least
 from logscope.functions.times import instant
 from logscope.operators.graphs import components_by_shared_key, hops_from, page_rank
 from logscope.operators.incidents import incident_windows
-from logscope.operators.intervals import aggregate_in_windows
+from logscope.operators.intervals import aggregate_in_windows, join_windows, merge_windows
 from logscope.schemas import OPEN
 from logscope.session import materialize
 
@@ -63,12 +63,11 @@ def service_handoffs(logs: DataFrame) -> DataFrame:
 
 def impacted_services(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> DataFrame:
     """Each incident's number of ``failed_traces`` and the services, its own included, with an error in one of them."""
-    windows = incident_windows(incidents, as_of)
-    failures = logs.where(is_error() & has_trace()).select("trace_id", "service").distinct()
+    errors, windows = _traced_errors(logs), incident_windows(incidents, as_of)
     # The incident's own service failed in every one of its traces, so the largest count is the number of traces.
     reach = (
-        _failed_traces(logs, windows)
-        .join(failures, "trace_id")
+        aggregate_in_windows(errors, windows, {"errors": counted()}, ["trace_id"])
+        .join(errors.select("trace_id", "service").distinct(), "trace_id")
         .groupBy("id", "service")
         .count()
         .groupBy("id")
@@ -85,10 +84,27 @@ def outage_groups(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> Dat
     """Group incidents into outages: those that chains of shared failed requests connect, across services.
 
     An outage is named after its smallest incident id. An incident without links is an outage by itself.
+
+    Cut down to their first and last failed request, two windows of a service overlap exactly if they share one.
+    Those are fused into *stretches* first, so that each error meets one stretch however many incidents cover it.
     """
     windows = incident_windows(incidents, as_of)
-    components = components_by_shared_key(materialize(_failed_traces(logs, windows)), "id", "trace_id")
-    members = windows.join(components, "id", "left").withColumn("outage_id", F.coalesce("component", "id"))
+    errors = materialize(_traced_errors(logs))
+    bounds = {"first": least("ts"), "last": greatest("ts")}
+    spans = aggregate_in_windows(errors, windows.withColumn("owner", F.col("service")), bounds)
+    spans = materialize(spans.select("id", "owner", *bounds).toDF(*windows.columns))
+    stretches = materialize(merge_windows(spans, ["service"], {"stretch": least("id")}))
+
+    failures = join_windows(errors, stretches, ["service"]).select("stretch", "trace_id").distinct()
+    components = components_by_shared_key(failures, "stretch", "trace_id")
+    linked = (
+        join_windows(spans.select("id", "service", F.col("start_ts").alias("ts")), stretches, ["service"])
+        .join(components, "stretch", "left")
+        .select("id", "stretch", "component")
+    )
+    members = materialize(
+        windows.join(linked, "id", "left").withColumn("outage_id", F.coalesce("component", "stretch", "id"))
+    )
     sizes = members.groupBy("outage_id").agg(
         F.count("*").alias("outage_incidents"), F.count_distinct("service").alias("outage_services")
     )
@@ -124,7 +140,5 @@ def culprit_ranking(logs: DataFrame, damping: float = 0.85) -> DataFrame:
     )
 
 
-def _failed_traces(logs: DataFrame, windows: DataFrame) -> DataFrame:
-    """The distinct pairs of incident ``id`` and the ``trace_id`` of an error in its window."""
-    errors = logs.where(is_error() & has_trace())
-    return aggregate_in_windows(errors, windows, {"errors": counted()}, ["trace_id"]).drop("errors")
+def _traced_errors(logs: DataFrame) -> DataFrame:
+    return logs.where(is_error() & has_trace()).select("service", "ts", "trace_id")

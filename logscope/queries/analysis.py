@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from logscope.operators import analysis
 from logscope.operators.analysis import ANALYSIS_COLUMNS, ANSWER_COLUMNS
 from logscope.operators.evidence import collect_evidence
-from logscope.operators.inference import quoting_analyst, recorded_analyst
+from logscope.operators.inference import Analyst, quoting_analyst, recorded_analyst
 from logscope.plans import analysis as jobs
 from logscope.plans import end_to_end
 from logscope.plans.ingest import receive_incident_events
-from logscope.queries.snapshot import AS_OF, empty_store, incidents, logs, store_with_incidents, table, table_stream
+from logscope.queries.snapshot import (
+    AS_OF,
+    empty_store,
+    incidents,
+    logs,
+    messages,
+    store_with_incidents,
+    table,
+    table_stream,
+)
 from logscope.streaming import analysis as streams
 from logscope.streaming.runner import Progress
 
@@ -25,27 +34,27 @@ def analysis_prompts(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
 
 def parse_analyses(spark: SparkSession, folder: str) -> DataFrame:
     """The structured analysis in each recorded answer, if it has one."""
-    parsed = analysis.parse_analyses(_responses(spark, folder))
+    parsed = analysis.parse_analyses(messages(spark, folder, "model_responses"))
     return parsed.select("response_id", "incident_id", "parsed", *ANSWER_COLUMNS)
 
 
 def apply_analyses(spark: SparkSession, folder: str) -> DataFrame:
     """The analysis of every incident after merging all recorded answers."""
     store = store_with_incidents(spark, folder)
-    jobs.apply_responses(_responses(spark, folder), store)
+    jobs.apply_responses(messages(spark, folder, "model_responses"), store)
     return store.incidents.current().select("id", *ANALYSIS_COLUMNS)
 
 
 def mark_analysis_failed(spark: SparkSession, folder: str) -> DataFrame:
     """The incidents that got an unusable answer, as the last such answer leaves them."""
-    parsed = analysis.parse_analyses(_responses(spark, folder))
+    parsed = analysis.parse_analyses(messages(spark, folder, "model_responses"))
     return analysis.mark_analysis_failed(incidents(spark, folder), parsed).select("id", *ANALYSIS_COLUMNS)
 
 
 def analyze_incidents(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The incidents that were pending, as stored after their analysis, with the gist of their evidence."""
     store = store_with_incidents(spark, folder)
-    results = jobs.analyze_pending(logs(spark, folder), store, recorded_analyst(_responses(spark, folder)), as_of)
+    results = jobs.analyze_pending(logs(spark, folder), store, _analyst(spark, folder), as_of)
     stored = store.incidents.current().select("id", *ANALYSIS_COLUMNS)
     return results.select("id", "top_message", "avg_latency").join(stored, "id")
 
@@ -53,8 +62,8 @@ def analyze_incidents(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
 def analyze_requested_incidents(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The outcome for each incident that an envelope asks about, and its state afterwards."""
     store = store_with_incidents(spark, folder)
-    events = receive_incident_events(table(spark, folder, "incident_envelopes"), store)
-    analyst = recorded_analyst(_responses(spark, folder))
+    events = receive_incident_events(messages(spark, folder, "incident_envelopes"), store)
+    analyst = _analyst(spark, folder)
     results = jobs.analyze_requested(events, logs(spark, folder), store, analyst, as_of)
     stored = store.incidents.current().select("id", "ai_status", "ai_summary", "ai_raw_response", "updated_at")
     return results.join(stored, "id", "left")
@@ -64,7 +73,7 @@ def stream_analysis(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
     """Every incident after streaming the incident envelopes, with the top error of those that were analysed."""
     store = store_with_incidents(spark, folder)
     envelopes, progress = table_stream(spark, folder, "incident_envelopes"), Progress.of(store, "analysis")
-    analyst = recorded_analyst(_responses(spark, folder))
+    analyst = _analyst(spark, folder)
     streams.stream_analysis(envelopes, logs(spark, folder), store, analyst, progress, lambda: as_of).awaitTermination()
     asked = store.answers.read().groupBy("id").agg(F.max("top_message").alias("top_message"))
     return store.incidents.current().join(asked, "id", "left").select("id", "top_message", *ANALYSIS_COLUMNS)
@@ -73,11 +82,11 @@ def stream_analysis(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
 def envelopes_to_analyses(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The incidents that the log envelopes alone lead to, each summarised by its commonest error."""
     store = empty_store(spark)
-    end_to_end.envelopes_to_analyses(table(spark, folder, "log_envelopes"), store, quoting_analyst, as_of)
+    end_to_end.envelopes_to_analyses(messages(spark, folder, "log_envelopes"), store, quoting_analyst, as_of)
     return store.incidents.current().select(
         "id", "service", "severity", "start_ts", "end_ts", "error_count", "ai_status", "ai_summary"
     )
 
 
-def _responses(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "model_responses")
+def _analyst(spark: SparkSession, folder: str) -> Analyst:
+    return recorded_analyst(table(spark, folder, "model_responses"))

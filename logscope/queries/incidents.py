@@ -8,7 +8,7 @@ from logscope.operators import incidents as operators
 from logscope.operators.detection import detect_anomalies
 from logscope.operators.ingest import accepted, check_incident_envelopes
 from logscope.plans import detection as jobs
-from logscope.queries.snapshot import AS_OF, empty_store, incidents, logs, store_with_incidents, table
+from logscope.queries.snapshot import AS_OF, empty_store, incidents, logs, messages, store_with_incidents, table
 from logscope.rules import ALL_RULES
 from logscope.streaming import monitoring
 from logscope.streaming.replay import replay_arrivals
@@ -103,4 +103,4 @@ def reconcile_notifications(spark: SparkSession, folder: str, as_of: datetime =
 
 
 def _delivered_events(spark: SparkSession, folder: str) -> DataFrame:
-    return accepted(check_incident_envelopes(table(spark, folder, "incident_envelopes")))
+    return accepted(check_incident_envelopes(messages(spark, folder, "incident_envelopes")))

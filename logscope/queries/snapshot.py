@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from logscope import schemas
-from logscope.session import new_work_folder
+from logscope.session import new_work_folder, spread
 from logscope.sources.inputs import read_input, stream_input
 from logscope.sources.store import Store
 
@@ -30,6 +30,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_input(spark, f"{folder}/{name}.parquet", TABLES[name])
 
 
+def messages(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of JSON texts, laid out so that all cores take part in parsing it."""
+    return spread(table(spark, folder, name))
+
+
 def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the snapshot as a stream of its files, for jobs that accept rows in any order."""
     return stream_input(spark, f"{folder}/{name}.parquet", TABLES[name], files_per_batch=_FILES_PER_BATCH)

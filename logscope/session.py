@@ -21,6 +21,10 @@ _DEFAULTS = {
     # Split a hot join partition even when the aggregation behind it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keep the sketches of this many groups in a task's memory before sorting its rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A streaming job runs more generated classes per batch than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -59,6 +63,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal an input of few files out to all cores, ahead of costly work per row. Larger inputs are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a ``with`` block. What a lost executor held is computed again."""

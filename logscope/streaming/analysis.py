@@ -17,7 +17,7 @@ from logscope.operators.ingest import accepted, check_incident_envelopes, dead_l
 from logscope.plans.analysis import Logs, analyze_requested
 from logscope.plans.ingest import INCIDENT_FEED
 from logscope.schemas import ENVELOPE
-from logscope.session import materialize
+from logscope.session import materialize, spread
 from logscope.sources.store import Store
 from logscope.streaming.runner import Progress
 
@@ -37,7 +37,7 @@ def stream_analysis(
     """
 
     def analyze_batch(batch: DataFrame, load: str) -> None:
-        now = clock()
+        now, batch = clock(), spread(batch)
         checked = materialize(_check_lines(batch, now) if envelopes is None else check_incident_envelopes(batch))
         store.dead_letters.append(dead_letters(checked, INCIDENT_FEED), load)
         analyze_requested(accepted(checked), logs, store, analyst, now, skip_completed=True, load=load)

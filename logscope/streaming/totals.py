@@ -10,7 +10,7 @@ from logscope.functions.logs import has_latency, is_error
 from logscope.functions.measures import counted, merged, summed
 from logscope.functions.times import MINUTE, shifted
 from logscope.operators.incidents import with_defaults
-from logscope.operators.intervals import aggregate_in_windows
+from logscope.operators.intervals import window_parts
 from logscope.operators.rollups import BURST_GAP_MINUTES, MIN_BURST_ERRORS, burst_fragments, fuse_bursts
 from logscope.session import materialize
 from logscope.sources.store import Store
@@ -33,7 +33,7 @@ def stream_incident_evidence(
 
     def add(batch: DataFrame, load: str) -> None:
         added = materialize(
-            aggregate_in_windows(batch, windows, measures, ["error_arrival"])
+            window_parts(batch, windows, measures, ["error_arrival"])
             .groupBy("id")
             .agg(*merged(measures), F.sum(late_errors).alias("late_errors"))
         )
