@@ -1,16 +1,9 @@
-"""Two ways to pay for an expensive expression only once, however often its value is used."""
-
-from collections.abc import Callable
+"""Paying for an expensive expression only once, however often its value is used."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters read instead of computing it again.
 

@@ -9,20 +9,21 @@ Two small changes to the text make it strict without leaving the JVM:
   input is exactly one value.
 
 :func:`read_object` gives *raw* members, which the ``as_*`` functions turn into a typed value, or into null where the
-member is absent, null or of another type.
+member is absent, null or of another type. Each step is a projection of its own, so it is computed once per row.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.functions.evaluation import let
-from logscope.functions.text import replaced
+from logscope.functions.evaluation import with_column_once
+from logscope.functions.text import ascii_lower, replaced
 
 _MARK = " "
 _ABSENT = "absent"
+_FRAME = "items array<map<string,string>>, malformed string"
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -38,46 +39,44 @@ class Field(NamedTuple):
     default: str | float | list | None = None
 
 
-def bind(text: Column, fields: Mapping[str, Field]) -> Column:
-    """A struct of typed ``fields``, or null unless ``text`` is one JSON object in which they all have their type."""
+def bind(rows: DataFrame, name: str, text: Column, fields: Mapping[str, Field]) -> DataFrame:
+    """Add a struct of typed ``fields``. It is null unless ``text`` is one JSON object in which all have their type."""
+    raw, typed = F.col("_raw"), F.col(name)
+    converted = read_object(rows, "_raw", text, list(fields)).withColumn(
+        name, F.struct(*(field.convert(raw[key]).alias(key) for key, field in fields.items()))
+    )
+    well_typed, values = raw.isNotNull(), []
+    for key, field in fields.items():
+        absent, value = raw[key] == _ABSENT, typed[key]
+        well_typed &= value.isNotNull() | (absent | raw[key].isNull() if field.nullable else absent)
+        if field.default is not None:
+            value = F.when(absent, F.lit(field.default)).otherwise(value)
+        values.append(value.alias(key))
+    return with_column_once(converted, name, F.when(well_typed, F.struct(*values))).drop("_raw")
 
-    def convert(raw: Column) -> Column:
-        values = [field.convert(raw[name]).alias(name) for name, field in fields.items()]
-        return let(F.struct(*values), lambda typed: check(raw, typed))
 
-    def check(raw: Column, typed: Column) -> Column:
-        well_typed, result = raw.isNotNull(), typed
-        for name, field in fields.items():
-            member, value = raw[name], typed[name]
-            absent = member == _ABSENT
-            well_typed &= value.isNotNull() | (absent | member.isNull() if field.nullable else absent)
-            if field.default is not None:
-                result = result.withField(name, F.when(absent, F.lit(field.default)).otherwise(value))
-        return F.when(well_typed, result)
-
-    return let(read_object(text, list(fields)), convert)
-
-
-def read_object(text: Column, keys: Sequence[str], *, ignore_underscores: bool = True) -> Column:
-    """A struct with the raw member for each of ``keys``, or null unless ``text`` is exactly one JSON object.
+def read_object(
+    rows: DataFrame, name: str, text: Column, keys: Sequence[str], *, ignore_underscores: bool = True
+) -> DataFrame:
+    """Add a struct with the raw member for each of ``keys``. It is null unless ``text`` is exactly one JSON object.
 
     Keys match in any case, the last match wins and unknown keys are ignored.
     """
     # Once escaped backslashes and quotes are spelled as code points, every quote begins or ends a string.
     plain_quotes = F.when(text.contains("\\"), replaced(text, {r"\\": r"\u005c", r"\"": r"\u0022"})).otherwise(text)
     framed = F.concat(F.lit('{"items":['), replaced(plain_quotes, {'"': f'"{_MARK}'}), F.lit(',{"end":null}]}'))
-    parsed = F.from_json(framed, "items array<map<string,string>>, malformed string", _PARSER_OPTIONS)
-
-    def only_item(frame: Column) -> Column:
-        complete = frame["malformed"].isNull() & F.map_contains_key(F.get(frame["items"], 1), "end")
-        return F.when(complete, F.get(frame["items"], 0))
-
-    return let(parsed, lambda frame: _pick(only_item(frame), keys, ignore_underscores))
+    parsed = rows.withColumn(name, F.from_json(framed, _FRAME, _PARSER_OPTIONS))
+    items = F.col(name)["items"]
+    complete = F.col(name)["malformed"].isNull() & F.map_contains_key(F.get(items, 1), "end")
+    return _look_up(parsed, name, F.when(complete, F.get(items, 0)), keys, ignore_underscores)
 
 
-def as_object(raw: Column, keys: Sequence[str], *, ignore_underscores: bool = True) -> Column:
+def read_inner_object(
+    rows: DataFrame, name: str, raw: Column, keys: Sequence[str], *, ignore_underscores: bool = True
+) -> DataFrame:
     """Like :func:`read_object`, for a raw member that is an object itself."""
-    return _pick(F.when(raw.startswith("{"), F.from_json(raw, "map<string,string>")), keys, ignore_underscores)
+    members = F.when(raw.startswith("{"), F.from_json(raw, "map<string,string>"))
+    return _look_up(rows, name, members, keys, ignore_underscores)
 
 
 def as_string(raw: Column) -> Column:
@@ -98,34 +97,30 @@ def as_number(raw: Column) -> Column:
 def as_strings(raw: Column) -> Column:
     """A JSON array that holds nothing but strings and nulls."""
     items = F.when(raw.startswith("["), F.from_json(raw, "array<string>"))
-
-    def strings_only(values: Column) -> Column:
-        fits = F.forall(values, lambda value: value.isNull() | value.startswith(_MARK))
-        return F.when(fits, F.transform(values, as_string))
-
-    return let(items, strings_only)
+    return F.when(F.forall(items, lambda item: item.isNull() | item.startswith(_MARK)), F.transform(items, as_string))
 
 
 def _is_other_literal(raw: Column) -> Column:
     return ~raw.startswith(_MARK) & (raw != _ABSENT)
 
 
-def _pick(members: Column, keys: Sequence[str], ignore_underscores: bool) -> Column:
-    """Look up ``keys`` in a parsed map, which keeps the order of the document and its repeated keys."""
+def _look_up(rows: DataFrame, name: str, members: Column, keys: Sequence[str], ignore_underscores: bool) -> DataFrame:
+    """Add a struct with ``keys`` from the parsed map ``members``, which keeps repeated keys and their order.
+
+    The map's keys are folded all at once, as a comma-separated list that runs from the last to the first.
+    """
     ignored = {"_": ""} if ignore_underscores else {}
-    spellings = {key: _MARK + key.translate(str.maketrans(ignored)).lower() for key in keys}
-
-    def last_first(entries: Column) -> Column:
-        """The folded names as one comma-separated text, and the values at their positions, with 0 for no match."""
-        names = F.reverse(F.map_keys(entries))
-        without_commas = F.transform(names, lambda name: replaced(name, {",": ";"}))
-        listed = F.concat_ws(",", F.when(F.concat_ws("", names).contains(","), without_commas).otherwise(names))
-        values = F.array_prepend(F.reverse(F.map_values(entries)), _ABSENT)
-        return F.struct(F.lower(replaced(listed, ignored)).alias("names"), values.alias("values"))
-
-    def wanted(listing: Column) -> Column:
-        names, values = listing["names"], listing["values"]
-        found = [values[F.find_in_set(F.lit(spelling), names)].alias(key) for key, spelling in spellings.items()]
-        return F.when(values.isNotNull(), F.struct(*found))
-
-    return let(let(members, last_first), wanted)
+    names = F.reverse(F.map_keys(name))
+    without_commas = F.transform(names, lambda key: replaced(key, {",": ";"}))
+    listed = F.concat_ws(",", F.when(F.concat_ws("", names).contains(","), without_commas).otherwise(names))
+
+    def member(key: str) -> Column:
+        from_end = F.find_in_set(F.lit(_MARK + key.translate(str.maketrans(ignored)).lower()), "_names")
+        return F.when(from_end == 0, _ABSENT).otherwise(F.element_at(F.map_values(name), -from_end)).alias(key)
+
+    return (
+        rows.withColumn(name, members)
+        .withColumn("_names", ascii_lower(replaced(listed, ignored)))
+        .withColumn(name, F.when(F.isnotnull(name), F.struct(*map(member, keys))))
+        .drop("_names")
+    )

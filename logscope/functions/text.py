@@ -1,12 +1,11 @@
 """Message templates, error signatures, routes and the other text rules."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logscope.functions.evaluation import let
-
 # The parts of a message that vary between occurrences of one event, and the masks that replace them.
 _UUID = r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
 _NUMBER = r"\p{Nd}+"
@@ -30,6 +29,11 @@ def replaced(text: Column, replacements: Mapping[str, str]) -> Column:
     return text
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z in lower case. Unlike ``lower``, it spares each executor seconds of loading case tables."""
+    return F.when(text.rlike("[A-Z]"), F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(text)
+
+
 def is_blank(text: Column) -> Column:
     """True for null, for empty text and for text that is all Unicode white space."""
     return text.isNull() | ~text.rlike(f"[^{_SPACE}]")
@@ -73,26 +77,20 @@ def route(request_path: Column | str) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The distinct lower-case words of a text. Each Chinese or Japanese character is a word of its own."""
+    """The distinct words of a text. Each Chinese or Japanese character is a word of its own."""
     pattern = r"[\u3040-\u9fff]|[\p{L}\p{M}&&[^\u3040-\u9fff]]+"
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
-def decode_base64_text(encoded: Column) -> Column:
-    """Standard, padded base64 as UTF-8 text with U+FFFD for invalid bytes. Null if it is not such base64.
+def is_standard_base64(encoded: Column, data: Column) -> Column:
+    """Whether ``encoded``, which Spark's forgiving decoder turned into ``data``, is standard, padded base64.
 
-    Spaces, tabs and line ends are ignored. Spark's decoder forgives more than that, so the text is then checked to
-    be exactly as long, and padded, as its bytes require.
+    Apart from spaces, tabs and line ends, it must be exactly as long, and padded, as its bytes require.
     """
+    size = F.octet_length(data)
+    padding = F.pmod(-size, F.lit(3))
 
-    def if_exact(data: Column) -> Column:
-        size = F.octet_length(data)
-        padding = F.pmod(-size, F.lit(3))
-
-        def fits(text: Column) -> Column:
-            return (F.octet_length(text) * 3 == (size + padding) * 4) & text.endswith(F.repeat(F.lit("="), padding))
-
-        exact = fits(encoded) | fits(F.translate(encoded, " \t\r\n", ""))
-        return F.when(exact, F.make_valid_utf8(data.cast("string")))
+    def fits(text: Column) -> Column:
+        return (F.octet_length(text) * 3 == (size + padding) * 4) & text.endswith(F.repeat(F.lit("="), padding))
 
-    return let(F.try_to_binary(encoded, F.lit("base64")), if_exact)
+    return fits(encoded) | fits(F.translate(encoded, " \t\r\n", ""))

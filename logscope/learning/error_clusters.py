@@ -53,7 +53,7 @@ def cluster_error_messages(logs: DataFrame, clusters: int | None = None, seed: i
 
 def _describe_templates(logs: DataFrame) -> DataFrame:
     message, template = F.col("message"), F.col("template")
-    lines = F.split(F.min(message), "\n", 2)
+    lines = F.split(F.lower(F.min(message)), "\n", 2)
     return (
         logs.where(is_error() & ~is_blank(message))
         .select(

@@ -14,14 +14,16 @@ from logscope.rules import LATENCY_RULE
 
 # Samples needed for a limit of its own by the fleet, a service, and each narrower kind. Services differ so much that
 # a rough limit of their own beats the fleet's.
-_MIN_SAMPLES = (1, 20, 60, 100, 100)
+_MIN_SAMPLES = {"_fleet": 1, "_service": 20, "_outcome": 60, "_route": 100, "_env": 100}
+_KINDS = list(_MIN_SAMPLES)
 
 
 def learn_latency_limits(logs: DataFrame) -> DataFrame:
     """The exact 95th percentile, ``limit_ms``, of every ``kind`` of request that has enough samples."""
-    histogram = _with_kind(logs.where(has_latency())).groupBy("_kind", "latency_ms").count()
-    limits = summarize_with_percentiles(_broadened(histogram), ["depth", "kind"], "latency_ms", [95], {}, copies="count")
-    trusted = limits.where(F.col("samples") >= F.get(F.lit(list(_MIN_SAMPLES)), "depth"))
+    histogram = _with_kinds(logs.where(has_latency())).groupBy(*_KINDS, "latency_ms").count()
+    broadened = histogram.select(F.posexplode(F.array(*_KINDS)).alias("depth", "kind"), "latency_ms", "count")
+    limits = summarize_with_percentiles(broadened, ["kind", "depth"], "latency_ms", [95], {}, copies="count")
+    trusted = limits.where(F.col("samples") >= F.get(F.lit(list(_MIN_SAMPLES.values())), "depth"))
     return trusted.select("kind", "samples", F.col("p95").cast("double").alias("limit_ms"))
 
 
@@ -30,22 +32,21 @@ def flag_slow_requests(logs: DataFrame, limits: DataFrame) -> DataFrame:
 
     Limits are resolved once per distinct kind, so that the rows themselves take part in a single join.
     """
-    rows = _with_kind(logs)
+    rows, own_kind = _with_kinds(logs), _KINDS[-1]
     narrowest = (
-        _broadened(rows.select("_kind").distinct())
+        rows.select(*_KINDS)
+        .distinct()
+        .select(own_kind, F.posexplode(F.array(*_KINDS)).alias("depth", "kind"))
         .join(limits, "kind")
-        .groupBy("_kind")
+        .groupBy(own_kind)
         .agg(F.max_by("limit_ms", "depth").alias("limit_ms"))
     )
-    limited = rows.join(narrowest, "_kind", "left").drop("_kind").fillna(LATENCY_RULE.missing_p95, "limit_ms")
+    limited = rows.join(narrowest, own_kind, "left").drop(*_KINDS).fillna(LATENCY_RULE.missing_p95, "limit_ms")
     return limited.withColumn("slow", F.col("latency_ms") > F.col("limit_ms"))
 
 
-def _with_kind(logs: DataFrame) -> DataFrame:
-    return logs.withColumn("_kind", F.array("service", is_error().cast("string"), route("request_path"), "env"))
-
-
-def _broadened(rows: DataFrame) -> DataFrame:
-    """One copy of each row per ``depth``, whose ``kind`` keeps that many parts, as JSON."""
-    copies = rows.withColumn("depth", F.explode(F.lit(list(range(len(_MIN_SAMPLES))))))
-    return copies.withColumn("kind", F.to_json(F.slice("_kind", 1, F.col("depth"))))
+def _with_kinds(logs: DataFrame) -> DataFrame:
+    """Add a hash for each kind that a request belongs to, from the broadest to the narrowest."""
+    parts = [F.lit("fleet"), F.col("service"), is_error(), route("request_path"), F.col("env")]
+    hashes = [F.xxhash64(part) for part in parts]
+    return logs.withColumns({name: F.xxhash64(*hashes[:depth]) for depth, name in enumerate(_KINDS, 1)})

@@ -15,7 +15,7 @@ from logscope.functions.logs import is_error
 from logscope.functions.measures import counted
 from logscope.functions.times import HOUR, slot_number
 from logscope.operators.incidents import incident_windows, with_defaults
-from logscope.operators.intervals import aggregate_in_windows
+from logscope.operators.intervals import WINDOW, aggregate_in_windows
 from logscope.schemas import COMPLETED
 from logscope.session import materialize
 
@@ -31,7 +31,7 @@ def suggest_root_causes(
     """A ``suggested_cause`` for every incident that was not learned from; null only if there is nothing to learn.
 
     Incidents with a cause that meet ``hold_out`` are kept from training and marked ``held_out``, to measure accuracy.
-    An incident without a known clue gets the commonest cause.
+    ``vote_share`` is the suggestion's share of the votes. Without a known clue it is 0, for the commonest cause.
     """
     held_out = F.lit(False) if hold_out is None else has_root_cause() & hold_out
     for_training = has_root_cause() & ~held_out
@@ -54,13 +54,14 @@ def suggest_root_causes(
         .groupBy("id", "cause")
         .agg(total)
         .groupBy("id")
-        .agg(heaviest.alias("winner"))
+        .agg(heaviest.alias("winner"), F.round(F.max("weight") / F.sum("weight"), 3).alias("vote_share"))
     )
     commonest = causes.groupBy("cause").agg(F.count("*").alias("weight")).agg(heaviest).scalar()
     return (
         incidents.where(~for_training)
         .join(winners, "id", "left")
-        .select("id", held_out.alias("held_out"), F.coalesce("winner", commonest).alias("suggested_cause"))
+        .withColumns({"held_out": held_out, "suggested_cause": F.coalesce("winner", commonest)})
+        .select("id", "held_out", "suggested_cause", F.zeroifnull("vote_share").alias("vote_share"))
     )
 
 
@@ -75,8 +76,11 @@ def _clues(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> DataFrame:
     from_logs = (
         aggregate_in_windows(errors, windows, {"errors": counted()}, error_facts)
         .withColumn("clue", F.explode(F.array(*(clue(name, name) for name in error_facts))))
-        .groupBy("id", "clue")
+        .groupBy(*WINDOW, "clue")
         .agg(F.sqrt(F.sum("errors")).alias("weight"))
+        .join(windows, WINDOW)
+        .select("id", "clue", "weight")
     )
-    own = [clue("service", "service"), clue("type", "anomaly_type"), clue("hour", "service", slot_number("start_ts", HOUR))]
+    hour = slot_number("start_ts", HOUR)
+    own = [clue("service", "service"), clue("type", "anomaly_type"), clue("hour", "service", hour)]
     return from_logs.union(with_defaults(incidents, as_of).select("id", F.explode(F.array(*own)), F.lit(1.0)))

@@ -3,34 +3,43 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.text import words
 from logscope.operators.percentiles import value_band
 from logscope.schemas import LOG_LEVELS
+from logscope.session import materialize
 
 _HASHED_FEATURES = 2**16
 _LEVEL_WITHOUT_MODEL = "INFO"
+# A number, or a hex token or UUID from its first digit on.
+_NUMERIC_TOKEN = "[0-9][0-9a-fA-F-]*"
 
 
 def learn_severity(logs: DataFrame) -> PipelineModel | None:
     """A naive Bayes model from the rows whose severity is a proper level, or None if there are none.
 
     Its inputs are the message's words, the signature, the status code and the order of magnitude of the latency.
-    They are hashed, so the model has a fixed size whatever the vocabulary.
+    They are hashed, so the model has a fixed size whatever the vocabulary. Rows that differ only in their numbers
+    are counted first and become one weighted example.
     """
-    labelled = logs.where(F.col("severity").isin(*LOG_LEVELS))
-    if labelled.isEmpty():
+    examples = materialize(logs.where(F.col("severity").isin(*LOG_LEVELS)).groupBy("severity", *_inputs()).count())
+    if examples.isEmpty():
         return None
     stages = [
         StringIndexer(inputCol="severity", outputCol="_label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="_clues", outputCol="_features", numFeatures=_HASHED_FEATURES, binary=True),
         NaiveBayes(
-            featuresCol="_features", labelCol="_label", predictionCol="_level", rawPredictionCol="", probabilityCol=""
+            featuresCol="_features",
+            labelCol="_label",
+            weightCol="count",
+            predictionCol="_level",
+            rawPredictionCol="",
+            probabilityCol="",
         ),
     ]
-    return Pipeline(stages=stages).fit(_with_clues(labelled))
+    return Pipeline(stages=stages).fit(_with_clues(examples))
 
 
 def classify_severity(logs: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -38,16 +47,21 @@ def classify_severity(logs: DataFrame, model: PipelineModel | None) -> DataFrame
     if model is None:
         return logs.withColumn("predicted", F.lit(_LEVEL_WITHOUT_MODEL))
     indexer, hashing, classifier = model.stages
-    scored = classifier.transform(hashing.transform(_with_clues(logs)))
+    scored = classifier.transform(hashing.transform(_with_clues(logs.select("*", *_inputs()))))
     return scored.select(*logs.columns, F.get(F.lit(indexer.labels), F.col("_level").cast("int")).alias("predicted"))
 
 
-def _with_clues(logs: DataFrame) -> DataFrame:
-    facts = {
-        "signature": F.col("error_signature"),
-        "status": F.col("status_code"),
-        "status_class": F.floor(F.col("status_code") / 100),
-        "latency": value_band(F.col("latency_ms"), bits=0),
-    }
-    tokens = F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in facts.items()))
-    return logs.withColumn("_clues", F.concat(words(F.coalesce("message", F.lit(""))), tokens))
+def _inputs() -> list[Column]:
+    return [
+        F.regexp_replace(F.coalesce("message", F.lit("")), _NUMERIC_TOKEN, " ").alias("_text"),
+        F.col("error_signature").alias("_signature"),
+        F.col("status_code").alias("_status"),
+        F.floor(F.col("status_code") / 100).alias("_status_class"),
+        value_band(F.col("latency_ms"), bits=0).alias("_latency"),
+    ]
+
+
+def _with_clues(inputs: DataFrame) -> DataFrame:
+    facts = ["_signature", "_status", "_status_class", "_latency"]
+    tokens = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in facts))
+    return inputs.withColumn("_clues", F.concat(words(F.col("_text")), tokens))

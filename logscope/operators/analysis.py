@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions import strict_json
-from logscope.functions.evaluation import let, with_column_once
 from logscope.functions.strict_json import Field
 from logscope.functions.text import trim_white_space, without_suffix
 from logscope.functions.times import format_utc
@@ -91,8 +90,9 @@ def parse_analyses(responses: DataFrame) -> DataFrame:
     Absent fields are empty, so ``{}`` parses. Prose, cut-off JSON and wrong types do not, and give null fields.
     """
     opened = F.regexp_replace(trim_white_space(F.col("answer")), r"\A(?:```json)?(?:```)?", "")
-    unfenced = trim_white_space(let(opened, lambda text: without_suffix(text, "```")))
-    bound = with_column_once(responses, "_analysis", let(unfenced, lambda text: strict_json.bind(text, _ANSWER_FIELDS)))
+    text = F.col("_text")
+    unfenced = responses.withColumn("_text", opened).withColumn("_text", trim_white_space(without_suffix(text, "```")))
+    bound = strict_json.bind(unfenced, "_analysis", text, _ANSWER_FIELDS).drop("_text")
     fields = {name: F.col(f"_analysis.{name}") for name in ANSWER_COLUMNS}
     return bound.withColumns({"parsed": F.isnotnull("_analysis")} | fields).drop("_analysis")
 

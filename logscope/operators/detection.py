@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.logs import during, has_latency, is_error, is_signed_error
@@ -32,23 +32,24 @@ _ZERO_WHEN_ABSENT = ["error_count", "total_requests", "current_error_rate", "bas
 
 
 def error_window_stats(
-    logs: DataFrame, as_of: datetime, rule: Rule = ERROR_RULE, *, include_future: bool = False
+    logs: DataFrame, as_of: datetime, rule: Rule = ERROR_RULE, *, by: Sequence[str] = (), include_future: bool = False
 ) -> DataFrame:
     """Requests, errors and error rate of both windows, for every service with a row in either.
 
     ``window_start`` and ``window_end`` are the minutes of the first and last recent row of any severity.
+    ``by`` names log columns that split each service further, such as ``env`` or ``deploy_id``.
     """
     recent, error = F.col("recent"), is_error()
     recent_ts = F.when(recent, F.col("ts"))
 
-    def figures(window: str, inside):
+    def figures(window: str, inside: Column) -> tuple[Column, ...]:
         requests, errors = F.count_if(inside), F.count_if(inside & error)
         rate = F.try_divide(errors, requests)
         return requests.alias(f"{window}_requests"), errors.alias(f"{window}_errors"), rate.alias(f"{window}_rate")
 
     return (
         _both_windows(logs, as_of, rule, include_future)
-        .groupBy("service")
+        .groupBy("service", *by)
         .agg(
             *figures("recent", recent),
             floor_time(F.min(recent_ts), MINUTE).alias("window_start"),
@@ -71,10 +72,18 @@ def baseline_error_stats(logs: DataFrame, as_of: datetime, rule: Rule = ERROR_RU
 
 
 def error_spikes(
-    logs: DataFrame, as_of: datetime, rule: ErrorSpikeRule = ERROR_RULE, *, include_future: bool = False
+    logs: DataFrame,
+    as_of: datetime,
+    rule: ErrorSpikeRule = ERROR_RULE,
+    *,
+    by: Sequence[str] = (),
+    include_future: bool = False,
 ) -> DataFrame:
-    """The services whose error rate has jumped above their baseline."""
-    return judge_errors(error_window_stats(logs, as_of, rule, include_future=include_future), rule)
+    """The services whose error rate has jumped above their baseline.
+
+    With ``by=["env"]`` each environment is judged alone, so that a failing canary is not drowned by production.
+    """
+    return judge_errors(error_window_stats(logs, as_of, rule, by=by, include_future=include_future), rule, keep=by)
 
 
 def judge_errors(stats: DataFrame, rule: ErrorSpikeRule, keep: Sequence[str] = ()) -> DataFrame:
@@ -97,7 +106,7 @@ def latency_window_stats(
 ) -> DataFrame:
     """Count, mean and approximate 95th percentile of the latencies in both windows, per service, in one pass."""
 
-    def figures(window: str, inside):
+    def figures(window: str, inside: Column) -> tuple[Column, ...]:
         latency = F.when(inside, F.col("latency_ms"))
         return (
             F.count(latency).alias(f"{window}_count"),

@@ -14,46 +14,71 @@ from logscope.functions.logs import has_latency, is_error
 from logscope.functions.measures import counted, quantile_sketch, sketch_percentiles, summed
 from logscope.functions.times import HOUR, MINUTE, floor_time, shifted
 from logscope.operators.incidents import FACTS, incident_windows, with_defaults
-from logscope.operators.intervals import aggregate_in_windows, join_windows, merge_windows
+from logscope.operators.intervals import WINDOW, aggregate_in_windows, join_windows, merge_windows
 
+TOP_ERRORS = 10
 ERROR_GROUP = ("message", "error_signature", "status_code", "request_path")
 _LATENCY_FIGURES = ["avg_latency", "p50", "p95", "p99"]
 
 
-def top_errors(logs: DataFrame, incidents: DataFrame, as_of: datetime, limit: int = 10) -> DataFrame:
+def top_errors(logs: DataFrame, incidents: DataFrame, as_of: datetime, limit: int = TOP_ERRORS) -> DataFrame:
     """The most frequent error groups of each incident, with their ``rank`` and ``occurrences``.
 
     A group is a raw message with its signature, status and path, so one signature may fill several ranks.
     """
     windows = incident_windows(incidents, as_of)
-    groups = aggregate_in_windows(logs.where(is_error()), windows, {"occurrences": counted()}, ERROR_GROUP)
-    largest_first = Window.partitionBy("id").orderBy(F.desc("occurrences"), *map(F.asc_nulls_last, ERROR_GROUP))
-    ranked = groups.select("id", F.row_number().over(largest_first).alias("rank"), *ERROR_GROUP, "occurrences")
-    return ranked.where(F.col("rank") <= limit)
+    return windows.join(_ranked_errors(logs, windows, limit), WINDOW).select("id", "rank", *ERROR_GROUP, "occurrences")
 
 
 def incident_latency(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> DataFrame:
     """Count, mean and approximate percentiles of each incident's latencies, all 0 if it has none."""
-    return incidents.select("id").join(_latency_figures(logs, incidents, as_of), "id", "left").fillna(0)
+    windows = incident_windows(incidents, as_of)
+    return windows.join(_latency_figures(logs, windows), WINDOW, "left").drop(*WINDOW).fillna(0)
 
 
 def collect_evidence(logs: DataFrame, incidents: DataFrame, as_of: datetime, keep: Sequence[str] = ()) -> DataFrame:
     """One row per incident: its facts, the array of its ``top_errors``, its latency figures and columns to ``keep``."""
+    filled = with_defaults(incidents, as_of)
     entry = F.struct("rank", F.struct(*ERROR_GROUP, "occurrences").alias("error"))
     errors = (
-        top_errors(logs, incidents, as_of)
-        .groupBy("id")
+        _ranked_errors(logs, filled, TOP_ERRORS)
+        .groupBy(*WINDOW)
         .agg(F.sort_array(F.collect_list(entry))["error"].alias("top_errors"))
     )
     return (
-        with_defaults(incidents, as_of)
-        .join(errors, "id", "left")
-        .join(_latency_figures(logs, incidents, as_of), "id", "left")
+        filled.join(errors, WINDOW, "left")
+        .join(_latency_figures(logs, filled), WINDOW, "left")
         .select("id", *FACTS, F.coalesce("top_errors", F.array()).alias("top_errors"), *_LATENCY_FIGURES, *keep)
         .fillna(0, _LATENCY_FIGURES)
     )
 
 
+def evidence_totals(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> DataFrame:
+    """Per incident with logs, totals that add up over any split of the logs.
+
+    ``late_errors`` counts the errors that were ingested after the incident had been created.
+    """
+    windows = with_defaults(incidents, as_of).select("id", "created_at", *WINDOW)
+    measures = {
+        "log_count": counted(),
+        "error_count": counted(is_error()),
+        "latency_count": counted(has_latency()),
+        "latency_sum": summed(F.col("latency_ms").cast("double")),
+    }
+    opening = [*WINDOW, "created_at"]
+    late = (
+        join_windows(logs.where(is_error()), windows.select(*opening).distinct(), ["service"])
+        .where(F.col("ingested_at") > F.col("created_at"))
+        .groupBy(*opening)
+        .count()
+    )
+    return (
+        windows.join(aggregate_in_windows(logs, windows, measures), WINDOW)
+        .join(late, opening, "left")
+        .select("id", *measures, F.zeroifnull("count").alias("late_errors"))
+    )
+
+
 def incident_signature_lift(
     logs: DataFrame, incidents: DataFrame, as_of: datetime, baseline_minutes: int = 55
 ) -> DataFrame:
@@ -75,6 +100,7 @@ def incident_signature_lift(
 
     return (
         aggregate_in_windows(rows, both, {"count": counted()}, ["error_signature"])
+        .join(both, WINDOW)
         .groupBy("id", "error_signature")
         .agg(
             F.sum(F.when(inside, count).otherwise(0)).alias("window_count"),
@@ -105,13 +131,20 @@ def uncovered_errors(logs: DataFrame, incidents: DataFrame, as_of: datetime) ->
     )
 
 
-def _latency_figures(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> DataFrame:
-    """The latency figures of the incidents that have any, from per-minute sketches that they share."""
+def _ranked_errors(logs: DataFrame, windows: DataFrame, limit: int) -> DataFrame:
+    """The largest error groups of each distinct window. Each task passes on only its own best before the shuffle."""
+    groups = aggregate_in_windows(logs.where(is_error()), windows, {"occurrences": counted()}, ERROR_GROUP)
+    largest_first = Window.partitionBy(*WINDOW).orderBy(F.desc("occurrences"), *map(F.asc_nulls_last, ERROR_GROUP))
+    return groups.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") <= limit)
+
+
+def _latency_figures(logs: DataFrame, windows: DataFrame) -> DataFrame:
+    """The latency figures of the distinct windows that have any, from per-minute sketches that they share."""
     measures = {
         "samples": counted(),
         "total": summed(F.col("latency_ms").cast("double")),
         "sketch": quantile_sketch("latency_ms"),
     }
-    totals = aggregate_in_windows(logs.where(has_latency()), incident_windows(incidents, as_of), measures)
+    totals = aggregate_in_windows(logs.where(has_latency()), windows, measures)
     mean = (F.col("total") / F.col("samples")).alias("avg_latency")
-    return totals.select("id", "samples", mean, *sketch_percentiles("sketch"))
+    return totals.select(*WINDOW, "samples", mean, *sketch_percentiles("sketch"))

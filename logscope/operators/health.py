@@ -12,8 +12,8 @@ from logscope.functions.times import HOUR, MINUTE, Period, floor_time, instant,
 from logscope.operators.percentiles import summarize_with_percentiles
 from logscope.schemas import LOG_COLUMNS
 
-# Lags are in microseconds and nearly all distinct. The second step narrows even a lag of a month to 0.2 seconds.
-_LAG_BAND_BITS = (8, 24)
+# Lags are in microseconds and nearly all distinct. With this many bits, the band of an hour's lag is under a second.
+_LAG_BAND_BITS = 12
 
 
 def endpoint_health(logs: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Getting an answer for every prompt.
 
 An *analyst* takes rows with ``id``, ``prompt`` and the evidence behind it, and adds ``answer`` and ``call_error``.
-A null answer is a failed call. :func:`model_analyst` makes one from any text model; the other two need no model.
+A null answer is a failed call. :func:`model_analyst` makes one from any text model; the others need no model.
 """
 
 from collections.abc import Callable, Iterator

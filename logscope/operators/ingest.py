@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions import strict_json
-from logscope.functions.evaluation import let, with_column_once
+from logscope.functions.evaluation import with_column_once
 from logscope.functions.strict_json import Field
-from logscope.functions.text import decode_base64_text, is_blank
+from logscope.functions.text import is_blank, is_standard_base64
 from logscope.functions.times import EARLIEST_TIME, instant, parse_iso_time
 from logscope.operators.signatures import error_signatures
 from logscope.schemas import LOG_COLUMNS
@@ -37,29 +37,34 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     """Unwrap the push envelope in ``body``, adding ``ok``, ``message_id``, ``subscription`` and ``payload``.
 
     An envelope is ok if it is a JSON object whose ``message.data`` is base64. Otherwise the other three are null.
+    Bytes that are not UTF-8 become U+FFFD in the payload.
     """
-
-    def contents(envelope):
-        message = strict_json.as_object(envelope["message"], ["data", "messageId"], ignore_underscores=False)
-        return F.struct(message.alias("message"), envelope["subscription"].alias("subscription"))
-
-    envelope = strict_json.read_object(F.col("body"), ["message", "subscription"], ignore_underscores=False)
-    opened = with_column_once(envelopes, "_envelope", let(envelope, contents))
-    encoded = strict_json.as_string(F.col("_envelope.message.data"))
-    decoded = with_column_once(opened, "payload", let(encoded, decode_base64_text))
+    envelope, message, data = F.col("_envelope"), F.col("_message"), F.col("_data")
+    opened = strict_json.read_object(
+        envelopes, "_envelope", F.col("body"), ["message", "subscription"], ignore_underscores=False
+    )
+    opened = strict_json.read_inner_object(
+        opened, "_message", envelope["message"], ["data", "messageId"], ignore_underscores=False
+    )
+    encoded = strict_json.as_string(message["data"])
+    decoded = with_column_once(
+        opened.withColumn("_data", F.try_to_binary(encoded, F.lit("base64"))),
+        "payload",
+        F.when(is_standard_base64(encoded, data), F.make_valid_utf8(data.cast("string"))),
+    )
     ok = F.col("payload").isNotNull()
     return decoded.withColumns(
         {
             "ok": ok,
-            "message_id": F.when(ok, strict_json.as_string(F.col("_envelope.message.messageId"))),
-            "subscription": F.when(ok, strict_json.as_string(F.col("_envelope.subscription"))),
+            "message_id": F.when(ok, strict_json.as_string(message["messageId"])),
+            "subscription": F.when(ok, strict_json.as_string(envelope["subscription"])),
         }
-    ).drop("_envelope")
+    ).drop("_envelope", "_message", "_data")
 
 
 def bind_logs(messages: DataFrame) -> DataFrame:
     """Add the log fields of the JSON in ``payload``, with ``ts`` still as text, and ``reason`` for unusable JSON."""
-    bound = with_column_once(messages, "_log", strict_json.bind(F.col("payload"), _LOG_FIELDS))
+    bound = strict_json.bind(messages, "_log", F.col("payload"), _LOG_FIELDS)
     fields = {name: F.col(f"_log.{name}") for name in PARSED_LOG_COLUMNS}
     return bound.withColumns(fields | {"reason": F.when(F.isnull("_log"), BAD_JSON)}).drop("_log")
 
@@ -93,7 +98,7 @@ def parse_logs(messages: DataFrame) -> DataFrame:
 
 def parse_incident_events(messages: DataFrame) -> DataFrame:
     """Add ``incident_id``, ``service``, ``severity`` and ``reason`` from the incident event in ``payload``."""
-    bound = with_column_once(messages, "_event", strict_json.bind(F.col("payload"), _EVENT_FIELDS))
+    bound = strict_json.bind(messages, "_event", F.col("payload"), _EVENT_FIELDS)
     usable = F.coalesce(F.col("_event.incident_id") != "", F.lit(False))
     fields = {name: F.when(usable, F.col(f"_event.{name}")) for name in _EVENT_FIELDS}
     reason = F.when(F.isnull("_event"), BAD_JSON).when(~usable, MISSING_INCIDENT_ID)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from logscope.functions.measures import Measures, merged, partials
 from logscope.functions.times import HOUR, MINUTE, SECOND, floor_time, micros_between, shifted, slot_number
 
+# The columns that say which log rows a window holds.
+WINDOW = ["service", "start_ts", "end_ts"]
+
 _MAX_SLOTS = 128
 # Slots from five minutes to millennia wide: any window spans at most 128 slots of one of these grids.
 _GRIDS = tuple(5 * MINUTE * _MAX_SLOTS**level for level in range(5))
@@ -47,36 +50,31 @@ def join_windows(
 
 
 def aggregate_in_windows(logs: DataFrame, windows: DataFrame, measures: Measures, by: Sequence[str] = ()) -> DataFrame:
-    """``measures`` over the logs of each window's service and time, grouped by the log columns ``by``.
-
-    The other columns of ``windows`` identify a window in the result; one without logs gives no row.
-    """
-    parts = window_parts(logs, windows, measures, by)
-    return parts.groupBy(*(name for name in parts.columns if name not in measures)).agg(*merged(measures))
-
+    """``measures`` over the logs of each distinct window, grouped by the log columns ``by``.
 
-def window_parts(logs: DataFrame, windows: DataFrame, measures: Measures, by: Sequence[str] = ()) -> DataFrame:
-    """The partial results that :func:`aggregate_in_windows` merges, several per window and group.
+    Join the result back on :data:`WINDOW`. A window without logs gives no row, and equal windows are worked out once.
 
     A lasting fault has many overlapping windows, and a plain join would copy each log row into all of them. Instead
     the logs are aggregated once per minute and windows merge their whole minutes. Only the partial minutes at the
     ends of a window meet single rows.
     """
-    identity = [name for name in windows.columns if name not in ("service", "start_ts", "end_ts")]
+    bounds = {"_start": "start_ts", "_end": "end_ts"}
+    group = ["service", *bounds, *by]
+    distinct = windows.select(*WINDOW).distinct().withColumns({name: F.col(bound) for name, bound in bounds.items()})
     first_whole = floor_time(shifted("start_ts", MINUTE - 1), MINUTE)
     after_whole = F.greatest(floor_time(shifted("end_ts", 1), MINUTE), first_whole)
 
-    middles = windows.withColumns({"start_ts": first_whole, "end_ts": shifted(after_whole, -1)})
+    middles = distinct.withColumns({"start_ts": first_whole, "end_ts": shifted(after_whole, -1)})
     minutes = logs.groupBy("service", floor_time("ts", MINUTE).alias("_minute"), *by).agg(*partials(measures))
-    from_middles = join_windows(minutes, middles, ["service"], "_minute").select(*identity, *by, *measures)
+    from_middles = join_windows(minutes, middles, ["service"], "_minute").select(*group, *measures)
 
     head = F.struct("start_ts", F.least("end_ts", shifted(first_whole, -1)).alias("end_ts"))
     tail = F.struct(after_whole.alias("start_ts"), "end_ts")
-    ends = windows.select(*identity, "service", F.inline(F.array(head, tail)))
+    ends = distinct.select("service", *bounds, F.inline(F.array(head, tail)))
     at_ends = join_windows(logs, ends, ["service"], grids=_GRID_WITHIN_MINUTES)
-    from_ends = at_ends.groupBy(*identity, *by).agg(*partials(measures))
+    from_ends = at_ends.groupBy(*group).agg(*partials(measures))
 
-    return from_middles.unionByName(from_ends)
+    return from_middles.unionByName(from_ends).groupBy(*group).agg(*merged(measures)).withColumnsRenamed(bounds)
 
 
 def merge_windows(windows: DataFrame, keys: Sequence[str], measures: Measures, gap: int = 0) -> DataFrame:

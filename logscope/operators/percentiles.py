@@ -44,26 +44,20 @@ def summarize_with_percentiles(
     value: str,
     percents: Sequence[int],
     measures: Measures,
-    band_bits: Sequence[int] = (BAND_BITS,),
+    band_bits: int = BAND_BITS,
     copies: str | None = None,
 ) -> DataFrame:
     """One row per group: its ``measures``, ``samples`` (non-null values) and exact percentiles ``p<percent>``.
 
-    Keys may be null, and a group without values has null percentiles. Give several increasing ``band_bits`` for
-    values so fine that one band could hold millions of distinct ones; each adds a step that narrows the search.
-    ``copies`` names a column that says how many times each row counts.
+    Keys may be null, and a group without values has null percentiles. Raise ``band_bits`` for values so fine that
+    one band could hold millions of distinct ones. ``copies`` names a column that says how many times each row counts.
     """
     group = Window.partitionBy(*keys)
     search = [*keys, "percent"]
-    totals = ["samples", *measures]
     weight = F.count(value) if copies is None else F.sum(F.when(F.isnotnull(value), F.col(copies)).otherwise(0))
-
-    def banded(frame: DataFrame, bits: int) -> DataFrame:
-        return frame.withColumn("band", value_band(F.col(value), bits))
-
+    band = value_band(F.col(value), band_bits)
     bands = (
-        banded(rows, band_bits[0])
-        .groupBy(*keys, "band")
+        rows.groupBy(*keys, band.alias("band"))
         .agg(weight.alias("weight"), *partials(measures))
         .withColumns(
             {"samples": F.sum("weight").over(group)}
@@ -72,12 +66,7 @@ def summarize_with_percentiles(
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("rank", nearest_rank(F.col("samples"), F.col("percent")))
     )
-    histogram = rows.groupBy(*keys, value).agg(weight.alias("weight"))
-    inside = join_null_safe(banded(histogram, band_bits[0]), locate_rank(bands, search, "band"), [*keys, "band"])
-    for bits in band_bits[1:]:
-        finer = banded(inside, bits)
-        bands = finer.groupBy(*search, "rank", "band").agg(F.sum("weight").alias("weight"))
-        inside = join_null_safe(finer.drop("rank"), locate_rank(bands, search, "band"), [*search, "band"])
-
+    histogram = rows.groupBy(*keys, value).agg(weight.alias("weight")).withColumn("band", band)
+    inside = join_null_safe(histogram, locate_rank(bands, search, "band"), [*keys, "band"])
     picks = [F.max(F.when(F.col("percent") == percent, F.col(value))).alias(f"p{percent}") for percent in percents]
-    return locate_rank(inside, search, value).groupBy(*keys, *totals).agg(*picks)
+    return locate_rank(inside, search, value).groupBy(*keys, "samples", *measures).agg(*picks)

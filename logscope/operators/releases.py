@@ -9,7 +9,7 @@ from logscope.functions.logs import is_error, is_signed_error
 from logscope.functions.measures import counted, least
 from logscope.functions.times import LATEST_TIME, instant, shifted
 from logscope.operators.incidents import incident_windows
-from logscope.operators.intervals import aggregate_in_windows, join_windows
+from logscope.operators.intervals import WINDOW, aggregate_in_windows, join_windows
 from logscope.operators.joins import join_null_safe
 from logscope.operators.percentiles import summarize_with_percentiles
 from logscope.session import materialize
@@ -62,7 +62,7 @@ def incident_deploys(logs: DataFrame, incidents: DataFrame, as_of: datetime) ->
     own = F.col("logged_by") == F.col("deploy_id")
     return (
         windows.join(newest, "id", "left")
-        .join(errors.withColumnRenamed("deploy_id", "logged_by"), "id", "left")
+        .join(errors.withColumnRenamed("deploy_id", "logged_by"), WINDOW, "left")
         .groupBy("id", "deploy_id", "deployed_at")
         .agg(
             F.sum(F.zeroifnull("errors")).alias("window_errors"),

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from logscope.functions.logs import is_signed_error
 from logscope.functions.measures import counted
 from logscope.functions.times import DAY, HOUR, LATEST_TIME, instant, shifted, slot_number
-from logscope.operators.incidents import incident_windows, with_defaults
-from logscope.operators.intervals import aggregate_in_windows, join_windows
+from logscope.operators.incidents import with_defaults
+from logscope.operators.intervals import WINDOW, aggregate_in_windows, join_windows
 from logscope.schemas import COMPLETED
 from logscope.session import materialize
 
@@ -56,18 +56,15 @@ def _jaccard(first: Column | str, second: Column | str) -> Column:
 
 def _with_profiles(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> DataFrame:
     """The incidents that have signed errors, with their sorted distinct ``signatures`` and their ``profile``."""
-    errors, windows = logs.where(is_signed_error()), incident_windows(incidents, as_of)
-    signatures = (
-        aggregate_in_windows(errors, windows, {"errors": counted()}, ["error_signature"])
-        .groupBy("id")
+    filled = with_defaults(incidents, as_of)
+    profiles = (
+        aggregate_in_windows(logs.where(is_signed_error()), filled, {"errors": counted()}, ["error_signature"])
+        .groupBy(*WINDOW)
         .agg(F.sort_array(F.collect_list("error_signature")).alias("signatures"))
-    )
-    return (
-        with_defaults(incidents, as_of)
-        .select("id", "service", "start_ts", F.col("ai_status").eqNullSafe(COMPLETED).alias("explained"))
-        .join(signatures, "id")
         .withColumn("profile", F.sha2(F.to_json(F.struct("service", "signatures")), 256))
     )
+    explained = F.col("ai_status").eqNullSafe(COMPLETED).alias("explained")
+    return filled.join(profiles, WINDOW).select("id", "service", "start_ts", explained, "signatures", "profile")
 
 
 def _with_bar(profiled: DataFrame, limit: int) -> DataFrame:

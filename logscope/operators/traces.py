@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.logs import has_trace, is_error
-from logscope.functions.measures import counted, greatest, least
+from logscope.functions.measures import counted, greatest, least, merged, partials
 from logscope.functions.times import instant
 from logscope.operators.graphs import components_by_shared_key, hops_from, page_rank
 from logscope.operators.incidents import incident_windows
-from logscope.operators.intervals import aggregate_in_windows, join_windows, merge_windows
+from logscope.operators.intervals import WINDOW, aggregate_in_windows, join_windows, merge_windows
 from logscope.schemas import OPEN
 from logscope.session import materialize
 
@@ -22,19 +22,24 @@ from logscope.session import materialize
 def trace_summaries(logs: DataFrame) -> DataFrame:
     """One row per request: its span, size and errors, and the service and signature of its first error."""
     error = F.struct("ts", "service", F.isnull("error_signature").alias("unsigned"), "error_signature")
-    origin = F.min(F.when(is_error(), error))
+    measures = {
+        "first_ts": least("ts"),
+        "last_ts": greatest("ts"),
+        "log_count": counted(),
+        "errors": counted(is_error()),
+        "max_latency_ms": greatest("latency_ms"),
+        "origin": least(F.when(is_error(), error)),
+    }
     return (
         logs.where(has_trace())
+        .groupBy("trace_id", "service")
+        .agg(*partials(measures))
         .groupBy("trace_id")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("log_count"),
-            F.size(F.collect_set("service")).cast("long").alias("services"),
-            F.count_if(is_error()).alias("errors"),
-            F.max("latency_ms").alias("max_latency_ms"),
-            origin["service"].alias("origin_service"),
-            origin["error_signature"].alias("origin_signature"),
+        .agg(*merged(measures), F.count("*").alias("services"))
+        .select(
+            *("trace_id", "first_ts", "last_ts", "log_count", "services", "errors", "max_latency_ms"),
+            F.col("origin.service").alias("origin_service"),
+            F.col("origin.error_signature").alias("origin_signature"),
         )
     )
 
@@ -67,13 +72,13 @@ def impacted_services(logs: DataFrame, incidents: DataFrame, as_of: datetime) ->
     # The incident's own service failed in every one of its traces, so the largest count is the number of traces.
     reach = (
         aggregate_in_windows(errors, windows, {"errors": counted()}, ["trace_id"])
-        .join(errors.select("trace_id", "service").distinct(), "trace_id")
-        .groupBy("id", "service")
+        .join(errors.select("trace_id", F.col("service").alias("impacted")).distinct(), "trace_id")
+        .groupBy(*WINDOW, "impacted")
         .count()
-        .groupBy("id")
-        .agg(F.max("count").alias("failed_traces"), F.sort_array(F.collect_list("service")).alias("services"))
+        .groupBy(*WINDOW)
+        .agg(F.max("count").alias("failed_traces"), F.sort_array(F.collect_list("impacted")).alias("services"))
     )
-    return windows.join(reach, "id", "left").select(
+    return windows.join(reach, WINDOW, "left").select(
         "id",
         F.zeroifnull("failed_traces").alias("failed_traces"),
         F.coalesce("services", F.array("service")).alias("impacted_services"),
@@ -91,8 +96,8 @@ def outage_groups(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> Dat
     windows = incident_windows(incidents, as_of)
     errors = materialize(_traced_errors(logs))
     bounds = {"first": least("ts"), "last": greatest("ts")}
-    spans = aggregate_in_windows(errors, windows.withColumn("owner", F.col("service")), bounds)
-    spans = materialize(spans.select("id", "owner", *bounds).toDF(*windows.columns))
+    bounded = windows.join(aggregate_in_windows(errors, windows, bounds), WINDOW)
+    spans = materialize(bounded.select("id", "service", *bounds).toDF("id", *WINDOW))
     stretches = materialize(merge_windows(spans, ["service"], {"stretch": least("id")}))
 
     failures = join_windows(errors, stretches, ["service"]).select("stretch", "trace_id").distinct()

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.operators import analysis
+from logscope.learning.precedents import precedent_analyst
+from logscope.operators import analysis, feeds
 from logscope.operators.analysis import ANALYSIS_COLUMNS, ANSWER_COLUMNS
 from logscope.operators.evidence import collect_evidence
 from logscope.operators.inference import Analyst, quoting_analyst, recorded_analyst
@@ -38,6 +39,11 @@ def parse_analyses(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.select("response_id", "incident_id", "parsed", *ANSWER_COLUMNS)
 
 
+def model_call_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the recorded model calls of each hour failed, were unusable or were usable."""
+    return feeds.model_call_report(analysis.parse_analyses(messages(spark, folder, "model_responses")))
+
+
 def apply_analyses(spark: SparkSession, folder: str) -> DataFrame:
     """The analysis of every incident after merging all recorded answers."""
     store = store_with_incidents(spark, folder)
@@ -59,6 +65,13 @@ def analyze_incidents(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     return results.select("id", "top_message", "avg_latency").join(stored, "id")
 
 
+def analyze_from_precedents(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The incidents that were pending, as stored after drafting their analyses from earlier ones, without a model."""
+    store, rows = store_with_incidents(spark, folder), logs(spark, folder)
+    results = jobs.analyze_pending(rows, store, precedent_analyst(rows, store.incidents.current(), as_of), as_of)
+    return store.incidents.current(among=results).select("id", *ANALYSIS_COLUMNS)
+
+
 def analyze_requested_incidents(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The outcome for each incident that an envelope asks about, and its state afterwards."""
     store = store_with_incidents(spark, folder)

@@ -53,6 +53,11 @@ def error_spikes_strict(spark: SparkSession, folder: str, as_of: datetime = AS_O
     return error_spikes(spark, folder, as_of, STRICT_ERROR_RULE)
 
 
+def error_spikes_by_env(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The error spikes of each environment of a service, each against its own baseline."""
+    return detection.error_spikes(logs(spark, folder), as_of, by=["env"])
+
+
 def latency_window_stats(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Recent and baseline mean and approximate 95th-percentile latency per service."""
     return detection.latency_window_stats(logs(spark, folder), as_of)

@@ -24,9 +24,9 @@ def _seen_at_ticks(
     WHERE {rows} AND ts >= tick - INTERVAL {lookback} MINUTE AND ts < tick AND {visible}"""
 
 
-def _error_stats(seen: str) -> str:
+def _error_stats(seen: str, keys: str = "service") -> str:
     return f"""
-    SELECT tick, service,
+    SELECT tick, {keys},
            count(*) FILTER (recent) AS recent_requests,
            count(*) FILTER (recent AND severity = 'ERROR') AS recent_errors,
            recent_errors / nullif(recent_requests, 0) AS recent_rate,
@@ -35,7 +35,7 @@ def _error_stats(seen: str) -> str:
            count(*) FILTER (NOT recent) AS baseline_requests,
            count(*) FILTER (NOT recent AND severity = 'ERROR') AS baseline_errors,
            baseline_errors / nullif(baseline_requests, 0) AS baseline_rate
-    FROM ({seen}) GROUP BY tick, service"""
+    FROM ({seen}) GROUP BY tick, {keys}"""
 
 
 def _fires(min_errors: str = "3", factor: str = "2", missing_rate: str = "0.01", floor_rate: str = "0.15") -> str:
@@ -43,11 +43,11 @@ def _fires(min_errors: str = "3", factor: str = "2", missing_rate: str = "0.01",
         OR (coalesce(baseline_rate, 0) < 0.05 AND recent_rate >= {floor_rate})))"""
 
 
-def _error_spikes(seen: str, fires: str) -> str:
+def _error_spikes(seen: str, fires: str, keys: str = "service") -> str:
     return f"""
-    SELECT tick, service, window_start, window_end, recent_errors AS error_count, recent_requests AS total_requests,
+    SELECT tick, {keys}, window_start, window_end, recent_errors AS error_count, recent_requests AS total_requests,
            recent_rate AS current_error_rate, coalesce(baseline_rate, 0) AS baseline_error_rate
-    FROM ({_error_stats(seen)}) WHERE {fires}"""
+    FROM ({_error_stats(seen, keys)}) WHERE {fires}"""
 
 
 def _latency_spikes(seen: str) -> str:
@@ -104,6 +104,9 @@ ERROR_SPIKES_STRICT = f"""
 SELECT * EXCLUDE (tick), 'ERROR_SPIKE' AS anomaly_type
 FROM ({_error_spikes(_seen_now(), _fires("5", "3", "0", "0.2"))})"""
 
+ERROR_SPIKES_BY_ENV = f"""
+SELECT * EXCLUDE (tick), 'ERROR_SPIKE' AS anomaly_type FROM ({_error_spikes(_seen_now(), _fires(), "service, env")})"""
+
 LATENCY_SPIKES = f"SELECT * EXCLUDE (tick), 'LATENCY_SPIKE' AS anomaly_type FROM ({_LATENCY_NOW})"
 
 SIGNATURE_WINDOW_STATS = f"SELECT * EXCLUDE (tick) FROM ({_signature_stats(_seen_now(10, 1440, _SIGNED))})"

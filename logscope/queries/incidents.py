@@ -8,6 +8,7 @@ from logscope.operators import incidents as operators
 from logscope.operators.detection import detect_anomalies
 from logscope.operators.ingest import accepted, check_incident_envelopes
 from logscope.plans import detection as jobs
+from logscope.plans import status
 from logscope.queries.snapshot import AS_OF, empty_store, incidents, logs, messages, store_with_incidents, table
 from logscope.rules import ALL_RULES
 from logscope.streaming import monitoring
@@ -80,6 +81,13 @@ def stream_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return store.incidents.current().join(before, "id", "left_anti").select(*_SPIKE_COLUMNS, "created_at")
 
 
+def resolve_recovered_incidents(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The status of every incident after resolving the open error spikes whose service has recovered."""
+    store = store_with_incidents(spark, folder)
+    recovered = status.resolve_recovered_incidents(logs(spark, folder), store, as_of)
+    return store.incidents.current().join(recovered, "id", "left").select("id", "status", "updated_at", "recovered_at")
+
+
 def incident_context(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The facts of every incident that an event asks about, and whether it exists."""
     requests = operators.count_requests(_delivered_events(spark, folder))

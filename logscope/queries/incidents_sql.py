@@ -1,6 +1,12 @@
 """DuckDB definitions of incident ids, severities and the results of the detector jobs."""
 
-from logscope.queries.detection_sql import ERROR_SPIKES, LIVE_ERROR_SPIKES, ROLLING_ERROR_SPIKES, TO_ANOMALIES
+from logscope.queries.detection_sql import (
+    ERROR_SPIKES,
+    INCIDENT_RECOVERY,
+    LIVE_ERROR_SPIKES,
+    ROLLING_ERROR_SPIKES,
+    TO_ANOMALIES,
+)
 from logscope.queries.snapshot_sql import INCIDENTS_WITH_DEFAULTS, NOW, hash16
 
 _TIME_FORMAT = "'%Y-%m-%dT%H:%M:%S.%f0Z'"
@@ -83,3 +89,8 @@ UNION ALL SELECT id, 'bad_ai_status' FROM incidents WHERE ai_status NOT IN ('PEN
 UNION ALL SELECT id, 'inverted_window' FROM incidents WHERE end_ts < start_ts
 UNION ALL SELECT id, 'bad_confidence' FROM incidents WHERE confidence < 0 OR confidence > 1 OR isnan(confidence)
 UNION ALL SELECT id, 'empty_analysis' FROM incidents WHERE ai_status = 'COMPLETED' AND coalesce(ai_summary, '') = ''"""
+
+RESOLVE_RECOVERED_INCIDENTS = f"""
+SELECT i.id, if(r.id IS NULL, status, 'RESOLVED') AS status, if(r.id IS NULL, updated_at, {NOW}) AS updated_at,
+       recovered_at
+FROM incidents i LEFT JOIN ({INCIDENT_RECOVERY}) r ON r.id = i.id AND status = 'OPEN' AND recovered_at <= {NOW}"""

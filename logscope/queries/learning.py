@@ -25,7 +25,8 @@ def classify_severity(
 def suggest_root_causes(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """A likely cause for every incident without one, and for a quarter of the others that is held out by id."""
     hold_out = F.substring("id", -1, 1).isin("0", "1", "2", "3")
-    return root_causes.suggest_root_causes(logs(spark, folder), incidents(spark, folder), as_of, hold_out)
+    suggestions = root_causes.suggest_root_causes(logs(spark, folder), incidents(spark, folder), as_of, hold_out)
+    return suggestions.select("id", "held_out", "suggested_cause")
 
 
 def learned_latency_limits(spark: SparkSession, folder: str) -> DataFrame:

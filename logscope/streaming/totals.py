@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logscope.functions.logs import has_latency, is_error
-from logscope.functions.measures import counted, merged, summed
+from logscope.functions.logs import is_error
 from logscope.functions.times import MINUTE, shifted
-from logscope.operators.incidents import with_defaults
-from logscope.operators.intervals import window_parts
+from logscope.operators.evidence import evidence_totals
 from logscope.operators.rollups import BURST_GAP_MINUTES, MIN_BURST_ERRORS, burst_fragments, fuse_bursts
 from logscope.session import materialize
 from logscope.sources.store import Store
@@ -21,27 +19,14 @@ def stream_incident_evidence(
     logs: DataFrame, incidents: DataFrame, store: Store, progress: Progress, as_of: datetime
 ) -> StreamingQuery:
     """Keep the counts of each incident's logs current. Read them with :func:`current_evidence`."""
-    windows = with_defaults(incidents, as_of).select("id", "created_at", "service", "start_ts", "end_ts")
-    measures = {
-        "log_count": counted(),
-        "error_count": counted(is_error()),
-        "latency_count": counted(has_latency()),
-        "latency_sum": summed(F.col("latency_ms").cast("double")),
-    }
-    late_errors = F.when(F.col("error_arrival") > F.col("created_at"), F.col("error_count")).otherwise(0)
     totals = store.incident_evidence
 
     def add(batch: DataFrame, load: str) -> None:
-        added = materialize(
-            window_parts(batch, windows, measures, ["error_arrival"])
-            .groupBy("id")
-            .agg(*merged(measures), F.sum(late_errors).alias("late_errors"))
-        )
+        added = materialize(evidence_totals(batch, incidents, as_of))
         both = totals.current(among=added).unionByName(added)
-        totals.upsert(both.groupBy("id").agg(*merged(measures), F.sum("late_errors").alias("late_errors")), load)
+        totals.upsert(both.groupBy("id").agg(*(F.sum(name).alias(name) for name in added.drop("id").columns)), load)
 
-    error_arrival = F.when(is_error(), F.col("ingested_at")).alias("error_arrival")
-    return progress.start(logs.select("service", "ts", "severity", "latency_ms", error_arrival), add)
+    return progress.start(logs.select("service", "ts", "severity", "latency_ms", "ingested_at"), add)
 
 
 def current_evidence(store: Store) -> DataFrame:

@@ -22,7 +22,7 @@ WINDOW = record(id=LONG, service=TEXT, start_ts=TIME, end_ts=TIME)
 EDGE = record(node=TEXT, next=TEXT, weight=LONG)
 
 
-@pytest.mark.parametrize("band_bits", [[5], [0, 3, 20]])
+@pytest.mark.parametrize("band_bits", [0, 3, 5, 20])
 def test_percentiles_are_exact(spark, band_bits):
     rng = random.Random(0)
     groups = {f"size {size}": [rng.randint(-(10**6), 10**9) for _ in range(size)] for size in range(1, 102, 4)}
@@ -57,7 +57,8 @@ def test_windows_of_any_length_count_exactly_their_rows(spark):
     }
     expected = [{"id": key, "count": count} for key, count in counts.items() if count]
     points, spans = frame(spark, rows), frame(spark, windows, WINDOW)
-    assert_same_rows(intervals.aggregate_in_windows(points, spans, {"count": counted()}), expected)
+    per_window = intervals.aggregate_in_windows(points, spans, {"count": counted()})
+    assert_same_rows(spans.join(per_window, intervals.WINDOW).select("id", "count"), expected)
     assert_same_rows(intervals.join_windows(points, spans, ["service"]).groupBy("id").count(), expected)
 
 
