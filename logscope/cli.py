@@ -1,4 +1,4 @@
-"""The command line: every job on a store, and every report. Results are printed as JSON lines or written as Parquet."""
+"""The command line for the jobs and reports on a store. Results are printed as JSON lines or written as Parquet."""
 
 import inspect
 import pkgutil
@@ -14,8 +14,10 @@ from logscope import rules, schemas
 from logscope.chat_model import ChatModel
 from logscope.functions.times import Period, in_utc
 from logscope.learning import error_clusters, root_causes
+from logscope.learning.precedents import precedent_analyst
 from logscope.operators import (
     evidence,
+    feeds,
     health,
     incidents,
     releases,
@@ -27,16 +29,17 @@ from logscope.operators import (
     sketches,
     traces,
 )
+from logscope.operators.analysis import parse_analyses
 from logscope.operators.inference import Analyst, model_analyst, quoting_analyst
-from logscope.operators.ingest import accepted, check_incident_envelopes, check_log_envelopes
+from logscope.operators.ingest import accepted, check_incident_envelopes, check_log_envelopes, decode_envelopes
 from logscope.operators.monitors import OverviewMonitor, monitor_for
-from logscope.plans import analysis, detection, end_to_end, ingest, maintenance
+from logscope.plans import analysis, detection, end_to_end, ingest, maintenance, status
 from logscope.session import build_session
 from logscope.sources.inputs import read_input, stream_input
 from logscope.sources.store import Store
 from logscope.streaming.analysis import stream_analysis
 from logscope.streaming.ingest import stream_ingest, stream_ingest_once
-from logscope.streaming.monitoring import stream_incidents, stream_monitor
+from logscope.streaming.monitoring import obsolete_state_folders, stream_incidents, stream_monitor
 from logscope.streaming.runner import Progress
 from logscope.streaming.totals import stream_error_bursts, stream_incident_evidence
 
@@ -79,6 +82,8 @@ _OPTIONS = {
     "target": {"help": "folder of the new log table"},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of %(choices)s"},
     "id": {"help": "an incident id"},
+    "ids": {"nargs": "+", "help": "incident ids"},
+    "status": {"choices": schemas.INCIDENT_STATES},
     "check": {"choices": ["latency", "novelty", "overview"]},
     "--format": {"default": "parquet", "choices": ["parquet", "orc", "json"], "help": "format of the input"},
     "--as-of": {"type": utc_time, "help": "the time of the run (default: now)"},
@@ -94,6 +99,7 @@ _OPTIONS = {
     "--endpoint": {"help": "URL of a chat-completions endpoint"},
     "--key-variable": {"help": "environment variable on the executors that holds the endpoint's API key"},
     "--model-tasks": {"type": int, "help": "number of tasks that call the model"},
+    "--precedents": {"action": "store_true", "help": "without a model, draft analyses from the earlier ones"},
     "--first": {"type": date.fromisoformat, "default": date.min, "help": "first day (default: all)"},
     "--last": {"type": date.fromisoformat, "default": date.max, "help": "last day (default: all)"},
     "--retention-hours": {"type": float, "default": 24},
@@ -135,26 +141,28 @@ def _backfill(store: Store, args: Namespace) -> DataFrame:
     return detection.backfill_incidents(store.logs.read(), store, Period(args.start, args.end), _rules(args)).inserted
 
 
-@_command("analyze", "--as-of", "--ids", "--requests", "--format", *_MODEL, "--output")
+@_command("analyze", "--as-of", "--ids", "--requests", "--format", *_MODEL, "--precedents", "--output")
 def _analyze(store: Store, args: Namespace) -> DataFrame:
     """Analyse the pending incidents, or the requested ones."""
-    events = ingest.receive_incident_events(_envelopes(store, args.requests, args), store) if args.requests else args.ids
+    analyst, events = _analyst(store, args), args.ids
+    if args.requests:
+        events = ingest.receive_incident_events(_envelopes(store, args.requests, args), store)
     if events is None:
-        return analysis.analyze_pending(store.logs, store, _analyst(args), _as_of(args)).select("id", "outcome")
-    return analysis.analyze_requested(events, store.logs, store, _analyst(args), _as_of(args)).select("id", "outcome")
+        return analysis.analyze_pending(store.logs, store, analyst, _as_of(args)).select("id", "outcome")
+    return analysis.analyze_requested(events, store.logs, store, analyst, _as_of(args)).select("id", "outcome")
 
 
 @_command("run-all", *_INPUT, "--as-of", "--detectors", *_MODEL)
 def _run_all(store: Store, args: Namespace) -> None:
     """Ingest, detect at every minute, announce and analyse."""
     envelopes = _envelopes(store, args.source, args)
-    end_to_end.envelopes_to_analyses(envelopes, store, _analyst(args), _as_of(args), _rules(args))
+    end_to_end.envelopes_to_analyses(envelopes, store, _analyst(store, args), _as_of(args), _rules(args))
 
 
 @_command("apply-responses", *_INPUT)
 def _apply_responses(store: Store, args: Namespace) -> None:
     """Merge recorded model answers into the incidents."""
-    analysis.apply_responses(read_input(store.spark, args.source, schemas.MODEL_RESPONSE, args.format), store)
+    analysis.apply_responses(_responses(store, args), store)
 
 
 @_command("reconcile", *_INPUT, "--as-of", "--output")
@@ -164,6 +172,18 @@ def _reconcile(store: Store, args: Namespace) -> DataFrame:
     return detection.reconcile_notifications(store.incidents.current(), delivered, store, _as_of(args))
 
 
+@_command("set-status", "status", "ids", "--as-of")
+def _set_status(store: Store, args: Namespace) -> None:
+    """Acknowledge, resolve or reopen incidents."""
+    status.set_status(args.ids, args.status, store, _as_of(args))
+
+
+@_command("resolve-recovered", "--as-of", "--output")
+def _resolve_recovered(store: Store, args: Namespace) -> DataFrame:
+    """Resolve the open error spikes whose service has recovered."""
+    return status.resolve_recovered_incidents(store.logs.read(), store, _as_of(args))
+
+
 @_command("update-impact", "--as-of")
 def _update_impact(store: Store, args: Namespace) -> None:
     """Store which services failed in the same requests as each incident."""
@@ -196,8 +216,8 @@ def _archive(store: Store, args: Namespace) -> None:
 
 @_command("obsolete")
 def _obsolete(store: Store, args: Namespace) -> None:
-    """List the folders of the log table that are no longer read."""
-    for folder in store.logs.obsolete_folders():
+    """List the folders of tables and streams that are no longer read."""
+    for folder in store.obsolete_folders() + obsolete_state_folders(store):
         print(folder)
 
 
@@ -225,6 +245,18 @@ def _report(store: Store, args: Namespace) -> DataFrame:
     return REPORTS[args.name](**{name: load() for name, load in inputs.items() if name in wanted})
 
 
+@_command("redeliveries", *_INPUT, "--output")
+def _redeliveries(store: Store, args: Namespace) -> DataFrame:
+    """Report how often the messages in push envelopes were delivered again."""
+    return feeds.redelivery_report(decode_envelopes(_envelopes(store, args.source, args)))
+
+
+@_command("model-calls", *_INPUT, "--output")
+def _model_calls(store: Store, args: Namespace) -> DataFrame:
+    """Report how many recorded model calls failed or were unusable."""
+    return feeds.model_call_report(parse_analyses(_responses(store, args)))
+
+
 @_command("stream-ingest", *_INPUT, "--every")
 def _stream_ingest(store: Store, args: Namespace) -> StreamingQuery:
     """Store push envelopes as they arrive."""
@@ -272,7 +304,7 @@ def _stream_evidence(store: Store, args: Namespace) -> StreamingQuery:
 def _stream_analysis(store: Store, args: Namespace) -> StreamingQuery:
     """Analyse incidents as the store's events, or the given requests, arrive."""
     requests = stream_input(store.spark, args.requests, schemas.ENVELOPE, args.format) if args.requests else None
-    return stream_analysis(requests, store.logs, store, _analyst(args), _progress(store, args))
+    return stream_analysis(requests, store.logs, store, _analyst(store, args), _progress(store, args))
 
 
 def _as_of(args: Namespace) -> datetime:
@@ -283,19 +315,26 @@ def _rules(args: Namespace) -> list[rules.Rule]:
     return [DETECTORS[name] for name in args.detectors]
 
 
-def _analyst(args: Namespace) -> Analyst:
-    if args.model is None:
-        if args.endpoint:
+def _analyst(store: Store, args: Namespace) -> Analyst:
+    if args.endpoint:
+        if args.model is None:
             raise SystemExit("--endpoint needs the name of a --model")
-        return quoting_analyst
-    model = ChatModel(args.endpoint, args.model, args.key_variable) if args.endpoint else pkgutil.resolve_name(args.model)
-    return model_analyst(model, tasks=args.model_tasks)
+        return model_analyst(ChatModel(args.endpoint, args.model, args.key_variable), tasks=args.model_tasks)
+    if args.model:
+        return model_analyst(pkgutil.resolve_name(args.model), tasks=args.model_tasks)
+    if args.precedents:
+        return precedent_analyst(store.logs.read(), store.incidents.current(), _as_of(args))
+    return quoting_analyst
 
 
 def _envelopes(store: Store, path: str, args: Namespace) -> DataFrame:
     return read_input(store.spark, path, schemas.ENVELOPE, args.format)
 
 
+def _responses(store: Store, args: Namespace) -> DataFrame:
+    return read_input(store.spark, args.source, schemas.MODEL_RESPONSE, args.format)
+
+
 def _stream(store: Store, args: Namespace, schema: StructType) -> DataFrame:
     return stream_input(store.spark, args.source, schema, args.format)
 
@@ -315,7 +354,7 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, output=None)
+        command.set_defaults(run=run, output=None, precedents=False)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser

@@ -63,7 +63,7 @@ def slot_number(ts: Column | str, width: Column | int) -> Column:
     return floor_div(F.unix_micros(ts), width)
 
 
-def slot_start(number: Column, width: int) -> Column:
+def slot_start(number: Column, width: Column | int) -> Column:
     """The time at which a slot begins: the inverse of :func:`slot_number`."""
     return F.timestamp_micros(number * width)
 

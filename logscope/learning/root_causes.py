@@ -15,7 +15,7 @@ from logscope.functions.logs import is_error
 from logscope.functions.measures import counted
 from logscope.functions.times import HOUR, slot_number
 from logscope.operators.incidents import incident_windows, with_defaults
-from logscope.operators.intervals import WINDOW, aggregate_in_windows
+from logscope.operators.intervals import WINDOW, distinct_windows
 from logscope.schemas import COMPLETED
 from logscope.session import materialize
 
@@ -74,7 +74,8 @@ def _clues(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> DataFrame:
     error_facts = ["error_signature", "status_code"]
     errors, windows = logs.where(is_error()), incident_windows(incidents, as_of)
     from_logs = (
-        aggregate_in_windows(errors, windows, {"errors": counted()}, error_facts)
+        distinct_windows(windows)
+        .aggregate(errors, {"errors": counted()}, error_facts)
         .withColumn("clue", F.explode(F.array(*(clue(name, name) for name in error_facts))))
         .groupBy(*WINDOW, "clue")
         .agg(F.sqrt(F.sum("errors")).alias("weight"))

@@ -14,7 +14,8 @@ from logscope.functions.logs import has_latency, is_error
 from logscope.functions.measures import counted, quantile_sketch, sketch_percentiles, summed
 from logscope.functions.times import HOUR, MINUTE, floor_time, shifted
 from logscope.operators.incidents import FACTS, incident_windows, with_defaults
-from logscope.operators.intervals import WINDOW, aggregate_in_windows, join_windows, merge_windows
+from logscope.operators.intervals import WINDOW, WindowJoin, distinct_windows, merge_windows
+from logscope.operators.joins import join_null_safe
 
 TOP_ERRORS = 10
 ERROR_GROUP = ("message", "error_signature", "status_code", "request_path")
@@ -27,27 +28,29 @@ def top_errors(logs: DataFrame, incidents: DataFrame, as_of: datetime, limit: in
     A group is a raw message with its signature, status and path, so one signature may fill several ranks.
     """
     windows = incident_windows(incidents, as_of)
-    return windows.join(_ranked_errors(logs, windows, limit), WINDOW).select("id", "rank", *ERROR_GROUP, "occurrences")
+    ranked = _ranked_errors(logs, distinct_windows(windows), limit)
+    return windows.join(ranked, WINDOW).select("id", "rank", *ERROR_GROUP, "occurrences")
 
 
 def incident_latency(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> DataFrame:
     """Count, mean and approximate percentiles of each incident's latencies, all 0 if it has none."""
     windows = incident_windows(incidents, as_of)
-    return windows.join(_latency_figures(logs, windows), WINDOW, "left").drop(*WINDOW).fillna(0)
+    return windows.join(_latency_figures(logs, distinct_windows(windows)), WINDOW, "left").drop(*WINDOW).fillna(0)
 
 
 def collect_evidence(logs: DataFrame, incidents: DataFrame, as_of: datetime, keep: Sequence[str] = ()) -> DataFrame:
     """One row per incident: its facts, the array of its ``top_errors``, its latency figures and columns to ``keep``."""
     filled = with_defaults(incidents, as_of)
+    windows = distinct_windows(filled)
     entry = F.struct("rank", F.struct(*ERROR_GROUP, "occurrences").alias("error"))
     errors = (
-        _ranked_errors(logs, filled, TOP_ERRORS)
+        _ranked_errors(logs, windows, TOP_ERRORS)
         .groupBy(*WINDOW)
         .agg(F.sort_array(F.collect_list(entry))["error"].alias("top_errors"))
     )
     return (
         filled.join(errors, WINDOW, "left")
-        .join(_latency_figures(logs, filled), WINDOW, "left")
+        .join(_latency_figures(logs, windows), WINDOW, "left")
         .select("id", *FACTS, F.coalesce("top_errors", F.array()).alias("top_errors"), *_LATENCY_FIGURES, *keep)
         .fillna(0, _LATENCY_FIGURES)
     )
@@ -58,24 +61,18 @@ def evidence_totals(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> D
 
     ``late_errors`` counts the errors that were ingested after the incident had been created.
     """
-    windows = with_defaults(incidents, as_of).select("id", "created_at", *WINDOW)
+    filled, opening = with_defaults(incidents, as_of), [*WINDOW, "created_at"]
+    windows = WindowJoin(filled.select(*opening).distinct(), slot_minutes=1)
     measures = {
         "log_count": counted(),
         "error_count": counted(is_error()),
         "latency_count": counted(has_latency()),
         "latency_sum": summed(F.col("latency_ms").cast("double")),
     }
-    opening = [*WINDOW, "created_at"]
-    late = (
-        join_windows(logs.where(is_error()), windows.select(*opening).distinct(), ["service"])
-        .where(F.col("ingested_at") > F.col("created_at"))
-        .groupBy(*opening)
-        .count()
-    )
-    return (
-        windows.join(aggregate_in_windows(logs, windows, measures), WINDOW)
-        .join(late, opening, "left")
-        .select("id", *measures, F.zeroifnull("count").alias("late_errors"))
+    late = windows.pairs(logs.where(is_error())).where("ingested_at > created_at").groupBy(*opening).count()
+    totals = join_null_safe(windows.aggregate(logs, measures), late, opening, "left")
+    return join_null_safe(filled.select("id", *opening), totals, opening).select(
+        "id", *measures, F.zeroifnull("count").alias("late_errors")
     )
 
 
@@ -99,7 +96,8 @@ def incident_signature_lift(
         return F.try_divide(column, F.sum(column).over(Window.partitionBy("id")))
 
     return (
-        aggregate_in_windows(rows, both, {"count": counted()}, ["error_signature"])
+        distinct_windows(both, slot_minutes=2)
+        .aggregate(rows, {"count": counted()}, ["error_signature"])
         .join(both, WINDOW)
         .groupBy("id", "error_signature")
         .agg(
@@ -119,7 +117,7 @@ def uncovered_errors(logs: DataFrame, incidents: DataFrame, as_of: datetime) ->
     """
     errors = logs.where(is_error()).groupBy("service", "ts").count()
     coverage = merge_windows(incident_windows(incidents, as_of).where("start_ts <= end_ts"), ["service"], {})
-    covered = join_windows(errors, coverage, ["service"]).select("service", "ts", F.col("count").alias("covered"))
+    covered = WindowJoin(coverage).pairs(errors).select("service", "ts", F.col("count").alias("covered"))
     return (
         errors.join(covered, ["service", "ts"], "left")
         .groupBy("service", floor_time("ts", HOUR).alias("hour"))
@@ -131,20 +129,20 @@ def uncovered_errors(logs: DataFrame, incidents: DataFrame, as_of: datetime) ->
     )
 
 
-def _ranked_errors(logs: DataFrame, windows: DataFrame, limit: int) -> DataFrame:
+def _ranked_errors(logs: DataFrame, windows: WindowJoin, limit: int) -> DataFrame:
     """The largest error groups of each distinct window. Each task passes on only its own best before the shuffle."""
-    groups = aggregate_in_windows(logs.where(is_error()), windows, {"occurrences": counted()}, ERROR_GROUP)
+    groups = windows.aggregate(logs.where(is_error()), {"occurrences": counted()}, ERROR_GROUP)
     largest_first = Window.partitionBy(*WINDOW).orderBy(F.desc("occurrences"), *map(F.asc_nulls_last, ERROR_GROUP))
     return groups.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") <= limit)
 
 
-def _latency_figures(logs: DataFrame, windows: DataFrame) -> DataFrame:
+def _latency_figures(logs: DataFrame, windows: WindowJoin) -> DataFrame:
     """The latency figures of the distinct windows that have any, from per-minute sketches that they share."""
     measures = {
         "samples": counted(),
         "total": summed(F.col("latency_ms").cast("double")),
         "sketch": quantile_sketch("latency_ms"),
     }
-    totals = aggregate_in_windows(logs.where(has_latency()), windows, measures)
+    totals = windows.aggregate(logs.where(has_latency()), measures)
     mean = (F.col("total") / F.col("samples")).alias("avg_latency")
     return totals.select(*WINDOW, "samples", mean, *sketch_percentiles("sketch"))

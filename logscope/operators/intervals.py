@@ -6,75 +6,89 @@ alone: a time slot is always part of the key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.measures import Measures, merged, partials
-from logscope.functions.times import HOUR, MINUTE, SECOND, floor_time, micros_between, shifted, slot_number
+from logscope.functions.times import HOUR, MINUTE, micros_between, shifted, slot_number, slot_start
+from logscope.session import materialize
 
 # The columns that say which log rows a window holds.
 WINDOW = ["service", "start_ts", "end_ts"]
 
-_MAX_SLOTS = 128
-# Slots from five minutes to millennia wide: any window spans at most 128 slots of one of these grids.
-_GRIDS = tuple(5 * MINUTE * _MAX_SLOTS**level for level in range(5))
-_GRID_WITHIN_MINUTES = (5 * SECOND,)
+# Each grid of time slots is this many times coarser than the one before; the last has slots of centuries.
+_GRID_RATIO = 512
+_GRID_LEVELS = 4
+_MAX_BROADCAST_BYTES = 64 * 2**20
 
 
-def join_windows(
-    points: DataFrame, windows: DataFrame, keys: Sequence[str], at: str = "ts", grids: Sequence[int] = _GRIDS
-) -> DataFrame:
-    """Pair each point with every window of the same keys that holds it. Inverted windows hold nothing.
+class WindowJoin:
+    """Windows made ready to meet the rows whose ``ts`` they hold, in an equi-join on their ``keys`` and a time slot.
 
-    This is an equi-join on a time slot. A window is listed under the slots of the finest grid on which it spans few
-    of them, so one that is years long costs no more than one of a day. A point looks up one slot for each grid that
-    some window uses, which is normally just the finest.
-    """
-    length = micros_between("start_ts", "end_ts")
-    fitting = [F.when(length < grid * _MAX_SLOTS, F.lit(grid)) for grid in grids[:-1]]
-    listed = windows.where("start_ts <= end_ts").withColumn("_grid", F.coalesce(*fitting, F.lit(grids[-1])))
-    if len(grids) == 1:
-        probes = points.withColumn("_grid", F.lit(grids[0]))
-    else:
-        in_use = listed.agg(F.collect_set("_grid")).scalar()
-        probes = points.withColumn("_grid", in_use).withColumn("_grid", F.explode("_grid"))
-
-    grid = F.col("_grid")
-    slots = F.sequence(slot_number("start_ts", grid), slot_number("end_ts", grid))
-    return (
-        probes.withColumn("_slot", slot_number(at, grid))
-        .join(listed.withColumn("_slot", F.explode(slots)), [*keys, "_grid", "_slot"])
-        .where(F.col(at).between(F.col("start_ts"), F.col("end_ts")))
-        .drop("_grid", "_slot")
-    )
-
-
-def aggregate_in_windows(logs: DataFrame, windows: DataFrame, measures: Measures, by: Sequence[str] = ()) -> DataFrame:
-    """``measures`` over the logs of each distinct window, grouped by the log columns ``by``.
+    A window is listed under its slots on the coarsest grid whose slots are no longer than itself, so it never has
+    more than a few hundred. A row looks up one slot on each grid in use, which is normally just the finest.
+    ``slot_minutes`` only affects the cost, which is least if a typical window spans a few slots.
 
-    Join the result back on :data:`WINDOW`. A window without logs gives no row, and equal windows are worked out once.
-
-    A lasting fault has many overlapping windows, and a plain join would copy each log row into all of them. Instead
-    the logs are aggregated once per minute and windows merge their whole minutes. Only the partial minutes at the
-    ends of a window meet single rows.
+    The windows are measured up front and broadcast only if they are small; Spark's own estimate would overlook that
+    each is listed many times. Their overall span becomes a filter on the rows. Inverted windows hold nothing.
     """
-    bounds = {"_start": "start_ts", "_end": "end_ts"}
-    group = ["service", *bounds, *by]
-    distinct = windows.select(*WINDOW).distinct().withColumns({name: F.col(bound) for name, bound in bounds.items()})
-    first_whole = floor_time(shifted("start_ts", MINUTE - 1), MINUTE)
-    after_whole = F.greatest(floor_time(shifted("end_ts", 1), MINUTE), first_whole)
-
-    middles = distinct.withColumns({"start_ts": first_whole, "end_ts": shifted(after_whole, -1)})
-    minutes = logs.groupBy("service", floor_time("ts", MINUTE).alias("_minute"), *by).agg(*partials(measures))
-    from_middles = join_windows(minutes, middles, ["service"], "_minute").select(*group, *measures)
-
-    head = F.struct("start_ts", F.least("end_ts", shifted(first_whole, -1)).alias("end_ts"))
-    tail = F.struct(after_whole.alias("start_ts"), "end_ts")
-    ends = distinct.select("service", *bounds, F.inline(F.array(head, tail)))
-    at_ends = join_windows(logs, ends, ["service"], grids=_GRID_WITHIN_MINUTES)
-    from_ends = at_ends.groupBy(*group).agg(*partials(measures))
 
-    return from_middles.unionByName(from_ends).groupBy(*group).agg(*merged(measures)).withColumnsRenamed(bounds)
+    def __init__(self, windows: DataFrame, keys: Sequence[str] = ("service",), slot_minutes: int = 10):
+        self._columns, self._on = windows.columns, [*keys, "_grid", "_slot"]
+        finest, *coarser = (slot_minutes * MINUTE * _GRID_RATIO**level for level in range(_GRID_LEVELS))
+        length = micros_between("start_ts", "end_ts")
+        grid = F.greatest(F.lit(finest), *(F.when(length >= width, width) for width in coarser))
+        sized = materialize(windows.where("start_ts <= end_ts").withColumn("_grid", grid))
+
+        first_slot, last_slot = _slot_of("start_ts"), _slot_of("end_ts")
+        self._listed = sized.withColumn("_slot", F.explode(F.sequence(first_slot, last_slot)))
+        size, self._grids, *self._span = sized.agg(
+            F.sum((last_slot - first_slot + 1) * F.octet_length(F.to_json(F.struct(*windows.columns)))),
+            F.collect_set("_grid"),
+            F.min(F.unix_micros("start_ts")),
+            F.max(F.unix_micros("end_ts")),
+        ).first()
+        self._strategy = "broadcast" if (size or 0) <= _MAX_BROADCAST_BYTES else "merge"
+
+    def pairs(self, rows: DataFrame) -> DataFrame:
+        """Each row together with every window that holds it."""
+        return self._join(rows, self._listed).where("ts BETWEEN start_ts AND end_ts").drop("_grid", "_slot")
+
+    def aggregate(self, rows: DataFrame, measures: Measures, by: Sequence[str] = ()) -> DataFrame:
+        """Each window that holds any rows, with ``measures`` over them, grouped by their columns ``by``.
+
+        A lasting fault has many overlapping windows, and :meth:`pairs` would copy each row into all of them. Instead
+        windows are cut into *pieces* at the bounds of the slots. The rows are aggregated once per distinct piece,
+        and each window, of which none may be repeated, merges the results of its pieces.
+        """
+        slot, grid = F.col("_slot"), F.col("_grid")
+        bounds = {
+            "_from": F.greatest("start_ts", slot_start(slot, grid)),
+            "_to": F.least("end_ts", shifted(slot_start(slot + 1, grid), -1)),
+        }
+        piece, pieces = [*self._on, *bounds], self._listed.withColumns(bounds)
+        return (
+            self._join(rows, pieces.select(*piece).distinct())
+            .where("ts BETWEEN _from AND _to")
+            .groupBy(*piece, *by)
+            .agg(*partials(measures))
+            .join(pieces.hint(self._strategy), piece)
+            .groupBy(*self._columns, *by)
+            .agg(*merged(measures))
+        )
+
+    def _join(self, rows: DataFrame, listed: DataFrame) -> DataFrame:
+        return (
+            rows.where(F.col("ts").between(*(F.timestamp_micros(F.lit(bound)) for bound in self._span)))
+            .withColumn("_grid", F.explode(F.lit(self._grids).cast("array<long>")))
+            .withColumn("_slot", _slot_of("ts"))
+            .join(listed.hint(self._strategy), self._on)
+        )
+
+
+def distinct_windows(windows: DataFrame, slot_minutes: int = 1) -> WindowJoin:
+    """The windows without their other columns, so that equal ones are worked out once. Join back on :data:`WINDOW`."""
+    return WindowJoin(windows.select(*WINDOW).distinct(), slot_minutes=slot_minutes)
 
 
 def merge_windows(windows: DataFrame, keys: Sequence[str], measures: Measures, gap: int = 0) -> DataFrame:
@@ -110,3 +124,7 @@ def merge_windows(windows: DataFrame, keys: Sequence[str], measures: Measures, g
         .agg(*bounds, *merged(measures))
         .drop("_opened")
     )
+
+
+def _slot_of(ts: str) -> Column:
+    return slot_number(ts, F.col("_grid"))

@@ -9,7 +9,7 @@ from logscope.functions.logs import is_error, is_signed_error
 from logscope.functions.measures import counted, least
 from logscope.functions.times import LATEST_TIME, instant, shifted
 from logscope.operators.incidents import incident_windows
-from logscope.operators.intervals import WINDOW, aggregate_in_windows, join_windows
+from logscope.operators.intervals import WINDOW, WindowJoin, distinct_windows
 from logscope.operators.joins import join_null_safe
 from logscope.operators.percentiles import summarize_with_percentiles
 from logscope.session import materialize
@@ -55,10 +55,9 @@ def incident_deploys(logs: DataFrame, incidents: DataFrame, as_of: datetime) ->
         .withColumn("end_ts", F.coalesce(shifted(successor, -1), instant(LATEST_TIME)))
     )
     endings = windows.select("id", "service", F.col("end_ts").alias("ts"))
-    newest = join_windows(endings, while_newest, ["service"]).select(
-        "id", "deploy_id", F.col("start_ts").alias("deployed_at")
-    )
-    errors = aggregate_in_windows(logs.where(is_error()), windows, {"errors": counted()}, ["deploy_id"])
+    at_ending = WindowJoin(while_newest, slot_minutes=360).pairs(endings)
+    newest = at_ending.select("id", "deploy_id", F.col("start_ts").alias("deployed_at"))
+    errors = distinct_windows(windows).aggregate(logs.where(is_error()), {"errors": counted()}, ["deploy_id"])
     own = F.col("logged_by") == F.col("deploy_id")
     return (
         windows.join(newest, "id", "left")

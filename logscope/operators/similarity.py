@@ -18,7 +18,7 @@ from logscope.functions.logs import is_signed_error
 from logscope.functions.measures import counted
 from logscope.functions.times import DAY, HOUR, LATEST_TIME, instant, shifted, slot_number
 from logscope.operators.incidents import with_defaults
-from logscope.operators.intervals import WINDOW, aggregate_in_windows, join_windows
+from logscope.operators.intervals import WINDOW, WindowJoin, distinct_windows
 from logscope.schemas import COMPLETED
 from logscope.session import materialize
 
@@ -58,7 +58,8 @@ def _with_profiles(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> Da
     """The incidents that have signed errors, with their sorted distinct ``signatures`` and their ``profile``."""
     filled = with_defaults(incidents, as_of)
     profiles = (
-        aggregate_in_windows(logs.where(is_signed_error()), filled, {"errors": counted()}, ["error_signature"])
+        distinct_windows(filled)
+        .aggregate(logs.where(is_signed_error()), {"errors": counted()}, ["error_signature"])
         .groupBy(*WINDOW)
         .agg(F.sort_array(F.collect_list("error_signature")).alias("signatures"))
         .withColumn("profile", F.sha2(F.to_json(F.struct("service", "signatures")), 256))
@@ -136,4 +137,4 @@ def _latest_members(wanted: DataFrame, explained: DataFrame, limit: int) -> Data
         F.col("start_ts").alias("similar_start"),
         F.coalesce(F.lead("start_ts", limit).over(in_order), instant(LATEST_TIME)).alias("end_ts"),
     ).withColumn("start_ts", shifted("similar_start", 1))
-    return join_windows(wanted, while_among_latest, ["other"])
+    return WindowJoin(while_among_latest, ["other"], slot_minutes=360).pairs(wanted)

@@ -14,7 +14,7 @@ from logscope.functions.measures import counted, greatest, least, merged, partia
 from logscope.functions.times import instant
 from logscope.operators.graphs import components_by_shared_key, hops_from, page_rank
 from logscope.operators.incidents import incident_windows
-from logscope.operators.intervals import WINDOW, aggregate_in_windows, join_windows, merge_windows
+from logscope.operators.intervals import WINDOW, WindowJoin, distinct_windows, merge_windows
 from logscope.schemas import OPEN
 from logscope.session import materialize
 
@@ -71,7 +71,8 @@ def impacted_services(logs: DataFrame, incidents: DataFrame, as_of: datetime) ->
     errors, windows = _traced_errors(logs), incident_windows(incidents, as_of)
     # The incident's own service failed in every one of its traces, so the largest count is the number of traces.
     reach = (
-        aggregate_in_windows(errors, windows, {"errors": counted()}, ["trace_id"])
+        distinct_windows(windows)
+        .aggregate(errors, {"errors": counted()}, ["trace_id"])
         .join(errors.select("trace_id", F.col("service").alias("impacted")).distinct(), "trace_id")
         .groupBy(*WINDOW, "impacted")
         .count()
@@ -96,14 +97,14 @@ def outage_groups(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> Dat
     windows = incident_windows(incidents, as_of)
     errors = materialize(_traced_errors(logs))
     bounds = {"first": least("ts"), "last": greatest("ts")}
-    bounded = windows.join(aggregate_in_windows(errors, windows, bounds), WINDOW)
+    bounded = windows.join(distinct_windows(windows).aggregate(errors, bounds), WINDOW)
     spans = materialize(bounded.select("id", "service", *bounds).toDF("id", *WINDOW))
-    stretches = materialize(merge_windows(spans, ["service"], {"stretch": least("id")}))
+    stretches = WindowJoin(merge_windows(spans, ["service"], {"stretch": least("id")}))
 
-    failures = join_windows(errors, stretches, ["service"]).select("stretch", "trace_id").distinct()
+    failures = stretches.pairs(errors).select("stretch", "trace_id").distinct()
     components = components_by_shared_key(failures, "stretch", "trace_id")
     linked = (
-        join_windows(spans.select("id", "service", F.col("start_ts").alias("ts")), stretches, ["service"])
+        stretches.pairs(spans.select("id", "service", F.col("start_ts").alias("ts")))
         .join(components, "stretch", "left")
         .select("id", "stretch", "component")
     )

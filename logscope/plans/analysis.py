@@ -7,14 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.functions.times import from_micros, instant, utc_date
+from logscope.functions.times import instant, utc_date
 from logscope.operators import analysis, traces
 from logscope.operators.evidence import collect_evidence
 from logscope.operators.incidents import count_requests, incident_windows
 from logscope.operators.inference import Analyst, TextModel, model_analyst
 from logscope.schemas import COMPLETED, FAILED, PENDING, TEXT, record
-from logscope.session import cached, materialize
-from logscope.sources.log_table import LogTable
+from logscope.session import materialize
+from logscope.sources.log_table import DayRanges, LogTable
 from logscope.sources.store import Store
 from logscope.sources.tables import AppendTable
 
@@ -55,13 +55,12 @@ def analyze(incidents: DataFrame, logs: Logs, store: Store, analyst: Analyst, as
     CALL_FAILED, which leaves the incident as it was. An answer belongs to one revision of its incident: it is reused
     until it has been merged, and a later analysis asks afresh.
     """
-    # Once they are cached, Spark knows the true size of the incidents and broadcasts them only if they are few.
-    with cached(incidents):
-        evidence = collect_evidence(_logs_around(incidents, logs, as_of), incidents, as_of, keep=["revision"])
-        questions = analysis.analysis_prompts(evidence).withColumns(
-            {"question_key": F.col("revision").cast("string"), "top_message": F.get("top_errors", 0)["message"]}
-        )
-        replies = analysis.parse_analyses(ask_once(questions, analyst, store.answers))
+    rows = logs.read_days(_days_spanned(incidents, as_of)) if isinstance(logs, LogTable) else logs
+    evidence = collect_evidence(rows, incidents, as_of, keep=["revision"])
+    questions = analysis.analysis_prompts(evidence).withColumns(
+        {"question_key": F.col("revision").cast("string"), "top_message": F.get("top_errors", 0)["message"]}
+    )
+    replies = materialize(analysis.parse_analyses(ask_once(questions, analyst, store.answers)).drop("prompt"))
     as_response = {"incident_id": F.col("id"), "responded_at": instant(as_of), "response_id": F.lit(0)}
     store.incidents.upsert(analysis.apply_analyses(incidents, replies.withColumns(as_response)))
     outcome = F.when(F.isnull("answer"), CALL_FAILED).when(F.col("parsed"), COMPLETED).otherwise(FAILED)
@@ -116,12 +115,7 @@ def update_impacted_services(logs: DataFrame, store: Store, as_of: datetime) ->
     return reach
 
 
-def _logs_around(incidents: DataFrame, logs: Logs, as_of: datetime) -> DataFrame:
-    """Only the time, and of a log table only the days, that the incidents span. One row per day is collected."""
-    windows = incident_windows(incidents, as_of)
-    by_day = windows.groupBy(utc_date("start_ts")).agg(F.min(F.unix_micros("start_ts")), F.max(F.unix_micros("end_ts")))
-    spans = [(from_micros(start), from_micros(end)) for _, start, end in by_day.collect()] or [(as_of, as_of)]
-    if isinstance(logs, LogTable):
-        logs = logs.read_days([(start.date(), end.date()) for start, end in spans])
-    starts, ends = zip(*spans)
-    return logs.where(F.col("ts").between(instant(min(starts)), instant(max(ends))))
+def _days_spanned(incidents: DataFrame, as_of: datetime) -> DayRanges:
+    """The days that hold the incidents' logs. One row is collected per day on which any of them starts."""
+    by_first_day = incident_windows(incidents, as_of).groupBy(utc_date("start_ts")).agg(F.max(utc_date("end_ts")))
+    return [(first, last) for first, last in by_first_day.collect()]

@@ -61,10 +61,7 @@ class LogTable(AppendTable):
         return self.append(rows, f"{_REPLACEMENT}.{first}.{last}.{through}")
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that no reader opens any more: replaced days and leftovers of stopped writes.
-
-        The table never deletes them. Hand the list to the storage's own clean-up while no job is writing.
-        """
+        """Folders that no reader opens any more: replaced days and leftovers of stopped writes."""
         return [folder for folder, live in self._day_folders(_ALL_DAYS, self.loads()) if not live]
 
     def _day_folders(self, days: DayRanges, loads: Sequence[Load]) -> Iterator[tuple[str, bool]]:

@@ -39,3 +39,8 @@ class Store:
 
         if locations:
             raise ValueError(f"A store has no tables named {', '.join(locations)}")
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that any of the tables no longer reads."""
+        tables = (value for value in vars(self).values() if isinstance(value, AppendTable))
+        return [folder for table in tables for folder in table.obsolete_folders()]

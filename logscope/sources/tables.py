@@ -66,6 +66,18 @@ class AppendTable:
         folders = [self._folder(load) for load in (self.loads() if loads is None else loads)]
         return self._read(folders) if folders else no_rows(self.spark, self.schema)
 
+    def obsolete_folders(self) -> list[str]:
+        """Folders that no reader opens any more, such as the leftovers of stopped writes.
+
+        A table never deletes them. Hand the list to the storage's own clean-up while no job is writing.
+        """
+        in_use = {self._folder(load) for load in self._in_use(self.loads())}
+        names = (name for name in files.list_names(self.spark, self.path) if name.startswith("load="))
+        return sorted({f"{self.path}/{name}" for name in names} - in_use)
+
+    def _in_use(self, loads: Sequence[Load]) -> Sequence[Load]:
+        return loads
+
     def _store(self, rows: DataFrame, name: str | None, note: str = "") -> Load:
         if name is not None and not re.fullmatch(r"[A-Za-z0-9._-]+", name):
             raise ValueError(f"A load name may hold only letters, digits, '.', '_' and '-': {name!r}")
@@ -163,6 +175,11 @@ class KeyedTable(AppendTable):
         covered = set(files.read_text_file(self.spark, self._marker(snapshots[-1])).split()) if snapshots else set()
         return [load for load in loads if load.tag not in covered]
 
+    def _in_use(self, loads: Sequence[Load]) -> Sequence[Load]:
+        """What the latest snapshot replaced is kept until the next, for readers and batches that began before it."""
+        latest = [load for load in loads if load.name.startswith(self._SNAPSHOT)][-1:]
+        return self._needed([load for load in loads if load not in latest]) + latest
+
     def _snapshot_if_due(self) -> None:
         loads = self.loads()
         needed = self._needed(loads)

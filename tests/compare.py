@@ -1,7 +1,9 @@
 """Comparing results, whatever engine they come from and whatever the order of their rows."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from fractions import Fraction
 from pathlib import Path
@@ -30,6 +32,13 @@ def column(result: DataFrame | Iterable[dict], name: str) -> list:
     return sorted((row[name] for row in rows_of(result)), key=lambda value: (value is None, value))
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The text of a physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(folder: str, sql: str) -> list[dict]:
     """The result of a DuckDB query on a snapshot."""
     with duckdb.connect() as connection:

@@ -4,11 +4,15 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from logscope.session import build_session
 from logscope.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.builders import write_snapshot
+from tests.compare import plan_of
+
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +29,22 @@ def spark():
     return session
 
 
+@pytest.fixture(autouse=True)
+def only_scalable_plans(monkeypatch):
+    """Fail any test that reads or checkpoints a result which pairs all rows or calls Python row by row."""
+
+    def guarded(action):
+        def run(rows, *args, **kwargs):
+            plan = plan_of(rows)
+            assert not [step for step in UNSCALABLE_STEPS if step in plan]
+            return action(rows, *args, **kwargs)
+
+        return run
+
+    for name in ("checkpoint", "toArrow"):
+        monkeypatch.setattr(DataFrame, name, guarded(getattr(DataFrame, name)))
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

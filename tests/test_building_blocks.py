@@ -46,7 +46,9 @@ def random_windows(rng: random.Random, count: int, span_minutes: int, lengths: l
     return [{"id": n, "service": rng.choice("ab"), "start_ts": starts[n], "end_ts": ends[n]} for n in range(count)]
 
 
-def test_windows_of_any_length_count_exactly_their_rows(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**30], ids=["shuffled", "broadcast"])
+def test_windows_of_any_length_count_exactly_their_rows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(intervals, "_MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(0)
     lengths = [timedelta(seconds=s) for s in (-60, 0, 20, 60, 180)] + [timedelta(days=d) for d in (3, 2000, 10**6)]
     windows = random_windows(rng, 300, 10, lengths)
@@ -57,9 +59,9 @@ def test_windows_of_any_length_count_exactly_their_rows(spark):
     }
     expected = [{"id": key, "count": count} for key, count in counts.items() if count]
     points, spans = frame(spark, rows), frame(spark, windows, WINDOW)
-    per_window = intervals.aggregate_in_windows(points, spans, {"count": counted()})
+    per_window = intervals.distinct_windows(spans).aggregate(points, {"count": counted()})
     assert_same_rows(spans.join(per_window, intervals.WINDOW).select("id", "count"), expected)
-    assert_same_rows(intervals.join_windows(points, spans, ["service"]).groupBy("id").count(), expected)
+    assert_same_rows(intervals.WindowJoin(spans).pairs(points).groupBy("id").count(), expected)
 
 
 @pytest.mark.parametrize("gap_minutes", [0, 5, 90])

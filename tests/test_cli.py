@@ -45,6 +45,11 @@ def test_batch_commands(spark, store, run, source, tmp_path):
     run("report", "dashboard_snapshot", *NOW, "--output", tmp_path / "dashboard")
     assert column(spark.read.parquet(str(tmp_path / "dashboard")), "total_errors") == [4]
 
+    assert len(run("resolve-recovered", "--as-of", "2025-06-11T13:00")) == 1
+    run("set-status", "RESOLVED", *summary["incident_ids"])
+    assert column(store.incidents.current(), "status") == ["RESOLVED"] * 2
+    assert [json.loads(line)["extra_deliveries"] for line in run("redeliveries", *source)] == [4]
+
     run("update-rollup")
     assert column(store.minute_rollup.current(), "requests") == [1, 1, 3]
     run("compact", "--first", "2025-06-11")

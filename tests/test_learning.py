@@ -7,7 +7,10 @@ from statistics import fmean
 
 from logscope import schemas
 from logscope.learning import anomaly_scores, error_clusters, latency_limits, root_causes, severity
+from logscope.learning.precedents import precedent_analyst
+from logscope.plans.analysis import analyze_requested
 from logscope.queries import learning as queries
+from logscope.queries.analysis import analyze_from_precedents
 from logscope.queries.snapshot import AS_OF
 from logscope.schemas import LOG_LEVELS
 from tests import plain
@@ -69,6 +72,34 @@ def test_a_cause_carries_over_to_another_service_with_the_same_errors(spark):
     assert suggestions(unsolved) == {"new": None, "blank": None}
 
 
+def test_a_draft_reuses_the_cause_and_latest_steps_and_suggests_valid_queries(spark, store):
+    service = "o'hare\\ %s"
+    logs = frame(spark, [error(service=name, error_signature="DISK") for name in ("cart", service)] * 9)
+    solved = [
+        incident(key, ai_status="COMPLETED", ai_root_cause="disk", ai_steps=steps, updated_at=ago(age))
+        for key, steps, age in [("a", ["wait"], 3), ("b", ["add space"], 2), ("c", [], 1)]
+    ]
+    store.incidents.upsert(frame(spark, [*solved, incident("new", service=service)], schemas.INCIDENT))
+    analyst = precedent_analyst(logs, store.incidents.current(), AS_OF)
+    results = by_key(analyze_requested(["new", "a"], logs, store, analyst, AS_OF))
+    assert {key: row["outcome"] for key, row in results.items()} == {"new": "COMPLETED", "a": "CALL_FAILED"}
+
+    draft = by_key(store.incidents.current())["new"]
+    assert (draft["ai_root_cause"], draft["ai_steps"], draft["confidence"]) == ("disk", ["add space"], 1)
+    assert service in draft["ai_summary"] and "boom" in draft["ai_summary"]
+    logs.createOrReplaceTempView("logs")
+    assert [column(spark.sql(query), "requests") for query in draft["debugging_queries"]] == [[9], [9]]
+
+
+def test_every_pending_incident_gets_a_draft(spark, sample):
+    stored = read_table(sample, "incidents")
+    causes = {row["ai_root_cause"] for row in stored if row["ai_status"] == "COMPLETED"}
+    found = by_key(analyze_from_precedents(spark, sample))
+    assert found.keys() == {row["id"] for row in stored if row["ai_status"] == "PENDING"}
+    assert all(row["ai_status"] == "COMPLETED" and row["ai_root_cause"] in causes for row in found.values())
+    assert all(0 <= row["confidence"] <= 1 for row in found.values())
+
+
 def test_about_one_in_twenty_unseen_requests_is_slow(spark, sample):
     timed = [row for row in read_table(sample, "service_logs") if row["latency_ms"] is not None]
     found = rows_of(queries.learned_latency_limits(spark, sample))
