@@ -48,7 +48,8 @@ def cluster_error_messages(logs: DataFrame, clusters: int | None = None, seed: i
         F.count("*").alias("cluster_templates"),
         F.sum("errors").alias("cluster_errors"),
     )
-    return members.select("prediction", "template", "signature", "errors").join(summaries, "prediction").drop("prediction")
+    named = members.select("prediction", "template", "signature", "errors").join(summaries, "prediction")
+    return named.drop("prediction")
 
 
 def _describe_templates(logs: DataFrame) -> DataFrame:

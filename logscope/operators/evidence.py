@@ -69,10 +69,11 @@ def evidence_totals(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> D
         "latency_count": counted(has_latency()),
         "latency_sum": summed(F.col("latency_ms").cast("double")),
     }
-    late = windows.pairs(logs.where(is_error())).where("ingested_at > created_at").groupBy(*opening).count()
+    errors = logs.where(is_error()).groupBy("service", "ts", "ingested_at").count()
+    late = windows.pairs(errors).where("ingested_at > created_at").groupBy(*opening).agg(F.sum("count").alias("late"))
     totals = join_null_safe(windows.aggregate(logs, measures), late, opening, "left")
     return join_null_safe(filled.select("id", *opening), totals, opening).select(
-        "id", *measures, F.zeroifnull("count").alias("late_errors")
+        "id", *measures, F.zeroifnull("late").alias("late_errors")
     )
 
 

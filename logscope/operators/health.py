@@ -8,9 +8,21 @@ from pyspark.sql import functions as F
 from logscope.functions.logs import during, has_trace, is_error
 from logscope.functions.measures import counted, greatest
 from logscope.functions.text import route
-from logscope.functions.times import HOUR, MINUTE, Period, floor_time, instant, micros_between, shifted, slot_number
+from logscope.functions.times import (
+    HOUR,
+    MINUTE,
+    Period,
+    floor_time,
+    instant,
+    micros_between,
+    shifted,
+    slot_number,
+    slot_start,
+)
+from logscope.operators.intervals import WINDOW, WindowJoin
 from logscope.operators.percentiles import summarize_with_percentiles
 from logscope.schemas import LOG_COLUMNS
+from logscope.session import materialize
 
 # Lags are in microseconds and nearly all distinct. With this many bits, the band of an hour's lag is under a second.
 _LAG_BAND_BITS = 12
@@ -42,26 +54,27 @@ def silent_services(
     """
     if min(silence_minutes, activity_minutes) < 1:
         raise ValueError("Silence and activity are measured over at least a minute")
-    rows = during(logs, Period(end=as_of)).select("service", "ts", slot_number("ts", MINUTE).alias("minute"))
+    rows = during(logs, Period(end=as_of)).select("service", "ts")
     in_order = Window.partitionBy("service").orderBy("minute")
-    silences = (
-        rows.groupBy("service", "minute")
+    # The period of activity begins inside a minute, whose rows are the only ones that are counted one by one.
+    silences = materialize(
+        rows.groupBy("service", slot_number("ts", MINUTE).alias("minute"))
         .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"), F.count("*").alias("rows"))
         .select(
             "service",
             "last_seen",
             F.lead("first_seen").over(in_order).alias("resumed_at"),
             F.sum("rows").over(in_order.rangeBetween(1 - activity_minutes, 0)).alias("in_whole_minutes"),
-            (F.col("minute") - activity_minutes).alias("minute"),
+            shifted("last_seen", 1 - activity_minutes * MINUTE).alias("start_ts"),
+            shifted(slot_start(F.col("minute") + 1 - activity_minutes, MINUTE), -1).alias("end_ts"),
         )
         .where(micros_between("last_seen", F.coalesce("resumed_at", instant(as_of))) > silence_minutes * MINUTE)
     )
-    # The period of activity begins inside a minute, whose rows are the only ones that are counted one by one.
-    in_first_minute = F.count_if(F.col("ts") > shifted("last_seen", -activity_minutes * MINUTE))
+    in_first_minute = WindowJoin(silences.select(*WINDOW)).pairs(rows).groupBy(*WINDOW).count()
+    rows_before = (F.col("in_whole_minutes") + F.zeroifnull("count")).alias("rows_before")
     return (
-        silences.join(rows, ["service", "minute"], "left")
-        .groupBy("service", "last_seen", "resumed_at")
-        .agg((F.max("in_whole_minutes") + in_first_minute).alias("rows_before"))
+        silences.join(in_first_minute, WINDOW, "left")
+        .select("service", "last_seen", "resumed_at", rows_before)
         .where(F.col("rows_before") >= min_rows)
     )
 

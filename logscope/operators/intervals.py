@@ -16,17 +16,16 @@ from logscope.session import materialize
 # The columns that say which log rows a window holds.
 WINDOW = ["service", "start_ts", "end_ts"]
 
-# Each grid of time slots is this many times coarser than the one before; the last has slots of centuries.
-_GRID_RATIO = 512
-_GRID_LEVELS = 4
+# The slots of each grid, as multiples of the finest. From a minute they go to three days, and on to decades.
+_GRID_SCALES = (1, 2**12, 2**18, 2**24)
 _MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 class WindowJoin:
     """Windows made ready to meet the rows whose ``ts`` they hold, in an equi-join on their ``keys`` and a time slot.
 
-    A window is listed under its slots on the coarsest grid whose slots are no longer than itself, so it never has
-    more than a few hundred. A row looks up one slot on each grid in use, which is normally just the finest.
+    A window is listed under its slots on the coarsest grid whose slots are no longer than itself, so even an endless
+    one has few. A row looks up one slot on each grid in use, which is normally just the finest.
     ``slot_minutes`` only affects the cost, which is least if a typical window spans a few slots.
 
     The windows are measured up front and broadcast only if they are small; Spark's own estimate would overlook that
@@ -34,8 +33,8 @@ class WindowJoin:
     """
 
     def __init__(self, windows: DataFrame, keys: Sequence[str] = ("service",), slot_minutes: int = 10):
-        self._columns, self._on = windows.columns, [*keys, "_grid", "_slot"]
-        finest, *coarser = (slot_minutes * MINUTE * _GRID_RATIO**level for level in range(_GRID_LEVELS))
+        self._columns, self._keys = windows.columns, keys
+        finest, *coarser = (slot_minutes * MINUTE * scale for scale in _GRID_SCALES)
         length = micros_between("start_ts", "end_ts")
         grid = F.greatest(F.lit(finest), *(F.when(length >= width, width) for width in coarser))
         sized = materialize(windows.where("start_ts <= end_ts").withColumn("_grid", grid))
@@ -66,9 +65,10 @@ class WindowJoin:
             "_from": F.greatest("start_ts", slot_start(slot, grid)),
             "_to": F.least("end_ts", shifted(slot_start(slot + 1, grid), -1)),
         }
-        piece, pieces = [*self._on, *bounds], self._listed.withColumns(bounds)
+        # Grouping by the slot too would tie the aggregation to the join's partitions, so a hot one could not be split.
+        piece, pieces = [*self._keys, "_grid", *bounds], self._listed.withColumns(bounds)
         return (
-            self._join(rows, pieces.select(*piece).distinct())
+            self._join(rows, pieces.select(*piece, "_slot").distinct())
             .where("ts BETWEEN _from AND _to")
             .groupBy(*piece, *by)
             .agg(*partials(measures))
@@ -82,7 +82,7 @@ class WindowJoin:
             rows.where(F.col("ts").between(*(F.timestamp_micros(F.lit(bound)) for bound in self._span)))
             .withColumn("_grid", F.explode(F.lit(self._grids).cast("array<long>")))
             .withColumn("_slot", _slot_of("ts"))
-            .join(listed.hint(self._strategy), self._on)
+            .join(listed.hint(self._strategy), [*self._keys, "_grid", "_slot"])
         )
 
 
@@ -94,8 +94,8 @@ def distinct_windows(windows: DataFrame, slot_minutes: int = 1) -> WindowJoin:
 def merge_windows(windows: DataFrame, keys: Sequence[str], measures: Measures, gap: int = 0) -> DataFrame:
     """Fuse windows of equal, non-null keys that lie at most ``gap`` microseconds apart, directly or through others.
 
-    Returns the keys, the bounds and the ``measures`` of each fused window. Windows are fused within the hour in which
-    they start. Then one summary row per hour, not the windows, is scanned in order to link the hours.
+    Returns the keys, the bounds and the ``measures`` of each fused window. Windows with the same start are fused
+    first, then those that start in the same hour. To link the hours, only one summary row of each is scanned in order.
     """
     bounds = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")]
     out_of_reach = F.col("_reach").isNull() | (F.col("start_ts") > shifted("_reach", gap))
@@ -103,11 +103,13 @@ def merge_windows(windows: DataFrame, keys: Sequence[str], measures: Measures, g
 
     in_hour = Window.partitionBy(*keys, "_hour").orderBy("start_ts")
     pieces = (
-        windows.withColumn("_hour", slot_number("start_ts", HOUR))
+        windows.groupBy(*keys, "start_ts")
+        .agg(F.max("end_ts").alias("end_ts"), *partials(measures))
+        .withColumn("_hour", slot_number("start_ts", HOUR))
         .withColumn("_reach", F.max("end_ts").over(in_hour.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("_opened", F.max(own_start).over(in_hour))
         .groupBy(*keys, "_hour", "_opened")
-        .agg(*bounds, *partials(measures))
+        .agg(*bounds, *merged(measures))
     )
 
     earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)

@@ -73,19 +73,21 @@ def _with_bar(profiled: DataFrame, limit: int) -> DataFrame:
     in_order = Window.partitionBy("service", slot_number("start_ts", HOUR)).orderBy(
         "start_ts", "explained", F.desc("id")
     )
-    offer = F.when(F.col("explained"), F.struct("id", "start_ts", "signatures"))
-    earlier = F.array(*(F.expr(f"lag(offer, {back}) IGNORE NULLS").over(in_order) for back in range(1, limit + 1)))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # Each step reaches one explained incident further back. A lag that skips nulls would rescan its partition.
+    steps, reached = [f"back_{step}" for step in range(1, limit + 1)], F.struct("id", "start_ts", "signatures")
+    for step in steps:
+        profiled = profiled.withColumn(step, F.last(F.when(F.col("explained"), reached), ignorenulls=True).over(before))
+        reached = F.col(step)
 
     def score(other: Column) -> Column:
         similarity = F.zeroifnull(_jaccard("signatures", other["signatures"])).alias("similarity")
         return F.struct(other["id"].alias("similar_id"), other["start_ts"].alias("similar_start"), similarity)
 
     return (
-        profiled.withColumn("offer", offer)
-        .withColumn("latest", earlier)
-        .withColumn("latest", F.transform("latest", score))
+        profiled.withColumn("latest", F.transform(F.array(*steps), score))
         .withColumn("bar", F.array_min("latest.similarity"))
-        .drop("offer")
+        .drop(*steps)
     )
 
 

@@ -43,7 +43,7 @@ def ask_once(questions: DataFrame, analyst: Analyst, answers: AppendTable, calls
 
 
 def answer_prompts(prompts: DataFrame, model: TextModel, answers: AppendTable) -> DataFrame:
-    """The stored ``answer`` to each ``id`` and ``prompt``, asking the model where there is none, and what ``failed``."""
+    """The stored ``answer`` to each ``id`` and ``prompt``, asking the model if there is none, and what ``failed``."""
     replies = ask_once(prompts.withColumn("question_key", F.sha2("prompt", 256)), model_analyst(model), answers)
     return replies.select("id", "answer", F.isnull("answer").alias("failed"), "call_error")
 
@@ -62,7 +62,9 @@ def analyze(incidents: DataFrame, logs: Logs, store: Store, analyst: Analyst, as
     )
     replies = materialize(analysis.parse_analyses(ask_once(questions, analyst, store.answers)).drop("prompt"))
     as_response = {"incident_id": F.col("id"), "responded_at": instant(as_of), "response_id": F.lit(0)}
-    store.incidents.upsert(analysis.apply_analyses(incidents, replies.withColumns(as_response)))
+    # Model calls are slow, so the incidents are read again to keep what others have changed in the meantime.
+    latest = store.incidents.current(among=replies)
+    store.incidents.upsert(analysis.apply_analyses(latest, replies.withColumns(as_response)))
     outcome = F.when(F.isnull("answer"), CALL_FAILED).when(F.col("parsed"), COMPLETED).otherwise(FAILED)
     return replies.select(*evidence.columns, "top_message", outcome.alias("outcome"))
 

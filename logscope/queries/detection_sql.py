@@ -137,7 +137,8 @@ GROUP BY tick"""
 
 STREAM_ERROR_BURSTS = """
 WITH marked AS (
-    SELECT service, ts, coalesce(ts - lag(ts) OVER (PARTITION BY service ORDER BY ts) > INTERVAL 5 MINUTE, true) AS opens
+    SELECT service, ts,
+           coalesce(ts - lag(ts) OVER (PARTITION BY service ORDER BY ts) > INTERVAL 5 MINUTE, true) AS opens
     FROM service_logs WHERE severity = 'ERROR'
 )
 SELECT service, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS error_count

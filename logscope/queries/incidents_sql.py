@@ -48,7 +48,8 @@ SELECT {_ID} AS id, 'OPEN' AS status, {_SEVERITY} AS severity, service, window_s
        NULL::TEXT AS ai_raw_response
 FROM anomaly_reports
 QUALIFY row_number() OVER (
-    PARTITION BY id ORDER BY detected_at, occurrence_count DESC NULLS LAST, error_signature NULLS LAST, report_id) = 1"""
+    PARTITION BY id ORDER BY detected_at, occurrence_count DESC NULLS LAST, error_signature NULLS LAST, report_id
+) = 1"""
 
 INSERT_NEW_INCIDENTS = f"SELECT * FROM incidents UNION ALL BY NAME SELECT * FROM ({BUILD_INCIDENTS}) WHERE {_IS_NEW}"
 

@@ -43,7 +43,7 @@ def stream_error_bursts(
     A batch is fused with the stored bursts that it could touch. A late error may move a burst's start or join two
     bursts; a burst that is absorbed that way is stored again with no errors, which hides it.
     """
-    gap = gap_minutes * MINUTE
+    gap, key = gap_minutes * MINUTE, store.error_bursts.key
 
     def fuse(batch: DataFrame, load: str) -> None:
         fragments = materialize(burst_fragments(batch, gap_minutes))
@@ -58,9 +58,9 @@ def stream_error_bursts(
         )
         fused = fuse_bursts(touched.union(fragments), gap_minutes)
         changes = (
-            fused.unionByName(touched.withColumn("error_count", F.lit(0)))
-            .groupBy("service", "start_ts")
-            .agg(F.max("end_ts").alias("end_ts"), F.max("error_count").alias("error_count"))
+            fused.join(touched.select(*key, F.col("error_count").alias("stored")), key, "full")
+            .fillna(0, ["error_count", "stored"])
+            .where("error_count != stored")
         )
         store.error_bursts.upsert(changes, load)
 

@@ -5,6 +5,7 @@ import hashlib
 import json
 from collections import Counter
 from datetime import UTC, datetime
+from operator import itemgetter
 
 import regex
 
@@ -113,7 +114,8 @@ def stored_log(parsed: dict) -> dict:
 def parse_answer(answer: str | None) -> dict | None:
     try:
         record = _load(_trim(_trim(answer).removeprefix("```json").removeprefix("```").removesuffix("```")))
-        lists = {name: record.get(name, list, type(None), default=[]) for name in ("mitigation_steps", "debugging_queries")}
+        list_names = ("mitigation_steps", "debugging_queries")
+        lists = {name: record.get(name, list, type(None), default=[]) for name in list_names}
         if any(item is not None and not isinstance(item, str) for items in lists.values() for item in items or []):
             raise ValueError(answer)
         texts = {name: record.text(name, default="") for name in ("summary", "root_cause")}
@@ -151,5 +153,5 @@ def latencies_of(rows: list[dict]) -> list[int]:
 
 def top_message(incident: dict, logs: list[dict]) -> str | None:
     errors = [row for row in logs_of(incident, logs) if row["severity"] == "ERROR"]
-    groups = Counter((row["message"], row["error_signature"], row["status_code"], row["request_path"]) for row in errors)
+    groups = Counter(map(itemgetter("message", "error_signature", "status_code", "request_path"), errors))
     return min(groups, key=lambda group: (-groups[group], group[0]))[0] if groups else None

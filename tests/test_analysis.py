@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections import Counter
+from operator import itemgetter
 from pathlib import Path
 from statistics import fmean
 
@@ -15,6 +16,7 @@ from logscope.operators.incidents import FACTS
 from logscope.operators.inference import model_analyst, quoting_analyst, run_model
 from logscope.plans import analysis as jobs
 from logscope.plans.end_to_end import envelopes_to_analyses
+from logscope.plans.status import set_status
 from logscope.queries import analysis as queries
 from logscope.queries import evidence, evidence_sql, incidents_sql
 from logscope.queries.snapshot import AS_OF
@@ -24,7 +26,19 @@ from logscope.sources.inputs import stream_input
 from logscope.streaming.analysis import stream_analysis
 from logscope.streaming.runner import Progress
 from tests import plain
-from tests.builders import TICK, ago, deliver, envelope, error, frame, incident, payload, read_table, wrap, write_snapshot
+from tests.builders import (
+    TICK,
+    ago,
+    deliver,
+    envelope,
+    error,
+    frame,
+    incident,
+    payload,
+    read_table,
+    wrap,
+    write_snapshot,
+)
 from tests.compare import assert_near_rank, assert_same_rows, by_key, column, rows_of, run_sql
 from tests.stops import run_with_stops
 
@@ -37,7 +51,7 @@ class Fleet:
     def __init__(self, folder: str):
         self.logs = read_table(folder, "service_logs")
         self.incidents = by_key(read_table(folder, "incidents"))
-        self.responses = sorted(read_table(folder, "model_responses"), key=lambda r: (r["responded_at"], r["response_id"]))
+        self.responses = sorted(read_table(folder, "model_responses"), key=itemgetter("responded_at", "response_id"))
         self.latest = {row["incident_id"]: row["answer"] for row in self.responses}
         events = (plain.check_envelope(row, plain.parse_event) for row in read_table(folder, "incident_envelopes"))
         self.requests = Counter(event["incident_id"] for event in events if not event["reason"])
@@ -107,7 +121,10 @@ def test_evidence_and_the_prompts_made_from_it(spark, snapshot, fleet):
         assert row["top_errors"] == errors
         assert_latency_figures(row, plain.latencies_of(plain.logs_of(fleet.incidents[key], fleet.logs)))
         statuses = ["" if entry["status_code"] is None else entry["status_code"] for entry in errors]
-        lines = [f"[{e['occurrences']}x] (HTTP {status}) {e['message'][:100]}" for e, status in zip(errors[:5], statuses)]
+        lines = [
+            f"[{entry['occurrences']}x] (HTTP {status}) {entry['message'][:100]}"
+            for entry, status in zip(errors[:5], statuses)
+        ]
         assert prompts[key]["error_lines"] == lines
         assert "\n".join(lines) in prompts[key]["prompt"]
 
@@ -120,7 +137,8 @@ def test_a_prompt_states_the_facts_and_asks_for_json(spark):
     assert len(row["top_errors"]) == 10
     assert row["window_text"] == "2025-06-11 11:55:00Z to 2025-06-11 11:59:00Z"
     parts = ["cart", "WARNING", "ERROR_SPIKE", row["window_text"], "41", "6.3%", "0.0%", "mean 21, p50 20, p95 21"]
-    parts += ["[1x] (HTTP 503) fault 0 at 100%s", "JSON only", "summary", "root_cause", "mitigation_steps", "confidence"]
+    parts += ["[1x] (HTTP 503) fault 0 at 100%s", "JSON only"]
+    parts += ["summary", "root_cause", "mitigation_steps", "confidence"]
     assert [part for part in parts if part not in row["prompt"]] == []
     assert row["prompt"].count("fault ") == 5
 
@@ -132,7 +150,8 @@ def test_a_failed_call_differs_from_an_empty_answer(spark):
     prompts = [{"id": word, "prompt": word} for word in ("settings", "nothing", "cut", "number", "unknown")]
     found = by_key(run_model(frame(spark, prompts, QUESTION), model, tasks=2))
     assert json.loads(found.pop("settings")["answer"]) == {"temperature": 0.2, "top_p": 0.8, "max_output_tokens": 2048}
-    assert {key: row["answer"] for key, row in found.items()} == {"nothing": "", "cut": "a?", "number": None, "unknown": None}
+    answers = {key: row["answer"] for key, row in found.items()}
+    assert answers == {"nothing": "", "cut": "a?", "number": None, "unknown": None}
     assert (found["nothing"]["call_error"], found["unknown"]["call_error"]) == (None, "KeyError: 'unknown'")
 
 
@@ -154,7 +173,8 @@ def test_a_stop_before_the_merge_costs_no_second_call(spark, store, analyst, cal
         patch.setattr(store.incidents, "upsert", None)
         jobs.analyze_pending(store.logs, store, analyst, AS_OF)
 
-    outcomes = {key: row["outcome"] for key, row in by_key(jobs.analyze_pending(store.logs, store, analyst, AS_OF)).items()}
+    results = by_key(jobs.analyze_pending(store.logs, store, analyst, AS_OF))
+    outcomes = {key: row["outcome"] for key, row in results.items()}
     assert outcomes == {"fine": "COMPLETED", "chatty": "FAILED", "offline": "CALL_FAILED"}
     assert (asked(calls, "disk full"), asked(calls, "chatty")) == (1, 1)
     stored = by_key(store.incidents.current())
@@ -173,12 +193,28 @@ def test_a_stop_before_the_merge_costs_no_second_call(spark, store, analyst, cal
     assert asked(calls, "disk full") == 2
 
 
+def test_a_status_set_during_the_model_calls_is_kept(spark, store):
+    def slow_analyst(prompts):
+        set_status(["a"], "ACKNOWLEDGED", store, AS_OF)
+        return quoting_analyst(prompts)
+
+    store.incidents.upsert(frame(spark, [incident("a")], schemas.INCIDENT))
+    jobs.analyze_pending(frame(spark, [error()]), store, slow_analyst, AS_OF)
+    assert pick(rows_of(store.incidents.current()), "status", "ai_status") == [
+        {"status": "ACKNOWLEDGED", "ai_status": "COMPLETED"}
+    ]
+
+
 def test_a_stream_does_not_ask_again_about_a_completed_incident(spark, store, analyst, calls, tmp_path):
     def catch_up():
         requests = stream_input(spark, str(tmp_path / "inbox"), schemas.ENVELOPE)
-        stream_analysis(requests, store.logs, store, analyst, Progress.of(store, "job"), lambda: AS_OF).awaitTermination()
+        progress = Progress.of(store, "job")
+        stream_analysis(requests, store.logs, store, analyst, progress, lambda: AS_OF).awaitTermination()
 
-    stored = [incident("new", service="first", ai_status=None), incident("done", service="second", ai_status="COMPLETED")]
+    stored = [
+        incident("new", service="first", ai_status=None),
+        incident("done", service="second", ai_status="COMPLETED"),
+    ]
     store.incidents.upsert(frame(spark, stored, schemas.INCIDENT))
     bodies = [wrap(json.dumps({"incident_id": key})) for key in ("new", "new", "done", "unheard of", "")]
     deliver(tmp_path / "inbox", [envelope(number, body) for number, body in enumerate(bodies)], schemas.ENVELOPE)
@@ -196,7 +232,8 @@ def test_a_stream_does_not_ask_again_about_a_completed_incident(spark, store, an
 
 def test_all_stages_survive_stops_and_a_second_run(spark, store):
     times = {"cart": "2025-06-11T11:58:00Z", "late": "2025-06-11T11:58:30Z"}
-    bodies = [wrap(payload(service=name, ts=ts, severity="ERROR", message='disk "a" full')) for name, ts in times.items()]
+    failure = {"severity": "ERROR", "message": 'disk "a" full'}
+    bodies = [wrap(payload(service=name, ts=ts, **failure)) for name, ts in times.items()]
     envelopes = frame(spark, [envelope(n, body) for n, body in enumerate([*bodies * 3, None])], schemas.ENVELOPE)
     assert run_with_stops(lambda: envelopes_to_analyses(envelopes, store, quoting_analyst, AS_OF)) == 10
     envelopes_to_analyses(envelopes, store, quoting_analyst, ago(-60))

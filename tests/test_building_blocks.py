@@ -73,7 +73,8 @@ def test_windows_fuse_across_hours(spark, gap_minutes):
         if not fused or fused[-1]["service"] != window["service"] or fused[-1]["end_ts"] < reach:
             fused.append({name: window[name] for name in WINDOW.names[1:]} | {"count": 0})
         fused[-1] |= {"end_ts": max(fused[-1]["end_ts"], window["end_ts"]), "count": fused[-1]["count"] + 1}
-    found = intervals.merge_windows(frame(spark, windows, WINDOW), ["service"], {"count": counted()}, gap_minutes * MINUTE)
+    spans = frame(spark, windows, WINDOW)
+    found = intervals.merge_windows(spans, ["service"], {"count": counted()}, gap_minutes * MINUTE)
     assert_same_rows(found, fused)
 
 
@@ -94,7 +95,8 @@ def test_search_takes_the_shortest_way_and_survives_cycles(spark):
     edges = frame(spark, [{"node": a, "next": b} for a, b in ["bc", "ac", "cd", "da", "de", "be", "xa"]], EDGE)
     sources = frame(spark, [{"node": node} for node in "abbz"], record(node=TEXT))
     found = by_key(graphs.hops_from(sources, edges), "node")
-    assert sorted(f"{node}{row['hops']}{row['source']}" for node, row in found.items()) == "a0a b0b c1a d2a e1b z0z".split()
+    reached = {node: (row["hops"], row["source"]) for node, row in found.items()}
+    assert reached == {"a": (0, "a"), "b": (0, "b"), "c": (1, "a"), "d": (2, "a"), "e": (1, "b"), "z": (0, "z")}
 
 
 def solve_page_rank(edges: list[tuple[str, str, int]]) -> dict[str, float]:
@@ -104,7 +106,8 @@ def solve_page_rank(edges: list[tuple[str, str, int]]) -> dict[str, float]:
         shares[nodes.index(start), nodes.index(end)] += weight
     shares[shares.sum(axis=1) == 0] = 1
     shares /= shares.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * shares.T, np.full(len(nodes), 0.15 / len(nodes)))))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * shares.T, np.full(len(nodes), 0.15 / len(nodes)))
+    return dict(zip(nodes, scores))
 
 
 def test_page_rank_with_dead_ends_and_closed_cycles(spark):

@@ -34,7 +34,8 @@ def test_error_spike_thresholds(spark):
     for name, (recent, baseline, *_) in cases.items():
         rows += traffic(*recent, ago(1), service=name) + traffic(*baseline, ago(30), service=name)
     table = frame(spark, rows)
-    assert severities(detection.error_spikes(table, AS_OF)) == {name: case[2] for name, case in cases.items() if case[2]}
+    usual = detection.error_spikes(table, AS_OF)
+    assert severities(usual) == {name: case[2] for name, case in cases.items() if case[2]}
     strict = severities(detection.error_spikes(table, AS_OF, STRICT_ERROR_RULE))
     assert strict == {name: case[3] for name, case in cases.items() if case[3]}
 

@@ -66,7 +66,8 @@ def test_a_redelivered_message_adds_nothing_even_after_a_restart(spark, store, t
 
 
 def test_ingesting_a_snapshot(spark, snapshot, checked_logs):
-    expected = [plain.stored_log(row) | {"delivery_id": row["delivery_id"]} for row in checked_logs if not row["reason"]]
+    accepted = [row for row in checked_logs if not row["reason"]]
+    expected = [plain.stored_log(row) | {"delivery_id": row["delivery_id"]} for row in accepted]
     assert_same_rows(queries.ingest_logs(spark, snapshot), expected)
 
 

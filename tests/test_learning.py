@@ -33,7 +33,8 @@ def test_severities_are_predicted_better_than_by_guessing(spark, sample):
 
 
 def test_a_prediction_ignores_the_own_severity_and_needs_no_known_input(spark):
-    model = severity.learn_severity(frame(spark, [error(message="disk broke"), log(severity="WARN", message="slow")] * 5))
+    training = [error(message="disk broke"), log(severity="WARN", message="slow")] * 5
+    model = severity.learn_severity(frame(spark, training))
     rows = frame(spark, [log(message="disk broke", severity=level) for level in ("WARN", "fatal", None)])
     assert column(severity.classify_severity(rows, model), "predicted") == ["ERROR"] * 3
     unseen = frame(spark, [log(message="📦"), log(message=None)])

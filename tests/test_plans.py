@@ -3,14 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from logscope import schemas
+from logscope.functions.measures import counted
+from logscope.functions.times import instant, shifted
 from logscope.operators import detection, evidence, ingest, intervals, replay, reports
 from logscope.queries.snapshot import AS_OF, incidents, logs, table
 from logscope.rules import ERROR_RULE
 from logscope.session import materialize, session_setting
 from tests.builders import ago, frame, incident, log
-from tests.compare import plan_of
+from tests.compare import column, plan_of
 
 
 def scans(result) -> list[dict[str, str]]:
@@ -55,6 +58,22 @@ def test_windows_are_broadcast_only_while_they_are_small(spark, sample, monkeypa
     assert re.findall(r"\w+Join", plan) == [join]
 
 
+def test_a_hot_minute_is_split_over_tasks_when_the_windows_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(intervals, "_MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(50_000, numPartitions=8).select(
+        F.lit("cart").alias("service"), shifted(instant(ago(3)), F.col("id")).alias("ts")
+    )
+    windows = intervals.distinct_windows(frame(spark, [incident("a")], schemas.INCIDENT))
+    with (
+        session_setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
+        session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k"),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
+    ):
+        counts = windows.aggregate(rows, {"count": counted()})
+        assert column(counts, "count") == [50_000]
+    assert "skew=true" in plan_of(counts)
+
+
 def test_lists_of_the_newest_rows_sort_no_whole_table(spark, sample):
     for newest in (reports.list_incidents(incidents(spark, sample)), reports.latest_logs(logs(spark, sample))):
         plan = plan_of(newest)
