@@ -1,93 +1,87 @@
 """Clustering error messages that mean the same, across services, wordings and languages.
 
-Two templates are near each other if they use the same words, but also if they come with the same status codes and
-strike the same services at the same times. The second kind of likeness needs no shared word, so it joins a message
-with its translation. Every part of the vector has a fixed length, however long the text or busy the template.
+Templates whose first lines differ only in ids or in single words share a *wording*. Wordings that describe the same
+fault need have no word in common, but they turn up on the same *occasions*: in one service, within the same few
+minutes, with one status code. So each wording joins the one whose counts per occasion are most like its own, and the
+number of clusters follows from the data.
 """
 
-import math
-
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.logs import is_error
-from logscope.functions.text import is_blank, message_template, template_signature, words
+from logscope.functions.text import is_blank, message_template, template_signature, trim_white_space
 from logscope.functions.times import MINUTE, slot_number
+from logscope.operators.graphs import connected_components
+from logscope.operators.signatures import with_families
 from logscope.session import materialize
 
-_WORD_FEATURES = 2**12
-_CONTEXT_FEATURES = 32
-_OCCASION = 30 * MINUTE
-_MAX_CLUSTERS = 500
-# Lines after the first are mostly stack frames, which unrelated errors share.
-_WEIGHTS = {"headline": 1.0, "detail": 0.2, "statuses": 0.8, "occasions": 0.4}
+# An ASCII token with a digit in it, such as a record id or a hash.
+_IDENTIFIER = r"(?<![\w-])[\w-]*?\d[\w-]*"
 
 
-def cluster_error_messages(logs: DataFrame, clusters: int | None = None, seed: int = 0) -> DataFrame:
+def cluster_error_messages(logs: DataFrame, occasion_minutes: int = 5, min_likeness: float = 0.15) -> DataFrame:
     """Each error template with its ``cluster``, named after the signature of the cluster's commonest template.
 
-    By default the number of clusters grows with the square root of the number of templates.
+    Two wordings are joined only if the cosine of their counts per occasion is at least ``min_likeness``.
     """
-    templates = materialize(_describe_templates(logs))
-    count = templates.count()
-    clusters = min(clusters or min(math.ceil(math.sqrt(count / 2)), _MAX_CLUSTERS), count)
-    if clusters < 2:
-        members = templates.withColumn("prediction", F.lit(0))
-    else:
-        kmeans = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", maxIter=10)
-        members = Pipeline(stages=[*_vector_stages(), kmeans]).fit(templates).transform(templates)
+    sightings = materialize(_sightings(logs, occasion_minutes))
+    headlines = sightings.select(F.col("headline").alias("template")).distinct()
+    families = with_families(headlines.withColumn("signature", template_signature(F.col("template"))))
+    worded = materialize(sightings.join(families.select("template", "family").toDF("headline", "wording"), "headline"))
 
+    topics = connected_components(_best_companions(worded, min_likeness)).toDF("wording", "topic")
+    members = (
+        worded.groupBy("template")
+        .agg(F.min("wording").alias("wording"), F.sum("errors").alias("errors"))
+        .join(topics, "wording", "left")
+        .withColumns({"signature": template_signature(F.col("template")), "topic": F.coalesce("topic", "wording")})
+    )
     commonest = F.min_by(F.struct("signature", "template"), F.struct(-F.col("errors"), "template"))
-    summaries = members.groupBy("prediction").agg(
+    summaries = members.groupBy("topic").agg(
         commonest["signature"].alias("cluster"),
         commonest["template"].alias("cluster_example"),
         F.count("*").alias("cluster_templates"),
         F.sum("errors").alias("cluster_errors"),
     )
-    named = members.select("prediction", "template", "signature", "errors").join(summaries, "prediction")
-    return named.drop("prediction")
+    return members.select("topic", "template", "signature", "errors").join(summaries, "topic").drop("topic")
 
 
-def _describe_templates(logs: DataFrame) -> DataFrame:
-    message, template = F.col("message"), F.col("template")
-    lines = F.split(F.lower(F.min(message)), "\n", 2)
+def _sightings(logs: DataFrame, occasion_minutes: int) -> DataFrame:
+    """The ``errors`` per template and occasion. A ``headline`` omits the stack frames that unrelated errors share."""
+    message = F.col("message")
+    first_line = F.substring_index(trim_white_space(message), "\n", 1)
     return (
         logs.where(is_error() & ~is_blank(message))
-        .select(
-            message,
+        .groupBy(
             message_template(message).alias("template"),
-            F.xxhash64("status_code").alias("status"),
-            F.xxhash64("service", slot_number("ts", _OCCASION)).alias("occasion"),
-        )
-        .groupBy(template)
-        .agg(
-            template_signature(template).alias("signature"),
-            F.count("*").alias("errors"),
-            # The constant word keeps a message without letters from having no direction at all.
-            F.array_append(words(message_template(F.get(lines, 0))), "").alias("headline_words"),
-            words(message_template(F.coalesce(F.get(lines, 1), F.lit("")))).alias("detail_words"),
-            _random_projection("status").alias("statuses"),
-            _random_projection("occasion").alias("occasions"),
+            message_template(F.regexp_replace(first_line, _IDENTIFIER, "0")).alias("headline"),
+            F.xxhash64("service", slot_number("ts", occasion_minutes * MINUTE), "status_code").alias("occasion"),
         )
+        .agg(F.count("*").alias("errors"))
     )
 
 
-def _random_projection(hashes: str) -> Column:
-    """The sum of vectors whose signs are the bits of a hash. Groups with similar hashes get similar sums."""
-    signs = (F.expr(f"sum(getbit({hashes}, {bit}) - 0.5D)") for bit in range(_CONTEXT_FEATURES))
-    return array_to_vector(F.array(*signs))
-
+def _best_companions(sightings: DataFrame, min_likeness: float) -> DataFrame:
+    """Each ``wording`` with the ``companion`` that is most like it, if any is alike enough.
 
-def _vector_stages() -> list:
-    stages = []
-    for part in ("headline", "detail"):
-        stages.append(HashingTF(inputCol=f"{part}_words", outputCol=part, numFeatures=_WORD_FEATURES))
-    for part, weight in _WEIGHTS.items():
-        size = _WORD_FEATURES if part in ("headline", "detail") else _CONTEXT_FEATURES
-        stages.append(Normalizer(inputCol=part, outputCol=f"{part}_unit"))
-        stages.append(ElementwiseProduct(inputCol=f"{part}_unit", outputCol=f"{part}_part", scalingVec=[weight] * size))
-    return [*stages, VectorAssembler(inputCols=[f"{part}_part" for part in _WEIGHTS], outputCol="features")]
+    On each occasion, wordings are compared only with its commonest one. That keeps the work linear, and is enough to
+    tie every wording of a fault to its main one.
+    """
+    counts = sightings.groupBy("occasion", "wording").agg(F.sum("errors").cast("double").alias("errors"))
+    norms = counts.groupBy("wording").agg(F.sqrt(F.sum(F.col("errors") ** 2)).alias("norm"))
+    weights = materialize(counts.join(norms, "wording").withColumn("weight", F.col("errors") / F.col("norm")))
+    leaders = weights.groupBy("occasion").agg(
+        F.min_by(F.struct("wording", "weight"), F.struct(-F.col("errors"), -F.col("norm"), "wording")).alias("leader")
+    )
+    return (
+        weights.join(leaders, "occasion")
+        .where("wording != leader.wording")
+        .groupBy(F.least("wording", "leader.wording").alias("a"), F.greatest("wording", "leader.wording").alias("b"))
+        # Rounded so that the order in which doubles were added cannot decide a tie.
+        .agg(F.round(F.sum(F.col("weight") * F.col("leader.weight")), 9).alias("likeness"))
+        .where(F.col("likeness") >= min_likeness)
+        .select("likeness", F.stack(F.lit(2), "a", "b", "b", "a").alias("wording", "companion"))
+        .groupBy("wording")
+        .agg(F.max_by("companion", F.struct("likeness", "companion")).alias("companion"))
+    )

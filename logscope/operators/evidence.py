@@ -7,7 +7,7 @@ that covers it. Each operator handles all incidents at once.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.logs import has_latency, is_error
@@ -84,31 +84,33 @@ def incident_signature_lift(
 
     Shares are of all rows in the window, whatever their severity. ``lift`` is null for a signature that is new.
     """
-    windows = incident_windows(incidents, as_of)
-    before = windows.withColumns(
+    windows, bounds = incident_windows(incidents, as_of), {"own_start": "start_ts", "own_end": "end_ts"}
+    own = windows.select(*WINDOW).distinct().withColumns({name: F.col(bound) for name, bound in bounds.items()})
+    before = own.withColumns(
         {"start_ts": shifted("start_ts", -baseline_minutes * MINUTE), "end_ts": shifted("start_ts", -1)}
     )
-    both = windows.withColumn("inside", F.lit(True)).union(before.withColumn("inside", F.lit(False)))
+    both = own.withColumn("inside", F.lit(True)).union(before.withColumn("inside", F.lit(False)))
     # All other rows fall into the null signature, so that one aggregation also yields the totals.
     rows = logs.withColumn("error_signature", F.when(is_error(), F.col("error_signature")))
     inside, count = F.col("inside"), F.col("count")
 
-    def share(column: str):
-        return F.try_divide(column, F.sum(column).over(Window.partitionBy("id")))
+    def share(column: str) -> Column:
+        return F.try_divide(column, F.sum(column).over(Window.partitionBy(*WINDOW)))
 
-    return (
-        distinct_windows(both, slot_minutes=2)
+    lifts = (
+        WindowJoin(both, slot_minutes=2)
         .aggregate(rows, {"count": counted()}, ["error_signature"])
-        .join(both, WINDOW)
-        .groupBy("id", "error_signature")
+        .groupBy("service", *bounds, "error_signature")
         .agg(
             F.sum(F.when(inside, count).otherwise(0)).alias("window_count"),
             F.sum(F.when(~inside, count).otherwise(0)).alias("baseline_count"),
         )
+        .withColumnsRenamed(bounds)
         .withColumns({"window_share": share("window_count"), "baseline_share": share("baseline_count")})
         .withColumn("lift", F.try_divide("window_share", "baseline_share"))
         .where("error_signature IS NOT NULL AND window_count > 0")
     )
+    return windows.join(lifts, WINDOW).drop(*WINDOW)
 
 
 def uncovered_errors(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> DataFrame:

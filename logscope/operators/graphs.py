@@ -7,7 +7,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.session import materialize, ship_code_with_tasks
@@ -28,8 +28,24 @@ def components_by_shared_key(rows: DataFrame, node: str, key: str) -> DataFrame:
         .agg(F.min(node).alias("parent"), F.max(node).alias("largest"))
         .where(F.col("parent") < F.col("largest"))
     )
-    links = rows.join(smallest, key).select(F.col(node).alias("child"), "parent").where("child > parent").distinct()
-    return _connected_components(links).toDF(node, "component")
+    return connected_components(rows.join(smallest, key).select(node, "parent")).toDF(node, "component")
+
+
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """Each ``child`` among ``pairs`` of nodes, with the smallest node that it is connected to as its ``parent``.
+
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), which need few passes even for long chains. After each pass, every task also contracts the links
+    it happens to hold, which saves most of those passes.
+    """
+    ship_code_with_tasks()
+    ends = F.greatest(*pairs.columns).alias("child"), F.least(*pairs.columns).alias("parent")
+    links = pairs.select(*ends).where("child > parent").distinct()
+    while True:
+        links = materialize(links.mapInArrow(_contract_chunks, links.schema.toNullable()))
+        if _all_stars(links):
+            return links
+        links = _small_star(_large_star(links))
 
 
 def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
@@ -86,7 +102,7 @@ def _random_walk(edges: DataFrame, damping: float) -> DataFrame:
     nodes = ends.groupBy("node").agg(F.sum("weight").alias("total"))
     node, hub = F.col("node"), F.lit(None).cast(edges.schema["node"].dataType)
 
-    def steps(rows: DataFrame, at, to, chance) -> DataFrame:
+    def steps(rows: DataFrame, at: Column, to: Column, chance: Column) -> DataFrame:
         places = F.struct(at.alias("node")).alias("at"), F.struct(to.alias("node")).alias("to")
         return rows.select(*places, chance.alias("chance"))
 
@@ -101,21 +117,6 @@ def _random_walk(edges: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _connected_components(links: DataFrame) -> DataFrame:
-    """Rewire ``links`` (``child`` > ``parent``) until every child points at the smallest node it is connected to.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), which need few passes even for long chains. After each pass, every task also contracts the links
-    it happens to hold, which saves most of those passes.
-    """
-    ship_code_with_tasks()
-    while True:
-        links = materialize(links.mapInArrow(_contract_chunks, links.schema))
-        if _all_stars(links):
-            return links
-        links = _small_star(_large_star(links))
-
-
 def _all_stars(links: DataFrame) -> bool:
     """Whether no child takes part in a second link, as a child or as a parent."""
     ends = links.select(F.posexplode(F.array("parent", "child")).alias("is_child", "node"))

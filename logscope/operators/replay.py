@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions.times import ALL_TIME, MINUTE, Period, seconds_between, slot_number, slot_start
@@ -76,7 +76,7 @@ def late_data_alert_changes(logs: DataFrame, rule: ErrorSpikeRule = ERROR_RULE)
     )
     fires = rule.fires(F.col("recent_errors"), F.col("recent_rate"), F.col("baseline_rate"))
 
-    def figures(view: str, inside):
+    def figures(view: str, inside: Column) -> tuple[Column, ...]:
         return (
             F.bool_or(inside & fires).alias(f"{view}_fires"),
             F.sum(F.when(inside, F.col("recent_errors")).otherwise(0)).alias(f"{view}_errors"),

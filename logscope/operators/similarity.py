@@ -31,7 +31,8 @@ def similar_incidents(logs: DataFrame, incidents: DataFrame, as_of: datetime, li
     ``similarity`` is the Jaccard index of their sets of error signatures and must be above 0. Ties go to the later
     start, then to the smaller id. ``root_cause`` is what the match was found to have.
     """
-    profiled = materialize(_with_bar(_with_profiles(logs, incidents, as_of), limit))
+    filled = with_defaults(incidents, as_of).withColumn("explained", F.col("ai_status").eqNullSafe(COMPLETED))
+    profiled = materialize(_with_bar(_with_profiles(logs, filled, limit), limit))
     unexplained, explained = profiled.where("NOT explained"), profiled.where("explained")
     latest = unexplained.select("id", F.inline("latest")).where("similarity > 0")
     better = _latest_members(_better_profiles(unexplained, explained, limit), explained, limit)
@@ -45,6 +46,9 @@ def similar_incidents(logs: DataFrame, incidents: DataFrame, as_of: datetime, li
         .where(F.col("rank") <= limit)
         .distinct()
         .join(causes, "similar_id")
+        .join(unexplained.select("id", *WINDOW), "id")
+        .drop("id")
+        .join(filled.where("NOT explained"), WINDOW)
         .select("id", "rank", "similar_id", "similarity", "root_cause")
     )
 
@@ -54,18 +58,24 @@ def _jaccard(first: Column | str, second: Column | str) -> Column:
     return shared / (F.array_size(first) + F.array_size(second) - shared)
 
 
-def _with_profiles(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> DataFrame:
-    """The incidents that have signed errors, with their sorted distinct ``signatures`` and their ``profile``."""
-    filled = with_defaults(incidents, as_of)
+def _with_profiles(logs: DataFrame, incidents: DataFrame, limit: int) -> DataFrame:
+    """The incidents that have signed errors, with their sorted distinct ``signatures`` and their ``profile``.
+
+    Of those with the same window, one unexplained stands for all, and only ``limit`` explained could ever be chosen.
+    """
     profiles = (
-        distinct_windows(filled)
+        distinct_windows(incidents)
         .aggregate(logs.where(is_signed_error()), {"errors": counted()}, ["error_signature"])
         .groupBy(*WINDOW)
         .agg(F.sort_array(F.collect_list("error_signature")).alias("signatures"))
         .withColumn("profile", F.sha2(F.to_json(F.struct("service", "signatures")), 256))
     )
-    explained = F.col("ai_status").eqNullSafe(COMPLETED).alias("explained")
-    return filled.join(profiles, WINDOW).select("id", "service", "start_ts", explained, "signatures", "profile")
+    return (
+        incidents.withColumn("copy", F.row_number().over(Window.partitionBy(*WINDOW, "explained").orderBy("id")))
+        .where((F.col("copy") <= limit) & (F.col("explained") | (F.col("copy") == 1)))
+        .select("id", *WINDOW, "explained")
+        .join(profiles, WINDOW)
+    )
 
 
 def _with_bar(profiled: DataFrame, limit: int) -> DataFrame:
@@ -73,21 +83,19 @@ def _with_bar(profiled: DataFrame, limit: int) -> DataFrame:
     in_order = Window.partitionBy("service", slot_number("start_ts", HOUR)).orderBy(
         "start_ts", "explained", F.desc("id")
     )
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    # Each step reaches one explained incident further back. A lag that skips nulls would rescan its partition.
-    steps, reached = [f"back_{step}" for step in range(1, limit + 1)], F.struct("id", "start_ts", "signatures")
-    for step in steps:
-        profiled = profiled.withColumn(step, F.last(F.when(F.col("explained"), reached), ignorenulls=True).over(before))
-        reached = F.col(step)
+    offer = F.when(F.col("explained"), F.struct("id", "start_ts", "signatures"))
+    earlier = F.array(*(F.expr(f"lag(offer, {back}) IGNORE NULLS").over(in_order) for back in range(1, limit + 1)))
 
     def score(other: Column) -> Column:
         similarity = F.zeroifnull(_jaccard("signatures", other["signatures"])).alias("similarity")
         return F.struct(other["id"].alias("similar_id"), other["start_ts"].alias("similar_start"), similarity)
 
     return (
-        profiled.withColumn("latest", F.transform(F.array(*steps), score))
+        profiled.withColumn("offer", offer)
+        .withColumn("latest", earlier)
+        .withColumn("latest", F.transform("latest", score))
         .withColumn("bar", F.array_min("latest.similarity"))
-        .drop(*steps)
+        .drop("offer")
     )
 
 

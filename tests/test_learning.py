@@ -157,12 +157,30 @@ def test_clusters_join_wordings_and_languages(spark):
         for message in messages
         for day, service in enumerate(["cart", "till"], 1)
     ]
-    found = by_key(error_clusters.cluster_error_messages(frame(spark, rows), clusters=3), "signature")
+    found = by_key(error_clusters.cluster_error_messages(frame(spark, rows)), "signature")
     clusters = [{found[plain.signature(message)]["cluster"] for message in messages} for messages in topics.values()]
     assert [len(names) for names in clusters] == [1, 1, 1]
     assert len(set.union(*clusters)) == 3
 
 
+def test_clusters_ignore_ids_and_survive_background_errors(spark):
+    rng = random.Random(0)
+    topics = [
+        ["volume {name} is out of space", "could not write block {token}", "disque plein"],
+        ["lock on {name} was not released", "transaction {token} rolled back", "事务{number}已回滚"],
+    ]
+
+    def failure(topic, minutes):
+        fields = {"name": rng.choice(["red", "blue"]), "token": f"{rng.getrandbits(32):x}7", "number": minutes}
+        return error(ago(minutes), message=rng.choice(topics[topic]).format(**fields), status_code=500, topic=topic)
+
+    rows = [failure(burst % 2, burst * 60 + 1) for burst in range(10) for _ in range(20)]
+    rows += [failure(rng.randrange(2), rng.randrange(600)) for _ in range(300)]
+    found = by_key(error_clusters.cluster_error_messages(frame(spark, rows)), "signature")
+    pairings = {(row["topic"], found[plain.signature(row["message"])]["cluster"]) for row in rows}
+    assert len(pairings) == len({cluster for _, cluster in pairings}) == 2
+
+
 def test_every_error_template_is_in_one_cluster(spark, snapshot):
     errors = [row["message"] for row in read_table(snapshot, "service_logs") if row["severity"] == "ERROR"]
     found = by_key(queries.cluster_error_messages(spark, snapshot), "signature")
