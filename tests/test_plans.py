@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from logscope import schemas
 from logscope.functions.measures import counted
 from logscope.functions.times import instant, shifted
-from logscope.operators import detection, evidence, ingest, intervals, replay, reports
+from logscope.operators import detection, evidence, ingest, intervals, replay, reports, traces
 from logscope.queries.snapshot import AS_OF, incidents, logs, table
 from logscope.rules import ERROR_RULE
 from logscope.session import materialize, session_setting
 from tests.builders import ago, frame, incident, log
-from tests.compare import column, plan_of
+from tests.compare import assert_same_rows, column, plan_of, rows_of
 
 
 def scans(result) -> list[dict[str, str]]:
@@ -85,3 +85,14 @@ def test_intermediate_results_do_not_live_on_executors(spark):
     before = context.getPersistentRDDs().size()
     rows = materialize(spark.range(10))
     assert (rows.count(), context.getPersistentRDDs().size()) == (10, before)
+
+
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, awkward):
+    outages = traces.outage_groups(logs(spark, awkward), incidents(spark, awkward), AS_OF)
+    expected = rows_of(outages)
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_rdd in list(context.getPersistentRDDs().keySet()):
+        environment.blockManager().removeRdd(cached_rdd)
+    assert_same_rows(outages, expected)
