@@ -63,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     prints = settle(docs.select(identity.alias("row"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     row, copy = unused_name("row", docs), unused_name("copy", docs)
     staying = settle(_members(prints, F.col("row"), max_distance).groupBy("root").agg(F.min("first").alias(row)))
-    other_columns = F.to_json(F.struct(*(docs[at] for at, name in enumerate(docs.columns) if name != "text")))
+    other_columns = F.to_json(F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text")))
     numbered = docs.withColumn(row, identity).withColumn(
         copy, F.row_number().over(Window.partitionBy(row).orderBy(other_columns, F.isnull("text")))
     )
