@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.llm import mixing, quality, secret_scan, simhash
+from logscope.llm.frames import unused_name
 from logscope.llm.queries import SOURCE_WEIGHTS, table, training_sequences
 from logscope.session import new_work_folder, spread
 
@@ -30,8 +31,11 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets and set ``n_chars`` to the new length. Every row stays, and a null text has a null length."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask secrets and correct ``n_chars``. Every row stays, and those without secrets, null texts too, as they are."""
+    original = unused_name("original", docs)
+    redacted = secret_scan.redact_secrets(docs.withColumn(original, F.col("text")))
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
