@@ -1,17 +1,21 @@
-"""Scoring every minute of a service against what is normal for it at that time of day, without fixed thresholds."""
+"""Scoring every minute of a service against what is normal for it at that time of day, without fixed thresholds.
 
+Normal is learned with medians, so a fault does not become its own normal by lasting.
+"""
+
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope.functions.logs import is_error
-from logscope.functions.times import MINUTE, floor_div, slot_number, slot_start
+from logscope.functions.times import MINUTE, epoch_micros, floor_div, micros_between, slot_number, slot_start
 from logscope.session import materialize
 
 _MINUTES_PER_DAY = 24 * 60
-# The profile of an hour is pulled toward the service's whole day as if by this many further minutes.
-_PRIOR_MINUTES = 30
+# The standard deviation of a normal distribution, in units of its median absolute deviation.
+_DEVIATIONS_PER_MAD = 1.4826
 
 
 class _Signal(NamedTuple):
@@ -22,58 +26,78 @@ class _Signal(NamedTuple):
     least_spread: float
 
 
-def minute_activity(logs: DataFrame) -> DataFrame:
-    """Each service's figures per minute, between its first and last, on the days on which it logged.
+def anomaly_scores(logs: DataFrame, as_of: datetime) -> DataFrame:
+    """The :func:`score_minutes` of every service, against profiles learned from the same logs."""
+    activity = minute_activity(logs, as_of)
+    return score_minutes(activity, learn_profiles(activity))
+
+
+def minute_activity(logs: DataFrame, as_of: datetime, max_delay: timedelta = timedelta(days=7)) -> DataFrame:
+    """Each service's figures for every minute from its first row up to ``as_of``, and for any other minute with rows.
 
-    Silent minutes are included, because a drop in volume is an anomaly too.
+    Silent minutes are included, because a drop in volume is an anomaly too; those after the service's last row are
+    marked as ``gone``. A row that is dated after ``as_of``, or over ``max_delay`` before it was ingested, comes from a
+    wrong clock. It adds its own minute, but no silence around it.
     """
-    minute = F.col("minute")
+    minute, last_minute = F.col("minute"), F.lit((epoch_micros(as_of) - 1) // MINUTE)
     log_latency = F.log1p(F.when(F.col("latency_ms") >= 0, F.col("latency_ms")))
-    active = logs.groupBy("service", slot_number("ts", MINUTE).alias("minute")).agg(
-        F.count("*").alias("requests"),
-        F.count_if(is_error()).alias("errors"),
-        F.count(log_latency).alias("latencies"),
-        F.avg(log_latency).alias("log_latency"),
+    delay = F.zeroifnull(micros_between("ts", "ingested_at"))
+    active = materialize(
+        logs.groupBy("service", slot_number("ts", MINUTE).alias("minute")).agg(
+            F.count("*").alias("requests"),
+            F.count_if(is_error()).alias("errors"),
+            F.count(log_latency).alias("latencies"),
+            F.avg(log_latency).alias("log_latency"),
+            F.bool_or(delay <= max_delay // timedelta.resolution).alias("timely"),
+        )
     )
-    # An active minute stands for itself and the silence after it, and the first of a day for the silence before.
-    in_order = Window.partitionBy("service").orderBy("minute")
-    midnight, following = minute - F.pmod(minute, F.lit(_MINUTES_PER_DAY)), F.lead(minute).over(in_order)
-    first = F.when(F.lag(minute).over(in_order) < midnight, midnight).otherwise(minute)
-    last = F.when(following.isNull(), minute).otherwise(F.least(following, midnight + _MINUTES_PER_DAY) - 1)
-    is_active = F.col("covered") == minute
-    return (
-        materialize(active.withColumns({"first": first, "last": last}))
-        .withColumn("covered", F.explode(F.sequence("first", "last")))
+    day_of_minutes = F.sequence("first", F.least(F.col("first") + _MINUTES_PER_DAY - 1, last_minute))
+    every_minute = (
+        active.where(F.col("timely") & (minute <= last_minute))
+        .groupBy("service")
+        .agg(F.min(minute).alias("first"), F.max(minute).alias("last_seen"))
+        .withColumn("first", F.explode(F.sequence("first", last_minute, F.lit(_MINUTES_PER_DAY))))
+        .repartition(logs.sparkSession.sparkContext.defaultParallelism)
+        .select("service", "last_seen", F.explode(day_of_minutes).alias("minute"))
+    )
+    return materialize(
+        every_minute.join(active, ["service", "minute"], "full")
+        .withColumn("gone", F.isnull("requests") & (minute > F.col("last_seen")))
+        .withColumn("hour_of_day", F.pmod(floor_div(minute, 60), F.lit(24)))
+        .fillna(0, ["requests", "errors", "latencies"])
+        .drop("last_seen", "timely")
+    )
+
+
+def learn_profiles(activity: DataFrame) -> DataFrame:
+    """Per service and UTC ``hour_of_day``, the centre and spread of each signal in :func:`minute_activity`.
+
+    The centre is the service's overall median, moved toward the hour's own medians only as far as most days, and at
+    least two, agree. So a daily rush is normal and one bad hour is not. The spread comes from the median deviation
+    from those centres. The silence after a service's last row teaches nothing.
+    """
+    signals = _signals()
+    lived = activity.withColumns({name: F.when(~F.col("gone"), signal.value) for name, signal in signals.items()})
+    overall = lived.groupBy("service").agg(*(F.percentile_approx(name, 0.5).alias(f"{name}_all") for name in signals))
+    centres = materialize(
+        lived.groupBy("service", "hour_of_day", floor_div(F.col("minute"), _MINUTES_PER_DAY))
+        .agg(*(F.median(name).alias(name) for name in signals))
+        .groupBy("service", "hour_of_day")
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in signals))
+        .join(overall, "service")
         .select(
             "service",
-            F.col("covered").alias("minute"),
-            F.pmod(floor_div(F.col("covered"), 60), F.lit(24)).alias("hour_of_day"),
-            *(F.when(is_active, F.col(name)).otherwise(0).alias(name) for name in ("requests", "errors", "latencies")),
-            F.when(is_active, F.col("log_latency")).alias("log_latency"),
+            "hour_of_day",
+            *(_agreed(F.col(name), F.col(f"{name}_all")).alias(f"{name}_centre") for name in signals),
         )
     )
 
+    def spread(name: str, signal: _Signal) -> Column:
+        typical = F.percentile_approx(F.abs(_deviation(name, signal)), 0.5)
+        return F.greatest(typical * _DEVIATIONS_PER_MAD, F.lit(signal.least_spread)).alias(f"{name}_spread")
 
-def learn_profiles(activity: DataFrame) -> DataFrame:
-    """Per service and UTC ``hour_of_day``, the mean and spread of each signal in :func:`minute_activity`."""
-    service = Window.partitionBy("service")
-    sums, estimates = [], []
-    for name, (value, samples, least_spread) in _signals().items():
-        moments = {
-            f"{name}_minutes": F.count(value),
-            f"{name}_samples": F.sum(samples),
-            f"{name}_sum": F.sum(samples * value),
-            f"{name}_squares": F.sum(samples * value * value),
-        }
-        sums += [F.zeroifnull(moment).alias(column) for column, moment in moments.items()]
-        pull = F.try_divide(F.lit(_PRIOR_MINUTES), F.sum(f"{name}_minutes").over(service))
-        minutes, count, total, squares = (F.col(column) + pull * F.sum(column).over(service) for column in moments)
-        variance = (squares - total * total / count) / minutes
-        estimates += [
-            (total / count).alias(f"{name}_mean"),
-            F.sqrt(F.greatest(variance, F.lit(least_spread**2))).alias(f"{name}_spread"),
-        ]
-    return activity.groupBy("service", "hour_of_day").agg(*sums).select("service", "hour_of_day", *estimates)
+    compared = activity.where("NOT gone").join(centres, ["service", "hour_of_day"])
+    return centres.join(compared.groupBy("service").agg(*(spread(*named) for named in signals.items())), "service")
 
 
 def score_minutes(activity: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -82,10 +106,8 @@ def score_minutes(activity: DataFrame, profiles: DataFrame) -> DataFrame:
     ``score`` is the worst of them, where fewer errors or faster answers than usual are not bad. Scores are null for
     a service and hour without a profile.
     """
-    scores = {
-        f"{name}_score": (value - F.col(f"{name}_mean")) * F.sqrt(samples) / F.col(f"{name}_spread")
-        for name, (value, samples, _) in _signals().items()
-    }
+    signals = _signals()
+    scores = {f"{name}_score": _deviation(name, signal) / F.col(f"{name}_spread") for name, signal in signals.items()}
     return (
         activity.join(profiles, ["service", "hour_of_day"], "left")
         .withColumns(scores)
@@ -101,6 +123,17 @@ def score_minutes(activity: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def _agreed(sorted_days: Column, overall: Column) -> Column:
+    """The value nearest to ``overall`` that no majority of at least two days lies above or below."""
+    majority = F.greatest(floor_div(F.size(sorted_days), 2) + 1, F.lit(2)).cast("int")
+    lowest, highest = F.try_element_at(sorted_days, -majority), F.try_element_at(sorted_days, majority)
+    return F.least(F.greatest(overall, lowest), highest)
+
+
+def _deviation(name: str, signal: _Signal) -> Column:
+    return (signal.value - F.col(f"{name}_centre")) * F.sqrt(signal.samples)
+
+
 def _signals() -> dict[str, _Signal]:
     """The root of a count and the arcsine of the root of a rate both have a spread of 0.5 by chance alone."""
     return {

@@ -1,9 +1,9 @@
 """Clustering error messages that mean the same, across services, wordings and languages.
 
-Templates whose first lines differ only in ids or in single words share a *wording*. Wordings that describe the same
-fault need have no word in common, but they turn up on the same *occasions*: in one service, within the same few
-minutes, with one status code. So each wording joins the one whose counts per occasion are most like its own, and the
-number of clusters follows from the data.
+Messages that say the same in similar words share a *wording* (:mod:`logscope.learning.wordings`). Wordings of one
+and the same fault need have no word in common, but time and again they turn up on the same *occasions*: in one service,
+within the same few minutes, with one status code. So each wording also joins the one whose counts per occasion are
+most like its own, and the number of clusters follows from the data.
 """
 
 from pyspark.sql import DataFrame
@@ -11,26 +11,36 @@ from pyspark.sql import functions as F
 
 from logscope.functions.logs import is_error
 from logscope.functions.text import is_blank, message_template, template_signature, trim_white_space
-from logscope.functions.times import MINUTE, slot_number
+from logscope.functions.times import MINUTE, floor_div, slot_number
+from logscope.learning.wordings import group_by_wording
 from logscope.operators.graphs import connected_components
-from logscope.operators.signatures import with_families
 from logscope.session import materialize
 
 # An ASCII token with a digit in it, such as a record id or a hash.
 _IDENTIFIER = r"(?<![\w-])[\w-]*?\d[\w-]*"
+# Time is cut into spells as long as an outage, so one outage touches at most two.
+_MIN_SPELLS = 3
 
 
-def cluster_error_messages(logs: DataFrame, occasion_minutes: int = 5, min_likeness: float = 0.15) -> DataFrame:
+def cluster_error_messages(
+    logs: DataFrame,
+    min_similarity: float = 0.6,
+    min_likeness: float = 0.15,
+    occasion_minutes: int = 5,
+    outage_hours: int = 3,
+) -> DataFrame:
     """Each error template with its ``cluster``, named after the signature of the cluster's commonest template.
 
-    Two wordings are joined only if the cosine of their counts per occasion is at least ``min_likeness``.
+    Texts are joined if the cosine of their words is at least ``min_similarity``. Wordings are joined if that of their
+    counts per occasion is at least ``min_likeness``, and one outage of ``outage_hours`` cannot explain their meetings.
     """
     sightings = materialize(_sightings(logs, occasion_minutes))
-    headlines = sightings.select(F.col("headline").alias("template")).distinct()
-    families = with_families(headlines.withColumn("signature", template_signature(F.col("template"))))
-    worded = materialize(sightings.join(families.select("template", "family").toDF("headline", "wording"), "headline"))
+    wordings = group_by_wording(sightings.select("text_id", "text").distinct(), min_similarity)
+    worded = materialize(sightings.drop("text").join(wordings, "text_id"))
 
-    topics = connected_components(_best_companions(worded, min_likeness)).toDF("wording", "topic")
+    spell = floor_div(F.col("slot") * occasion_minutes, outage_hours * 60)
+    companions = _best_companions(worded.withColumn("spell", spell), min_likeness)
+    topics = connected_components(companions).toDF("wording", "topic")
     members = (
         worded.groupBy("template")
         .agg(F.min("wording").alias("wording"), F.sum("errors").alias("errors"))
@@ -48,17 +58,18 @@ def cluster_error_messages(logs: DataFrame, occasion_minutes: int = 5, min_liken
 
 
 def _sightings(logs: DataFrame, occasion_minutes: int) -> DataFrame:
-    """The ``errors`` per template and occasion. A ``headline`` omits the stack frames that unrelated errors share."""
-    message = F.col("message")
-    first_line = F.substring_index(trim_white_space(message), "\n", 1)
+    """The ``errors`` per template and occasion. A ``text`` is the whole message, with its lines but without ids."""
+    message, slot = F.col("message"), slot_number("ts", occasion_minutes * MINUTE)
     return (
         logs.where(is_error() & ~is_blank(message))
         .groupBy(
             message_template(message).alias("template"),
-            message_template(F.regexp_replace(first_line, _IDENTIFIER, "0")).alias("headline"),
-            F.xxhash64("service", slot_number("ts", occasion_minutes * MINUTE), "status_code").alias("occasion"),
+            F.regexp_replace(trim_white_space(message), _IDENTIFIER, "0").alias("text"),
+            slot.alias("slot"),
+            F.xxhash64("service", slot, "status_code").alias("occasion"),
         )
         .agg(F.count("*").alias("errors"))
+        .withColumn("text_id", F.sha2("text", 256))
     )
 
 
@@ -68,7 +79,7 @@ def _best_companions(sightings: DataFrame, min_likeness: float) -> DataFrame:
     On each occasion, wordings are compared only with its commonest one. That keeps the work linear, and is enough to
     tie every wording of a fault to its main one.
     """
-    counts = sightings.groupBy("occasion", "wording").agg(F.sum("errors").cast("double").alias("errors"))
+    counts = sightings.groupBy("occasion", "spell", "wording").agg(F.sum("errors").cast("double").alias("errors"))
     norms = counts.groupBy("wording").agg(F.sqrt(F.sum(F.col("errors") ** 2)).alias("norm"))
     weights = materialize(counts.join(norms, "wording").withColumn("weight", F.col("errors") / F.col("norm")))
     leaders = weights.groupBy("occasion").agg(
@@ -79,8 +90,11 @@ def _best_companions(sightings: DataFrame, min_likeness: float) -> DataFrame:
         .where("wording != leader.wording")
         .groupBy(F.least("wording", "leader.wording").alias("a"), F.greatest("wording", "leader.wording").alias("b"))
         # Rounded so that the order in which doubles were added cannot decide a tie.
-        .agg(F.round(F.sum(F.col("weight") * F.col("leader.weight")), 9).alias("likeness"))
-        .where(F.col("likeness") >= min_likeness)
+        .agg(
+            F.round(F.sum(F.col("weight") * F.col("leader.weight")), 9).alias("likeness"),
+            F.count_distinct("spell").alias("spells"),
+        )
+        .where((F.col("likeness") >= min_likeness) & (F.col("spells") >= _MIN_SPELLS))
         .select("likeness", F.stack(F.lit(2), "a", "b", "b", "a").alias("wording", "companion"))
         .groupBy("wording")
         .agg(F.max_by("companion", F.struct("likeness", "companion")).alias("companion"))

@@ -38,10 +38,9 @@ def learned_latency_limits(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.select("ts", "service", "request_path", "latency_ms", "limit_ms", "slow")
 
 
-def learned_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How unusual every minute of every service is for its time of day."""
-    activity = anomaly_scores.minute_activity(logs(spark, folder))
-    return anomaly_scores.score_minutes(activity, anomaly_scores.learn_profiles(activity))
+def learned_anomaly_scores(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How unusual every minute of every service is for its time of day, silent ones up to ``as_of`` included."""
+    return anomaly_scores.anomaly_scores(logs(spark, folder), as_of)
 
 
 def cluster_error_messages(spark: SparkSession, folder: str) -> DataFrame:

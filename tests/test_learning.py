@@ -5,6 +5,8 @@ import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
+import pytest
+
 from logscope import schemas
 from logscope.learning import anomaly_scores, error_clusters, latency_limits, root_causes, severity
 from logscope.learning.precedents import precedent_analyst
@@ -131,36 +133,74 @@ def test_planted_faults_get_the_highest_scores_and_a_daily_rush_does_not(spark):
             fails = rng.random() < (0.9 if minute == failing else 0.02)
             latency = round(rng.lognormvariate(8 if minute == slow else 4, 0.3))
             rows.append((error if fails else log)(ago(minute + 0.5), latency_ms=latency))
-    activity = anomaly_scores.minute_activity(frame(spark, rows))
-    scores = by_key(anomaly_scores.score_minutes(activity, anomaly_scores.learn_profiles(activity)), "minute")
+    scores = by_key(anomaly_scores.anomaly_scores(frame(spark, rows), AS_OF), "minute")
     assert len(scores) == 2 * 1440
     worst = sorted(scores, key=lambda minute: scores[minute]["score"])[-3:]
     assert set(worst) == {ago(failing + 1), ago(slow + 1), ago(silent + 1)}
     assert scores[ago(silent + 1)]["volume_score"] < 0
 
 
+@pytest.mark.parametrize("history", [180, 2 * 1440])
+def test_a_lasting_fault_outranks_all_healthy_minutes(spark, history):
+    rng, faulty = random.Random(0), range(10, 55)
+    rows = [
+        (error if rng.random() < (0.9 if minute in faulty else 0.02) else log)(ago(minute + 0.5))
+        for minute in range(history)
+        for _ in range(rng.randint(10, 14))
+    ]
+    scores = by_key(anomaly_scores.anomaly_scores(frame(spark, rows), AS_OF), "minute")
+    worst = sorted(scores, key=lambda minute: scores[minute]["score"])[-45:]
+    assert set(worst) == {ago(minute + 1) for minute in faulty}
+
+
+def test_a_dead_service_is_scored_until_now_and_stray_times_add_only_themselves(spark):
+    died = 3 * 1440
+    rows = [log(ago(minute + 0.5)) for minute in range(died, died + 120)] * 16
+    rows += [log(ago(10**7), ingested_at=ago(died)), log(ago(-(10**7)), ingested_at=ago(died))]
+    scores = by_key(anomaly_scores.anomaly_scores(frame(spark, rows), AS_OF), "minute")
+    assert len(scores) == died + 120 + 2
+    assert {scores[ago(minute + 1)]["volume_score"] for minute in range(died)} == {-8}
+    assert {scores[ago(minute + 1)]["score"] for minute in range(died, died + 120)} == {0}
+
+
 def test_every_row_counts_in_a_scored_minute(spark, snapshot):
     found = rows_of(queries.learned_anomaly_scores(spark, snapshot).select("requests", "score"))
     assert sum(row["requests"] for row in found) == len(read_table(snapshot, "service_logs"))
     assert all(math.isfinite(row["score"]) for row in found)
 
 
-def test_clusters_join_wordings_and_languages(spark):
-    topics = {
-        495: ["certificate of alpha expired", "the certificate of beta has expired", "Zertifikat ungültig", "证书已过期"],
-        507: ["volume red is full", "volume blue is full\n\tat disk.write(a.src:1)", "disque plein"],
-        409: ["deadlock on table carts", "deadlock on table tills", "interbloqueo detectado"],
-    }
+def clusters_of(spark, rows):
+    found = by_key(error_clusters.cluster_error_messages(frame(spark, rows)), "signature")
+    clusters = defaultdict(set)
+    for row in rows:
+        clusters[found[plain.signature(row["message"])]["cluster"]].add(row["message"])
+    return sorted(map(sorted, clusters.values()))
+
+
+def test_whole_texts_decide_and_one_outage_does_not(spark):
+    trace = 'Traceback (most recent call last):\n  File "app.py", line 3, in main\n    serve(request)\n'
+    topics = [
+        ["connection to database refused", "database connection refused"],
+        ["certificate of alpha expired", "the certificate of alpha has expired\n\tat tls.open(a.src:1)"],
+        [f"{trace}MemoryError", f"{trace}  File 'pool.py', line 9, in grow\nMemoryError"],
+        [f"{trace}SSLError"],
+    ]
+    messages = [message for topic in topics for message in topic]
+    rows = [error(ago(600 + n), message=message, service=f"service {n}") for n, message in enumerate(messages)]
+    unrelated = ["disk is full", "invalid coupon code entered by user"]
+    rows += [error(ago(minute), message=message) for message in unrelated for minute in range(100, 220)]
+    assert clusters_of(spark, rows) == sorted(map(sorted, topics + [[message] for message in unrelated]))
+
+
+def test_languages_are_joined_by_meeting_in_several_outages(spark):
+    topics = {495: ["certificate expired", "Zertifikat ungültig", "证书已过期"], 507: ["volume is full", "disque plein"]}
     rows = [
-        error(ago(status * day), message=message, status_code=status, service=service)
+        error(ago(1440 * day), message=message, status_code=status, service=service)
         for status, messages in topics.items()
         for message in messages
-        for day, service in enumerate(["cart", "till"], 1)
+        for day, service in enumerate(["cart", "till", "cart"])
     ]
-    found = by_key(error_clusters.cluster_error_messages(frame(spark, rows)), "signature")
-    clusters = [{found[plain.signature(message)]["cluster"] for message in messages} for messages in topics.values()]
-    assert [len(names) for names in clusters] == [1, 1, 1]
-    assert len(set.union(*clusters)) == 3
+    assert clusters_of(spark, rows) == sorted(map(sorted, topics.values()))
 
 
 def test_clusters_ignore_ids_and_survive_background_errors(spark):
