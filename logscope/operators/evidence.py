@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions.logs import has_latency, is_error
 from logscope.functions.measures import counted, quantile_sketch, sketch_percentiles, summed
-from logscope.functions.times import HOUR, MINUTE, floor_time, shifted
+from logscope.functions.times import HOUR, MINUTE, floor_time, instant, shifted
 from logscope.operators.incidents import FACTS, incident_windows, with_defaults
 from logscope.operators.intervals import WINDOW, WindowJoin, distinct_windows, merge_windows
 from logscope.operators.joins import join_null_safe
@@ -77,6 +77,37 @@ def evidence_totals(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> D
     )
 
 
+def evidence_changes(logs: DataFrame, incidents: DataFrame, as_of: datetime, limit: int = 5) -> DataFrame:
+    """Each incident's errors as they were known *then*, at its ``updated_at``, and as they are *now*, at ``as_of``.
+
+    Returns their number and the top message in both views, and ``new_groups``: how many of the first ``limit`` error
+    groups now were not among the first then.
+    """
+    view, now = [*WINDOW, "known_at"], F.col("now")
+    views = (
+        with_defaults(incidents, as_of)
+        .withColumn("now", F.explode(F.lit([False, True])))
+        .select("id", now, *WINDOW, F.when(now, instant(as_of)).otherwise(F.col("updated_at")).alias("known_at"))
+    )
+    windows = WindowJoin(views.select(*view).distinct(), slot_minutes=1)
+
+    def in_both_views(name: str, value: Column) -> list[Column]:
+        return [F.max(F.when(~now, value)).alias(f"{name}_then"), F.max(F.when(now, value)).alias(f"{name}_now")]
+
+    def groups(inside: Column) -> Column:
+        return F.collect_list(F.when(inside, F.struct(*ERROR_GROUP)))
+
+    totals = views.join(windows.count(logs.where(is_error())), view, "left").groupBy("id")
+    leaders = views.join(_ranked_errors(logs, windows, limit), view).groupBy("id")
+    top_message = F.when(F.col("rank") == 1, F.col("message"))
+    new_groups = F.size(F.array_except(groups(now), groups(~now))).cast("long").alias("new_groups")
+    return (
+        totals.agg(*in_both_views("errors", F.zeroifnull("occurrences")))
+        .join(leaders.agg(*in_both_views("top_message", top_message), new_groups), "id", "left")
+        .fillna(0, "new_groups")
+    )
+
+
 def incident_signature_lift(
     logs: DataFrame, incidents: DataFrame, as_of: datetime, baseline_minutes: int = 55
 ) -> DataFrame:
@@ -133,10 +164,7 @@ def uncovered_errors(logs: DataFrame, incidents: DataFrame, as_of: datetime) ->
 
 
 def _ranked_errors(logs: DataFrame, windows: WindowJoin, limit: int) -> DataFrame:
-    """The largest error groups of each distinct window. Each task passes on only its own best before the shuffle."""
-    groups = windows.aggregate(logs.where(is_error()), {"occurrences": counted()}, ERROR_GROUP)
-    largest_first = Window.partitionBy(*WINDOW).orderBy(F.desc("occurrences"), *map(F.asc_nulls_last, ERROR_GROUP))
-    return groups.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") <= limit)
+    return windows.most_frequent(logs.where(is_error()), ERROR_GROUP, limit)
 
 
 def _latency_figures(logs: DataFrame, windows: WindowJoin) -> DataFrame:

@@ -24,8 +24,8 @@ from logscope.operators.percentiles import summarize_with_percentiles
 from logscope.schemas import LOG_COLUMNS
 from logscope.session import materialize
 
-# Lags are in microseconds and nearly all distinct. With this many bits, the band of an hour's lag is under a second.
-_LAG_BAND_BITS = 12
+# Lags are in microseconds and nearly all distinct. The finer band of an hour's lag is a few seconds wide.
+_LAG_BANDS = {"band_bits": 1, "finer_bits": [9]}
 
 
 def endpoint_health(logs: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def ingest_lag(logs: DataFrame) -> DataFrame:
         "over_60min": counted(lag > HOUR),
         "max_lag_us": greatest(lag),
     }
-    return summarize_with_percentiles(lagged, ["service", "hour"], "lag", [50, 99], measures, _LAG_BAND_BITS).select(
+    return summarize_with_percentiles(lagged, ["service", "hour"], "lag", [50, 99], measures, **_LAG_BANDS).select(
         "service",
         "hour",
         F.col("samples").alias("log_count"),
@@ -114,13 +114,11 @@ def log_quality_profile(logs: DataFrame) -> DataFrame:
         "negative_latency": F.col("latency_ms") < 0,
         "hidden_errors": ~is_error() & F.col("severity").rlike(r"(?i)\A *error *\z"),
     }
-    return (
-        logs.groupBy(*LOG_COLUMNS)
-        .count()
-        .groupBy("service")
-        .agg(
-            F.sum("count").alias("log_count"),
-            F.sum(F.col("count") - 1).alias("repeated_rows"),
-            *(F.sum(F.when(flaw, F.col("count")).otherwise(0)).alias(name) for name, flaw in flaws.items()),
-        )
+    totals = logs.groupBy("service").agg(
+        F.count("*").alias("log_count"), *(F.count_if(flaw).alias(name) for name, flaw in flaws.items())
     )
+    # Rows are told apart by a SHA-256, so that no message is shuffled. JSON would cut a time to milliseconds.
+    content = F.struct(F.unix_micros("ts").alias("ts"), *(name for name in LOG_COLUMNS if name != "ts"))
+    records = logs.select("service", F.unhex(F.sha2(F.to_json(content), 256))).distinct().groupBy("service").count()
+    repeated = (F.col("log_count") - F.col("count")).alias("repeated_rows")
+    return totals.join(records, "service").select("service", "log_count", repeated, *flaws)

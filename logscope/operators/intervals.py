@@ -60,13 +60,8 @@ class WindowJoin:
         windows are cut into *pieces* at the bounds of the slots. The rows are aggregated once per distinct piece,
         and each window, of which none may be repeated, merges the results of its pieces.
         """
-        slot, grid = F.col("_slot"), F.col("_grid")
-        bounds = {
-            "_from": F.greatest("start_ts", slot_start(slot, grid)),
-            "_to": F.least("end_ts", shifted(slot_start(slot + 1, grid), -1)),
-        }
         # Grouping by the slot too would tie the aggregation to the join's partitions, so a hot one could not be split.
-        piece, pieces = [*self._keys, "_grid", *bounds], self._listed.withColumns(bounds)
+        piece, pieces = [*self._keys, "_grid", "_from", "_to"], self._pieces()
         return (
             self._join(rows, pieces.select(*piece, "_slot").distinct())
             .where("ts BETWEEN _from AND _to")
@@ -77,6 +72,82 @@ class WindowJoin:
             .agg(*merged(measures))
         )
 
+    def most_frequent(self, rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+        """Each window's ``limit`` largest groups of rows, with ``occurrences`` and ``rank``. ``by`` also breaks ties.
+
+        Groups need not recur, as with messages that hold ids, so merging pieces would copy nearly every row into every
+        window. But a group cannot win in any window over a segment if ``limit`` others have more rows in that segment
+        alone than it has anywhere. Its rows there are dropped, which changes no winner's count. The remaining groups
+        each meet all their windows in one task, and only the tasks' best are shuffled.
+
+        A window with a ``known_at`` holds only the rows with an earlier ``ingested_at``.
+        """
+
+        def standing(count: Column) -> Column:
+            parts = [-count, *(part for name in by for part in (F.isnull(name), F.col(name)))]
+            return F.struct(*(part.alias(f"_{at}") for at, part in enumerate(parts)))
+
+        def ranked(groups: DataFrame, within: Sequence[str]) -> DataFrame:
+            largest_first = Window.partitionBy(*within).orderBy(F.desc("occurrences"), *map(F.asc_nulls_last, by))
+            return groups.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") <= limit)
+
+        segment, counts = [*self._keys, "_grid", "_from"], self._count_in_segments(rows, by)
+        last_places = ranked(counts.where(F.isnull("_late")), segment).where(F.col("rank") == limit)
+        bars = last_places.select(*segment, standing(F.col("occurrences")).alias("_bar"))
+        contenders = (
+            counts.join(bars, segment, "left")
+            .withColumn("_total", F.sum("occurrences").over(Window.partitionBy(*self._keys, *by)))
+            .where(F.isnull("_bar") | (standing(F.col("_total")) <= F.col("_bar")))
+        )
+        return ranked(self._add_up(contenders, by), self._columns)
+
+    def count(self, rows: DataFrame) -> DataFrame:
+        """Each window that holds any rows, with their ``occurrences``. It heeds ``known_at`` like the method above."""
+        return self._add_up(self._count_in_segments(rows, []), [])
+
+    def _count_in_segments(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Count groups in the disjoint *segments* between all bounds of pieces, so that a row is counted once per grid.
+
+        Rows that came too late for some window of their slot are kept apart by their time of ingest, ``_late``.
+        """
+        slot, timed = [*self._keys, "_grid", "_slot"], "known_at" in self._columns
+        in_slot = Window.partitionBy(*slot)
+        segments = (
+            self._pieces()
+            .withColumn("_from", F.explode(F.array("_from", shifted("_to", 1))))
+            .groupBy(*slot, "_from")
+            .agg(F.min("known_at" if timed else "_from").alias("_known"))
+            .withColumn("_known", F.min("_known").over(in_slot))
+            .withColumn("_until", F.lead("_from").over(in_slot.orderBy("_from")))
+        )
+        late = F.when(F.col("ingested_at") >= F.col("_known"), F.col("ingested_at")) if timed else F.lit(None)
+        return (
+            self._join(rows, segments)
+            .where("ts >= _from AND ts < _until")
+            .groupBy(*self._keys, "_grid", "_from", late.cast("timestamp").alias("_late"), *by)
+            .agg(F.count("*").alias("occurrences"))
+        )
+
+    def _add_up(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
+        in_time = "_late IS NULL OR _late < known_at" if "known_at" in self._columns else "true"
+        return (
+            counts.withColumn("_slot", _slot_of("_from"))
+            .join(self._listed.hint(self._strategy), [*self._keys, "_grid", "_slot"])
+            .where("_from BETWEEN start_ts AND end_ts")
+            .where(in_time)
+            .groupBy(*self._columns, *by)
+            .agg(F.sum("occurrences").alias("occurrences"))
+        )
+
+    def _pieces(self) -> DataFrame:
+        slot, grid = F.col("_slot"), F.col("_grid")
+        return self._listed.withColumns(
+            {
+                "_from": F.greatest("start_ts", slot_start(slot, grid)),
+                "_to": F.least("end_ts", shifted(slot_start(slot + 1, grid), -1)),
+            }
+        )
+
     def _join(self, rows: DataFrame, listed: DataFrame) -> DataFrame:
         return (
             rows.where(F.col("ts").between(*(F.timestamp_micros(F.lit(bound)) for bound in self._span)))

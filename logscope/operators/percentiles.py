@@ -1,8 +1,8 @@
 """Exact nearest-rank percentiles that never gather the values of a group in one place.
 
 Spark's exact percentiles hold all distinct values of a group in the memory of one task. Here values are first
-counted in a bounded number of logarithmic *bands*. The counts tell which band holds the wanted rank, and only that
-band is looked at more closely.
+counted in a bounded number of logarithmic *bands*. The counts tell which band holds the wanted rank, and only the rows
+in that band are looked at more closely.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from logscope.functions.measures import Measures, partials
 from logscope.functions.times import truncating_div
-from logscope.operators.joins import join_null_safe
+from logscope.operators.joins import fits_broadcast, join_null_safe
+from logscope.session import materialize
 
 # With five bits a band is 3% wide, and all 64-bit numbers fall into fewer than 3,000 bands.
 BAND_BITS = 5
@@ -46,11 +47,13 @@ def summarize_with_percentiles(
     measures: Measures,
     band_bits: int = BAND_BITS,
     copies: str | None = None,
+    finer_bits: Sequence[int] = (),
 ) -> DataFrame:
     """One row per group: its ``measures``, ``samples`` (non-null values) and exact percentiles ``p<percent>``.
 
-    Keys may be null, and a group without values has null percentiles. Raise ``band_bits`` for values so fine that
-    one band could hold millions of distinct ones. ``copies`` names a column that says how many times each row counts.
+    Keys may be null, and a group without values has null percentiles. For values so fine that one band could hold
+    millions of distinct ones, ``finer_bits`` narrow it in steps, at one scan each. ``copies`` names a column that says
+    how many times each row counts.
     """
     group = Window.partitionBy(*keys)
     search = [*keys, "percent"]
@@ -66,7 +69,15 @@ def summarize_with_percentiles(
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("rank", nearest_rank(F.col("samples"), F.col("percent")))
     )
-    histogram = rows.groupBy(*keys, value).agg(weight.alias("weight")).withColumn("band", band)
-    inside = join_null_safe(histogram, locate_rank(bands, search, "band"), [*keys, "band"])
-    picks = [F.max(F.when(F.col("percent") == percent, F.col(value))).alias(f"p{percent}") for percent in percents]
-    return locate_rank(inside, search, value).groupBy(*keys, "samples", *measures).agg(*picks)
+    located = locate_rank(bands, search, "band")
+    for finer in [*(value_band(F.col(value), bits) for bits in finer_bits), F.col(value)]:
+        located, banded = materialize(located), rows.withColumn("band", band)
+        wanted = located.select(*keys, "band")
+        # Too many bands to broadcast are picked out after the aggregation, so that no hot one is shuffled as rows.
+        if fits_broadcast(wanted):
+            banded = join_null_safe(banded, F.broadcast(wanted), wanted.columns, "left_semi")
+        parts = banded.groupBy(*wanted.columns, finer.alias("finer")).agg(weight.alias("weight"))
+        inside = join_null_safe(parts, located, wanted.columns).drop("band").withColumnRenamed("finer", "band")
+        located, band = locate_rank(inside, search, "band"), finer
+    picks = [F.max(F.when(F.col("percent") == percent, F.col("band"))).alias(f"p{percent}") for percent in percents]
+    return located.groupBy(*keys, "samples", *measures).agg(*picks)

@@ -4,14 +4,14 @@ A common signature links nearly all incidents of a service, so comparing every p
 quadratic. Three exact shortcuts avoid that:
 
 1. The latest analysed incidents are usually alike already and win all ties. They set a *bar* to beat.
-2. Beating the bar takes so many shared signatures that one of them must be among the incident's rarer ones, so its
-   commonest signatures are not looked up at all (prefix filtering).
-3. Incidents with the same set of signatures share a *profile*, and only profiles are compared.
+2. Beating the bar takes so many shared signatures that one of them must be among the incident's rarer ones. So a
+   common signature is looked up only among sets of the sizes that could still beat it (prefix and length filtering).
+3. Incidents with the same set of signatures share a *profile*, and one search serves a profile and bar.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logscope.functions.logs import is_signed_error
@@ -32,8 +32,8 @@ def similar_incidents(logs: DataFrame, incidents: DataFrame, as_of: datetime, li
     start, then to the smaller id. ``root_cause`` is what the match was found to have.
     """
     filled = with_defaults(incidents, as_of).withColumn("explained", F.col("ai_status").eqNullSafe(COMPLETED))
-    profiled = materialize(_with_bar(_with_profiles(logs, filled, limit), limit))
-    unexplained, explained = profiled.where("NOT explained"), profiled.where("explained")
+    profiled = materialize(_with_profiles(logs, filled, limit))
+    unexplained, explained = materialize(_with_bar(profiled, limit)), profiled.where("explained")
     latest = unexplained.select("id", F.inline("latest")).where("similarity > 0")
     better = _latest_members(_better_profiles(unexplained, explained, limit), explained, limit)
 
@@ -79,59 +79,82 @@ def _with_profiles(logs: DataFrame, incidents: DataFrame, limit: int) -> DataFra
 
 
 def _with_bar(profiled: DataFrame, limit: int) -> DataFrame:
-    """Add the ``latest`` earlier explained incidents of the same hour, and the worst of their scores as ``bar``."""
-    in_order = Window.partitionBy("service", slot_number("start_ts", HOUR)).orderBy(
-        "start_ts", "explained", F.desc("id")
+    """The unexplained incidents with the ``latest`` earlier explained ones, and the worst of their scores as ``bar``.
+
+    If there are fewer than ``limit``, nothing else is left to find and the bar is 1. Incidents are scanned in order
+    within each hour, and only the last few of an hour are carried on to the service's later hours.
+    """
+    order = ["start_ts", "explained", F.desc("id")]
+    offers = profiled.withColumns(
+        {
+            "hour": slot_number("start_ts", HOUR),
+            "offer": F.when(F.col("explained"), F.struct("id", "start_ts", "signatures")),
+        }
     )
-    offer = F.when(F.col("explained"), F.struct("id", "start_ts", "signatures"))
-    earlier = F.array(*(F.expr(f"lag(offer, {back}) IGNORE NULLS").over(in_order) for back in range(1, limit + 1)))
+
+    def preceding(scan: WindowSpec) -> Column:
+        return F.array(*(F.expr(f"lag(offer, {back}) IGNORE NULLS").over(scan) for back in range(1, limit + 1)))
 
     def score(other: Column) -> Column:
-        similarity = F.zeroifnull(_jaccard("signatures", other["signatures"])).alias("similarity")
+        similarity = _jaccard("signatures", other["signatures"]).alias("similarity")
         return F.struct(other["id"].alias("similar_id"), other["start_ts"].alias("similar_start"), similarity)
 
+    in_hour = Window.partitionBy("service", "hour")
+    age = F.row_number().over(in_hour.orderBy(F.desc("start_ts"), "id"))
+    closing = offers.where("explained").withColumn("age", age).where(F.col("age") <= limit)
+    openings = offers.where("NOT explained").select("service", "hour").distinct()
+    carried = (
+        closing.unionByName(openings, allowMissingColumns=True)
+        .withColumn("carried", preceding(Window.partitionBy("service").orderBy("hour", *order)))
+        .where(F.isnull("id"))
+        .select("service", "hour", "carried")
+    )
     return (
-        profiled.withColumn("offer", offer)
-        .withColumn("latest", earlier)
-        .withColumn("latest", F.transform("latest", score))
-        .withColumn("bar", F.array_min("latest.similarity"))
-        .drop("offer")
+        offers.withColumn("latest", preceding(in_hour.orderBy(*order)))
+        .where("NOT explained")
+        .join(carried, ["service", "hour"])
+        .withColumn("latest", F.transform(F.slice(F.array_compact(F.concat("latest", "carried")), 1, limit), score))
+        .withColumn("bar", F.when(F.size("latest") == limit, F.array_min("latest.similarity")).otherwise(1.0))
+        .drop("offer", "hour", "carried")
     )
 
 
 def _better_profiles(unexplained: DataFrame, explained: DataFrame, limit: int) -> DataFrame:
     """For each unexplained incident, the best explained profiles that beat its bar and began before it."""
-    signatures = F.first("signatures")
+    search, signatures = ["service", "profile", "bar"], F.first("signatures")
     seeking = (
         unexplained.where("bar < 1")
-        .groupBy("service", "profile")
-        .agg(signatures.alias("signatures"), F.min("bar").alias("lowest_bar"), F.max("start_ts").alias("last_start"))
+        .groupBy(*search)
+        .agg(signatures.alias("signatures"), F.max("start_ts").alias("last_start"))
     )
     offered = explained.groupBy("service", F.col("profile").alias("other")).agg(
         signatures.alias("other_signatures"), F.min("start_ts").alias("first_start")
     )
-    index = offered.select("service", "other", "first_start", F.explode("other_signatures").alias("signature"))
+    entries = F.explode("other_signatures").alias("signature"), F.size("other_signatures").alias("other_size")
+    index = offered.select("service", "other", "first_start", *entries)
 
-    # A match must share more than bar * size signatures, so that many may be skipped. The margin covers rounding.
-    skippable = F.floor(F.col("lowest_bar") * F.size("signatures") + 1e-9).alias("skippable")
-    commonest_first = Window.partitionBy("profile").orderBy(F.desc("count"), "signature")
+    # A profile whose rarest shared signature is in some place shares at most as many as that place.
+    at_most = F.least("place", "other_size")
+    sized, commonest_first = ["service", "signature", "other_size"], [F.desc("count"), "signature"]
     pairs = (
-        seeking.select("service", "profile", "last_start", skippable, F.explode("signatures").alias("signature"))
+        seeking.withColumn("size", F.size("signatures"))
+        .select(*search, "last_start", "size", F.explode("signatures").alias("signature"))
         .join(index.groupBy("service", "signature").count(), ["service", "signature"])
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where("place > skippable")
-        .join(index, ["service", "signature"])
+        .withColumn("place", F.row_number().over(Window.partitionBy(*search).orderBy(*commonest_first)))
+        .join(index.select(*sized).distinct(), ["service", "signature"])
+        .where(at_most / (F.col("size") + F.col("other_size") - at_most) > F.col("bar"))
+        .join(index, sized)
         .where("first_start < last_start")
-        .select("service", "profile", "other")
+        .select(*search, "other")
         .distinct()
-        .join(seeking, ["service", "profile"])
+        .join(seeking, search)
         .join(offered, ["service", "other"])
         .withColumn("similarity", _jaccard("signatures", "other_signatures"))
-        .where("similarity > lowest_bar")
+        .where("similarity > bar")
     )
     return (
-        unexplained.join(pairs.select("profile", "other", "first_start", "similarity"), "profile")
-        .where("similarity > bar AND first_start < start_ts")
+        unexplained.join(pairs.select(*search, "other", "first_start", "similarity"), search)
+        .where("first_start < start_ts")
         .withColumn("place", F.rank().over(Window.partitionBy("id").orderBy(F.desc("similarity"))))
         .where(F.col("place") <= limit)
         .select("id", F.col("start_ts").alias("ts"), "other", "similarity")

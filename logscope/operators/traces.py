@@ -67,17 +67,34 @@ def service_handoffs(logs: DataFrame) -> DataFrame:
 
 
 def impacted_services(logs: DataFrame, incidents: DataFrame, as_of: datetime) -> DataFrame:
-    """Each incident's number of ``failed_traces`` and the services, its own included, with an error in one of them."""
+    """Each incident's number of ``failed_traces`` and the services, its own included, with an error in one of them.
+
+    A trace is first reduced to a digest of its set of failed services, and a window fetches each distinct set once.
+    Traces in which the incident's service failed at only one instant, which is most, are counted without being listed.
+    """
     errors, windows = _traced_errors(logs), incident_windows(incidents, as_of)
-    # The incident's own service failed in every one of its traces, so the largest count is the number of traces.
+    traces = materialize(
+        errors.groupBy("trace_id", "service")
+        .agg((F.min("ts") < F.max("ts")).alias("again"), F.min("ts").alias("ts"))
+        .groupBy("trace_id")
+        .agg(F.sort_array(F.collect_list(F.struct("service", "ts", "again"))).alias("visits"))
+        .withColumn("digest", F.unhex(F.sha2(F.to_json("visits.service"), 256)))
+    )
+    sets = traces.select("digest", F.col("visits.service").alias("services")).dropDuplicates(["digest"])
+    visits = traces.select("trace_id", "digest", F.inline("visits"))
+    repeated = errors.join(visits.where("again").drop("ts"), ["trace_id", "service"])
+    failures = repeated.unionByName(visits.where("NOT again").drop("trace_id"), allowMissingColumns=True)
     reach = (
         distinct_windows(windows)
-        .aggregate(errors, {"errors": counted()}, ["trace_id"])
-        .join(errors.select("trace_id", F.col("service").alias("impacted")).distinct(), "trace_id")
-        .groupBy(*WINDOW, "impacted")
-        .count()
+        .aggregate(failures, {"count": counted()}, ["digest", "trace_id"])
+        .groupBy(*WINDOW, "digest")
+        .agg(F.sum(F.when(F.isnull("trace_id"), F.col("count")).otherwise(1)).alias("traces"))
+        .join(sets, "digest")
         .groupBy(*WINDOW)
-        .agg(F.max("count").alias("failed_traces"), F.sort_array(F.collect_list("impacted")).alias("services"))
+        .agg(
+            F.sum("traces").alias("failed_traces"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("services")))).alias("services"),
+        )
     )
     return windows.join(reach, WINDOW, "left").select(
         "id",

@@ -22,8 +22,11 @@ WINDOW = record(id=LONG, service=TEXT, start_ts=TIME, end_ts=TIME)
 EDGE = record(node=TEXT, next=TEXT, weight=LONG)
 
 
-@pytest.mark.parametrize("band_bits", [0, 3, 5, 20])
-def test_percentiles_are_exact(spark, band_bits):
+@pytest.mark.parametrize(
+    ("band_bits", "finer_bits", "broadcast_bytes"), [(0, [4, 30], 2**30), (3, [9], -1), (5, [], 2**30), (20, [], -1)]
+)
+def test_percentiles_are_exact(spark, monkeypatch, band_bits, finer_bits, broadcast_bytes):
+    monkeypatch.setattr("logscope.operators.joins._MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(0)
     groups = {f"size {size}": [rng.randint(-(10**6), 10**9) for _ in range(size)] for size in range(1, 102, 4)}
     groups |= {None: [7] * 99 + [8], "no values": [None] * 2, "extreme": [-(2**63), 0, 2**63 - 2, 2**63 - 1, None]}
@@ -35,7 +38,9 @@ def test_percentiles_are_exact(spark, band_bits):
         known = sorted(value for value in values if value is not None)
         picks = {f"p{p}": known[-(-len(known) * p // 100) - 1] if known else None for p in (1, 50, 95, 100)}
         expected.append({"key": key, "samples": len(known), "rows": len(values)} | picks)
-    found = summarize_with_percentiles(rows, ["key"], "n", [1, 50, 95, 100], {"rows": counted()}, band_bits)
+    found = summarize_with_percentiles(
+        rows, ["key"], "n", [1, 50, 95, 100], {"rows": counted()}, band_bits, finer_bits=finer_bits
+    )
     assert_same_rows(found, expected)
 
 
