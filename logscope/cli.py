@@ -3,7 +3,8 @@
 import inspect
 import pkgutil
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from pyspark.sql.types import StructType
 from logscope import rules, schemas
 from logscope.chat_model import ChatModel
 from logscope.functions.times import Period, in_utc
-from logscope.learning import error_clusters, root_causes
+from logscope.learning import anomaly_scores, error_clusters, root_causes
 from logscope.learning.precedents import precedent_analyst
 from logscope.operators import (
+    budgets,
     evidence,
     feeds,
     health,
@@ -31,14 +33,15 @@ from logscope.operators import (
 )
 from logscope.operators.analysis import parse_analyses
 from logscope.operators.inference import Analyst, model_analyst, quoting_analyst
-from logscope.operators.ingest import accepted, check_incident_envelopes, check_log_envelopes, decode_envelopes
+from logscope.operators.ingest import accepted, check_incident_envelopes, decode_envelopes
 from logscope.operators.monitors import OverviewMonitor, monitor_for
-from logscope.plans import analysis, detection, end_to_end, ingest, maintenance, status
+from logscope.plans import analysis, detection, end_to_end, ingest, maintenance, repairs, status
 from logscope.session import build_session
 from logscope.sources.inputs import read_input, stream_input
 from logscope.sources.store import Store
 from logscope.streaming.analysis import stream_analysis
 from logscope.streaming.ingest import stream_ingest, stream_ingest_once
+from logscope.streaming.live import stream_ingest_to_incidents
 from logscope.streaming.monitoring import obsolete_state_folders, stream_incidents, stream_monitor
 from logscope.streaming.runner import Progress
 from logscope.streaming.totals import stream_error_bursts, stream_incident_evidence
@@ -50,7 +53,7 @@ DETECTORS = {
     "novelty": rules.NOVELTY_RULE,
 }
 
-# Operators that need nothing but some of ``logs``, ``incidents`` and ``as_of``.
+# Operators that need nothing but some of ``logs``, ``incidents``, ``as_of`` and ``include_future``.
 REPORTS = {
     report.__name__: report
     for report in (
@@ -68,6 +71,7 @@ REPORTS = {
         *(sketches.latency_percentile_rollup, sketches.approx_failed_traces, sketches.heavy_error_messages),
         *(traces.trace_summaries, traces.service_handoffs, traces.outage_groups),
         *(traces.failure_reach, traces.culprit_ranking),
+        *(budgets.error_budgets, anomaly_scores.anomaly_scores),
     )
 }
 
@@ -85,6 +89,8 @@ _OPTIONS = {
     "ids": {"nargs": "+", "help": "incident ids"},
     "status": {"choices": schemas.INCIDENT_STATES},
     "check": {"choices": ["latency", "novelty", "overview"]},
+    "feed": {"choices": repairs.REPAIRABLE_FEEDS},
+    "messages": {"help": "file or folder of pulled broker messages"},
     "--format": {"default": "parquet", "choices": ["parquet", "orc", "json"], "help": "format of the input"},
     "--as-of": {"type": utc_time, "help": "the time of the run (default: now)"},
     "--start": {"type": utc_time, "help": "first instant of the period (default: unbounded)"},
@@ -100,14 +106,17 @@ _OPTIONS = {
     "--key-variable": {"help": "environment variable on the executors that holds the endpoint's API key"},
     "--model-tasks": {"type": int, "help": "number of tasks that call the model"},
     "--precedents": {"action": "store_true", "help": "without a model, draft analyses from the earlier ones"},
+    "--quote-errors": {"action": "store_true", "help": "without a model, take the commonest error as the summary"},
     "--first": {"type": date.fromisoformat, "default": date.min, "help": "first day (default: all)"},
     "--last": {"type": date.fromisoformat, "default": date.max, "help": "last day (default: all)"},
     "--retention-hours": {"type": float, "default": 24},
     "--every": {"help": "keep running and look for input this often, e.g. '1 minute' (default: catch up and end)"},
+    "--patience-minutes": {"type": int, "help": "how far a feed may lag before detection goes on without it"},
+    "--feeds-ended": {"action": "store_true", "help": "no more input will come, so close the last minutes too"},
     "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
 }
 _INPUT = ("source", "--format")
-_MODEL = ("--model", "--endpoint", "--key-variable", "--model-tasks")
+_MODEL = ("--model", "--endpoint", "--key-variable", "--model-tasks", "--quote-errors")
 
 Command = Callable[[Store, Namespace], DataFrame | StreamingQuery | None]
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -127,6 +136,18 @@ def _ingest(store: Store, args: Namespace) -> None:
     ingest.ingest_logs(_envelopes(store, args.source, args), store)
 
 
+@_command("replay", "feed", *_INPUT)
+def _replay(store: Store, args: Namespace) -> None:
+    """Try repaired bodies for the dead letters of a feed, and replay each letter once."""
+    repairs.replay_dead_letters(read_input(store.spark, args.source, schemas.REPAIR, args.format), args.feed, store)
+
+
+@_command("dead-letters", "--output")
+def _dead_letters(store: Store, args: Namespace) -> DataFrame:
+    """Show whether each dead letter is done, rejected again or waiting for a repair."""
+    return repairs.letter_states(store)
+
+
 @_command("detect", "--as-of", "--detectors", "--include-future")
 def _detect(store: Store, args: Namespace) -> DataFrame:
     """Run detectors once, store new incidents and publish events."""
@@ -152,6 +173,12 @@ def _analyze(store: Store, args: Namespace) -> DataFrame:
     return analysis.analyze_requested(events, store.logs, store, analyst, _as_of(args)).select("id", "outcome")
 
 
+@_command("requeue-stale", "--as-of", "--output")
+def _requeue_stale(store: Store, args: Namespace) -> DataFrame:
+    """Ask for a new analysis of the incidents whose main errors were changed by late logs."""
+    return analysis.requeue_stale_analyses(store.logs, store, _as_of(args)).where("new_groups > 0")
+
+
 @_command("run-all", *_INPUT, "--as-of", "--detectors", *_MODEL)
 def _run_all(store: Store, args: Namespace) -> None:
     """Ingest, detect at every minute, announce and analyse."""
@@ -210,8 +237,17 @@ def _compact(store: Store, args: Namespace) -> None:
 
 @_command("archive", "--as-of", "--retention-hours")
 def _archive(store: Store, args: Namespace) -> None:
-    """Move old days from the log table to the archive."""
-    maintenance.archive_old_logs(store.logs, store.archive, _as_of(args), timedelta(hours=args.retention_hours))
+    """Move old days from the log table to the archive, and list the folders that this made obsolete."""
+    with _listing_newly_obsolete(store):
+        maintenance.archive_old_logs(store.logs, store.archive, _as_of(args), timedelta(hours=args.retention_hours))
+
+
+@_command("maintain", *_INPUT, "--as-of", "--retention-hours")
+def _maintain(store: Store, args: Namespace) -> None:
+    """Ingest, archive and compact, and list the folders that this made obsolete."""
+    envelopes, retention = _envelopes(store, args.source, args), timedelta(hours=args.retention_hours)
+    with _listing_newly_obsolete(store):
+        maintenance.maintain_log_store(envelopes, store, _as_of(args), retention)
 
 
 @_command("obsolete")
@@ -233,13 +269,14 @@ def _incident(store: Store, args: Namespace) -> DataFrame:
     return reports.get_incident(store.incidents.current(), args.id)
 
 
-@_command("report", "name", "--as-of", "--start", "--end", "--output")
+@_command("report", "name", "--as-of", "--start", "--end", "--include-future", "--output")
 def _report(store: Store, args: Namespace) -> DataFrame:
     """Run a report on the incidents and on the logs of a period."""
     inputs = {
         "logs": lambda: store.logs.scan(Period(args.start, args.end)),
         "incidents": store.incidents.current,
         "as_of": lambda: _as_of(args),
+        "include_future": lambda: args.include_future,
     }
     wanted = inspect.signature(REPORTS[args.name]).parameters
     return REPORTS[args.name](**{name: load() for name, load in inputs.items() if name in wanted})
@@ -269,35 +306,46 @@ def _stream_ingest_once(store: Store, args: Namespace) -> StreamingQuery:
     return stream_ingest_once(_stream(store, args, schemas.BROKER_MESSAGE), store, _progress(store, args))
 
 
-@_command("stream-incidents", *_INPUT, "--detector", "--every")
+@_command("stream-all", *_INPUT, "messages", "--detector", "--every", "--patience-minutes", "--feeds-ended")
+def _stream_all(store: Store, args: Namespace) -> None:
+    """Store push envelopes and pulled messages as they arrive, and open incidents from the stored rows."""
+    envelopes = _stream(store, args, schemas.ENVELOPE)
+    messages = stream_input(store.spark, args.messages, schemas.BROKER_MESSAGE, args.format)
+    patience = None if args.patience_minutes is None else timedelta(minutes=args.patience_minutes)
+    timing = {"interval": args.every, "patience": patience, "feeds_ended": args.feeds_ended}
+    if stream_ingest_to_incidents(envelopes, messages, store, DETECTORS[args.detector], **timing):
+        store.spark.streams.awaitAnyTermination()
+
+
+@_command("stream-incidents", "--detector", "--every")
 def _stream_incidents(store: Store, args: Namespace) -> StreamingQuery:
-    """Open incidents every minute from arriving log envelopes."""
+    """Open incidents every minute from the rows that are added to the log table."""
     progress = _progress(store, args, args.detector)
-    return stream_incidents(_arriving_logs(store, args), store, progress, DETECTORS[args.detector])
+    return stream_incidents(store.logs, store, progress, DETECTORS[args.detector])
 
 
-@_command("stream-monitor", "check", *_INPUT, "--every")
+@_command("stream-monitor", "check", "--every")
 def _stream_monitor(store: Store, args: Namespace) -> StreamingQuery:
-    """Record alerts or dashboard readings every minute from arriving log envelopes."""
+    """Record alerts or dashboard readings every minute from the rows that are added to the log table."""
     monitor, output = {
         "latency": (monitor_for(rules.LATENCY_RULE), store.latency_alerts),
         "novelty": (monitor_for(rules.NOVELTY_RULE), store.novelty_alerts),
         "overview": (OverviewMonitor(), store.overview_history),
     }[args.check]
-    return stream_monitor(_arriving_logs(store, args), monitor, output.append, _progress(store, args, args.check))
+    return stream_monitor(store.logs, monitor, output.append, _progress(store, args, args.check))
 
 
-@_command("stream-bursts", *_INPUT, "--every")
+@_command("stream-bursts", "--every")
 def _stream_bursts(store: Store, args: Namespace) -> StreamingQuery:
-    """Keep the table of error bursts current from arriving log envelopes."""
-    return stream_error_bursts(_arriving_logs(store, args), store, _progress(store, args))
+    """Keep the table of error bursts current as rows are added to the log table."""
+    return stream_error_bursts(store.logs, store, _progress(store, args))
 
 
-@_command("stream-evidence", *_INPUT, "--as-of", "--every")
+@_command("stream-evidence", "--as-of", "--every")
 def _stream_evidence(store: Store, args: Namespace) -> StreamingQuery:
-    """Count arriving log envelopes toward the incidents that are stored when the job starts."""
+    """Count the rows of the log table toward the incidents that are stored when the job starts."""
     known = store.incidents.current()
-    return stream_incident_evidence(_arriving_logs(store, args), known, store, _progress(store, args), _as_of(args))
+    return stream_incident_evidence(store.logs, known, store, _progress(store, args), _as_of(args))
 
 
 @_command("stream-analysis", "--requests", "--format", *_MODEL, "--every")
@@ -324,7 +372,9 @@ def _analyst(store: Store, args: Namespace) -> Analyst:
         return model_analyst(pkgutil.resolve_name(args.model), tasks=args.model_tasks)
     if args.precedents:
         return precedent_analyst(store.logs.read(), store.incidents.current(), _as_of(args))
-    return quoting_analyst
+    if args.quote_errors:
+        return quoting_analyst
+    raise SystemExit("Choose an analyst, such as a --model: analysed incidents are no longer pending")
 
 
 def _envelopes(store: Store, path: str, args: Namespace) -> DataFrame:
@@ -339,8 +389,12 @@ def _stream(store: Store, args: Namespace, schema: StructType) -> DataFrame:
     return stream_input(store.spark, args.source, schema, args.format)
 
 
-def _arriving_logs(store: Store, args: Namespace) -> DataFrame:
-    return accepted(check_log_envelopes(_stream(store, args, schemas.ENVELOPE)))
+@contextmanager
+def _listing_newly_obsolete(store: Store) -> Iterator[None]:
+    before = set(store.obsolete_folders())
+    yield
+    for folder in sorted(set(store.obsolete_folders()) - before):
+        print(folder)
 
 
 def _progress(store: Store, args: Namespace, *variant: str) -> Progress:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -130,3 +131,11 @@ class Period:
 
 
 ALL_TIME = Period()
+
+
+def within_any(ts: Column, periods: Sequence[Period]) -> Column:
+    """Whether ``ts`` lies in one of the periods, as a shallow condition that Parquet statistics can answer."""
+    if len(periods) <= 1:
+        return periods[0].contains(ts) if periods else F.lit(False)
+    half = len(periods) // 2
+    return within_any(ts, periods[:half]) | within_any(ts, periods[half:])

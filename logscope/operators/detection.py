@@ -29,6 +29,7 @@ from logscope.rules import (
 from logscope.schemas import ANOMALY, ERROR_SPIKE, LATENCY_SPIKE, NOVEL_SIGNATURE, TIME, record
 
 _ZERO_WHEN_ABSENT = ["error_count", "total_requests", "current_error_rate", "baseline_error_rate"]
+_SIZE_OF_A_FINDING = ("error_count", "current_p95", "occurrence_count")
 
 
 def error_window_stats(
@@ -206,6 +207,12 @@ def to_anomalies(*findings: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (rows.to(schema) for rows in findings)).fillna(0, _ZERO_WHEN_ABSENT)
 
 
+def worst_first(findings: DataFrame) -> DataFrame:
+    """Findings or anomalies by type, and within it from the most errors, slowest percentile or most occurrences."""
+    figures = [F.desc_nulls_last(name) for name in _SIZE_OF_A_FINDING if name in findings.columns]
+    return findings.orderBy("anomaly_type", *figures, *map(F.asc_nulls_last, ["service", *findings.columns]))
+
+
 def detect_anomalies(
     logs: DataFrame, as_of: datetime, rules: Sequence[Rule], *, include_future: bool = False
 ) -> DataFrame:

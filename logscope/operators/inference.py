@@ -44,7 +44,8 @@ def run_model(
     """Add the model's ``answer`` to each ``prompt``, and ``call_error`` where it raised instead.
 
     A model that returns nothing gives an empty answer, which is not a failed call. Calls mostly wait for the
-    network, so each task keeps ``calls_per_task`` in flight; set ``tasks`` to fit their product to a rate limit.
+    network, so each task keeps ``calls_per_task`` in flight. Prompts are dealt evenly to ``tasks``, by default one per
+    core of the cluster; choose the two numbers so that their product fits a rate limit.
     """
     ship_code_with_tasks()
     settings = asdict(sampling)
@@ -61,7 +62,7 @@ def run_model(
             for batch in batches:
                 yield pd.DataFrame(list(pool.map(ask, batch)), columns=["answer", "call_error"])
 
-    spread = prompts if tasks is None else prompts.repartition(tasks)
+    spread = prompts.repartition(tasks or prompts.sparkSession.sparkContext.defaultParallelism)
     # Marked as non-deterministic so that the optimizer never makes two calls out of one.
     replied = spread.withColumn("_reply", replies.asNondeterministic()("prompt"))
     return replied.select(*prompts.columns, "_reply.answer", "_reply.call_error")

@@ -19,10 +19,13 @@ def log_count(logs: DataFrame) -> DataFrame:
     return logs.agg(F.count("*").alias("log_count"))
 
 
-def overview_metrics(logs: DataFrame, as_of: datetime) -> DataFrame:
-    """One row for the fleet's last hour: ``total_logs``, ``total_errors``, ``error_rate`` and ``avg_latency``."""
+def overview_metrics(logs: DataFrame, as_of: datetime, *, include_future: bool = False) -> DataFrame:
+    """One row for the fleet's last hour: ``total_logs``, ``total_errors``, ``error_rate`` and ``avg_latency``.
+
+    With ``include_future``, rows from clocks that run ahead of ``as_of`` count too.
+    """
     total, errors = F.count("*"), F.count_if(is_error())
-    return _last_minutes(logs, as_of, OVERVIEW_MINUTES).agg(
+    return _last_minutes(logs, as_of, OVERVIEW_MINUTES, include_future).agg(
         total.alias("total_logs"),
         errors.alias("total_errors"),
         F.try_divide(errors, total).alias("error_rate"),
@@ -62,14 +65,16 @@ def dashboard_snapshot(logs: DataFrame, incidents: DataFrame, as_of: datetime, l
     return health_summary(overview_metrics(logs, as_of)).withColumn("incident_ids", ids.scalar())
 
 
-def service_severity_breakdown(logs: DataFrame, as_of: datetime, minutes: int = 10) -> DataFrame:
+def service_severity_breakdown(
+    logs: DataFrame, as_of: datetime, minutes: int = 10, *, include_future: bool = False
+) -> DataFrame:
     """Log count and mean latency per service and severity over the last minutes, numbered from the largest.
 
     A group's position is the number of larger groups plus its place among those of its size. So only the distinct
     sizes are sorted in one task, and n rows have fewer than sqrt(2n) of those.
     """
     groups = (
-        _last_minutes(logs, as_of, minutes)
+        _last_minutes(logs, as_of, minutes, include_future)
         .groupBy("service", "severity")
         .agg(F.count("*").alias("log_count"), F.avg("latency_ms").alias("avg_latency"))
     )
@@ -121,6 +126,6 @@ def incident_daily_report(incidents: DataFrame) -> DataFrame:
     )
 
 
-def _last_minutes(logs: DataFrame, as_of: datetime, minutes: int) -> DataFrame:
+def _last_minutes(logs: DataFrame, as_of: datetime, minutes: int, include_future: bool) -> DataFrame:
     """The rows of the minutes before ``as_of``. Unlike the detectors, reports exclude the first instant too."""
-    return during(logs, Period(as_of - timedelta(minutes=minutes, microseconds=-1), as_of))
+    return during(logs, Period(as_of - timedelta(minutes=minutes, microseconds=-1), None if include_future else as_of))

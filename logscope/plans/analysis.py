@@ -1,7 +1,8 @@
 """The analysis jobs: gather evidence, ask an analyst and merge the answers into the incident table."""
 
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from logscope.functions.times import instant, utc_date
 from logscope.operators import analysis, traces
-from logscope.operators.evidence import collect_evidence
-from logscope.operators.incidents import count_requests, incident_windows
+from logscope.operators.evidence import collect_evidence, evidence_changes
+from logscope.operators.incidents import announcements, count_requests, incident_windows
 from logscope.operators.inference import Analyst, TextModel, model_analyst
 from logscope.schemas import COMPLETED, FAILED, PENDING, TEXT, record
-from logscope.session import materialize
-from logscope.sources.log_table import DayRanges, LogTable
+from logscope.session import materialize, new_work_folder
+from logscope.sources import files
+from logscope.sources.log_table import DayRanges, Logs, LogTable
 from logscope.sources.store import Store
 from logscope.sources.tables import AppendTable
 
@@ -22,24 +24,40 @@ CALL_FAILED = "CALL_FAILED"
 NOT_FOUND = "NOT_FOUND"
 SKIPPED = "SKIPPED"
 
-Logs = DataFrame | LogTable
+_CALLS_PER_CORE_AND_WAVE = 2000
+_REQUEUED = "requeued"
 
 
-def ask_once(questions: DataFrame, analyst: Analyst, answers: AppendTable, calls_per_load: int = 100_000) -> DataFrame:
+def ask_once(
+    questions: DataFrame, analyst: Analyst, answers: AppendTable, calls_per_load: int | None = None
+) -> DataFrame:
     """Add ``answer`` and ``call_error`` to ``questions``, asking only those that have no stored answer.
 
     A question is identified by ``id`` and ``question_key``. Replies are stored before anything reads them, so neither
-    a later action nor a restart pays for a call again, and a stop loses at most about ``calls_per_load`` of them.
-    A failed call is stored too, but is tried again the next time.
+    a later action nor a restart pays for a call again. They are stored in waves of about ``calls_per_load``, by default
+    2,000 per core, which is what a stop can lose. A failed call is stored too, but is tried again the next time.
     """
     key = ["id", "question_key"]
     questions = materialize(questions)
-    earlier = answers.read().where(F.isnotnull("answer")).join(questions, key, "left_semi").dropDuplicates(key)
-    unanswered = questions.join(earlier, key, "left_anti")
-    waves = math.ceil(unanswered.count() / calls_per_load)
-    wave_of = F.pmod(F.xxhash64("id"), F.lit(waves))
-    loads = [answers.append(analyst(unanswered.where(wave_of == wave))) for wave in range(waves)]
-    return questions.join(earlier.unionByName(answers.read(loads)).select(*key, "answer", "call_error"), key)
+    answered = answers.read().where(F.isnotnull("answer")).select(*key, "answer", "call_error")
+    earlier = materialize(answered.join(questions, key, "left_semi").dropDuplicates(key))
+    size = calls_per_load or _CALLS_PER_CORE_AND_WAVE * answers.spark.sparkContext.defaultParallelism
+    loads = [answers.append(analyst(wave)) for wave in _waves(questions.join(earlier, key, "left_anti"), size)]
+    return questions.join(earlier.union(answers.read(loads).select(earlier.columns)), key)
+
+
+def _waves(questions: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Split questions into parts. Several are written to a folder each, so that a wave reads only its own."""
+    spark, count = questions.sparkSession, math.ceil(questions.count() / size)
+    if count == 1:
+        yield questions
+    elif count > 1:
+        queue = new_work_folder(spark)
+        numbered = questions.withColumn("wave", F.pmod(F.xxhash64("id"), F.lit(count)))
+        numbered.hint("rebalance", "wave").write.partitionBy("wave").parquet(queue)
+        for name in files.list_names(spark, queue):
+            if name.startswith("wave="):
+                yield spark.read.schema(questions.schema).parquet(f"{queue}/{name}")
 
 
 def answer_prompts(prompts: DataFrame, model: TextModel, answers: AppendTable) -> DataFrame:
@@ -55,8 +73,7 @@ def analyze(incidents: DataFrame, logs: Logs, store: Store, analyst: Analyst, as
     CALL_FAILED, which leaves the incident as it was. An answer belongs to one revision of its incident: it is reused
     until it has been merged, and a later analysis asks afresh.
     """
-    rows = logs.read_days(_days_spanned(incidents, as_of)) if isinstance(logs, LogTable) else logs
-    evidence = collect_evidence(rows, incidents, as_of, keep=["revision"])
+    evidence = collect_evidence(_logs_for(incidents, logs, as_of), incidents, as_of, keep=["revision"])
     questions = analysis.analysis_prompts(evidence).withColumns(
         {"question_key": F.col("revision").cast("string"), "top_message": F.get("top_errors", 0)["message"]}
     )
@@ -117,6 +134,31 @@ def update_impacted_services(logs: DataFrame, store: Store, as_of: datetime) ->
     return reach
 
 
+def requeue_stale_analyses(logs: Logs, store: Store, as_of: datetime) -> DataFrame:
+    """Send the completed incidents whose main errors were changed by late logs back to the analyzer.
+
+    They become PENDING and keep their analysis until it is replaced. Events follow the update, because the analyzer
+    skips completed incidents; those that a stopped run still owes are published too. Returns the
+    :func:`~logscope.operators.evidence.evidence_changes` of all analyses that were completed before ``as_of``.
+    """
+    analysed = (F.col("ai_status") == COMPLETED) & (F.col("updated_at") < instant(as_of))
+    completed = materialize(store.incidents.current().where(analysed))
+    changes = materialize(evidence_changes(_logs_for(completed, logs, as_of), completed, as_of))
+    stale = store.incidents.current(among=changes.where("new_groups > 0"))
+    requeued = stale.withColumns({"ai_status": F.lit(PENDING), "updated_at": instant(as_of)})
+    store.incidents.upsert(requeued, f"{_REQUEUED}.{uuid.uuid4().hex}")
+
+    announced = {load.name for load in store.events.loads()}
+    for load in store.incidents.loads():
+        if load.name.startswith(f"{_REQUEUED}.") and load.name not in announced:
+            store.events.append(announcements(store.incidents.read([load]), F.col("updated_at")), load.name)
+    return changes
+
+
+def _logs_for(incidents: DataFrame, logs: Logs, as_of: datetime) -> DataFrame:
+    return logs.read_days(_days_spanned(incidents, as_of)) if isinstance(logs, LogTable) else logs
+
+
 def _days_spanned(incidents: DataFrame, as_of: datetime) -> DayRanges:
     """The days that hold the incidents' logs. One row is collected per day on which any of them starts."""
     by_first_day = incident_windows(incidents, as_of).groupBy(utc_date("start_ts")).agg(F.max(utc_date("end_ts")))

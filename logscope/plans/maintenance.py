@@ -1,32 +1,42 @@
 """Upkeep of the log table: loading, re-signing, rolling up, compacting and archiving."""
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.functions.times import Period, in_utc, start_of_day, utc_date
+from logscope.functions.times import SECOND, Period, in_utc, slot_number, start_of_day, utc_date, within_any
 from logscope.operators.rollups import add_rollups, distinct_records, minute_rollup
 from logscope.operators.signatures import error_signatures
+from logscope.plans.ingest import ingest_logs
 from logscope.rules import NOVELTY_RULE
-from logscope.session import materialize
+from logscope.schemas import STORED_LOG
+from logscope.session import materialize, session_setting
 from logscope.sources.log_table import LogTable
-from logscope.sources.tables import KeyedTable
+from logscope.sources.store import Store
+from logscope.sources.tables import KeyedTable, no_rows
 
 _ONE_DAY = timedelta(days=1)
-_ARCHIVED = "archived"
+_LEAVING = "leaving"
+# A second with more rows than this may be a storm of copies of one record. So many such seconds are looked for.
+_STORM_ROWS, _STORMS = 500_000, 1000
+
+
+def days_of(rows: DataFrame, time: str) -> list[Period]:
+    """The UTC days that occur in a column of times, oldest first. One row per day is collected."""
+    days = sorted(day for (day,) in rows.select(utc_date(time)).distinct().collect())
+    return [Period(start_of_day(day), None if day == date.max else start_of_day(day + _ONE_DAY)) for day in days]
 
 
 def daily_loads(logs: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """Split a finished export of logs by the UTC day of ``ingested_at``, oldest first, with a load name for each.
 
-    One row per day is collected. Each load is a range filter, which skips the files and row groups of other days.
+    Each load is a range filter, which skips the files and row groups of other days.
     """
-    days = logs.select(utc_date("ingested_at")).distinct().collect()
-    for (day,) in sorted(days):
-        arrived = Period(start_of_day(day), start_of_day(day + _ONE_DAY))
-        yield f"ingested.{day}", logs.where(arrived.contains(F.col("ingested_at")))
+    for day in days_of(logs, "ingested_at"):
+        yield f"ingested.{day.start.date()}", logs.where(day.contains(F.col("ingested_at")))
 
 
 def resign_logs(logs: DataFrame, target: LogTable) -> DataFrame:
@@ -42,10 +52,11 @@ def resign_logs(logs: DataFrame, target: LogTable) -> DataFrame:
 def merge_minute_rollup(logs: DataFrame, rollup: KeyedTable, load: str) -> None:
     """Add one named load of logs to the per-minute rollup. A load that was merged before changes nothing.
 
-    Only the minutes that the load touches are rewritten, so a late row corrects its own minute at little cost.
+    Only the days that the load touches are read and only its minutes are rewritten, so a late row costs little.
     """
     added = materialize(minute_rollup(logs))
-    rollup.upsert(add_rollups(rollup.current(among=added), added), load)
+    stored = rollup.current(among=added, where=within_any(F.col("minute"), days_of(added, "minute")))
+    rollup.upsert(add_rollups(stored, added), load)
 
 
 def update_minute_rollup(table: LogTable, rollup: KeyedTable) -> None:
@@ -58,14 +69,34 @@ def update_minute_rollup(table: LogTable, rollup: KeyedTable) -> None:
 
 def compact_into(logs: DataFrame, target: LogTable) -> None:
     """Fill a new log table with the distinct records of ``logs``, in few files per day."""
-    target.append(_compacted(logs), "compacted")
+    with _large_files(target):
+        target.append(compacted(logs), "compacted")
 
 
 def compact_days(table: LogTable, first: date = date.min, last: date = date.max) -> None:
-    """Compact a range of days in place. Readers see the old files until the new ones are complete."""
-    loads = table.loads()
-    if loads:
-        table.replace_days(first, last, loads[-1].sequence, _compacted(table.read_days([(first, last)], loads)))
+    """Compact a range of days in place. Readers see the old files until the new ones are complete.
+
+    Days that a stopped job has begun to archive are left alone, because the archive may hold their rows already.
+    """
+    if move := _unfinished_move(table):
+        first = max(first, move[0] + _ONE_DAY)
+    if (loads := table.loads()) and first <= last:
+        with _large_files(table):
+            table.replace_days(first, last, loads[-1].sequence, compacted(table.read_days([(first, last)], loads)))
+
+
+def compacted(logs: DataFrame) -> DataFrame:
+    """The distinct records in even, sorted ranges of time, so that scans can skip most files of a day.
+
+    Copies share their time and so their range, and the rows are shuffled only once. Storms of copies, which would all
+    meet in one task, are merged where they are read first.
+    """
+    rows, second = logs.to(STORED_LOG), slot_number("ts", SECOND)
+    busiest = rows.groupBy(second).count().where(F.col("count") > _STORM_ROWS).orderBy(F.desc("count"))
+    if storms := [number for number, _ in busiest.take(_STORMS)]:
+        rows = rows.where(~second.isin(storms)).union(distinct_records(rows.where(second.isin(storms))).to(STORED_LOG))
+    records = distinct_records(rows.repartitionByRange("ts", "service", "trace_id", "latency_ms"))
+    return records.withColumn("log_date", utc_date("ts")).sortWithinPartitions("log_date", "ts")
 
 
 def archive_old_logs(
@@ -73,27 +104,48 @@ def archive_old_logs(
 ) -> None:
     """Move the days that ended at least ``retention`` ago, by default the longest look-back, to the archive.
 
-    The rows are committed to the archive first, under a name that says which they are, and only then dropped from
-    the live table. A run that was stopped in between is finished by the next one. A row that arrives for an archived
-    day later stays live until the next run. The dropped files are listed by ``live.obsolete_folders()``.
+    The live table first notes which rows are leaving. They are then committed to the archive, and only then dropped.
+    A run that was stopped in between is finished by the next one. A row that arrives for an archived day later stays
+    live until the next run. The dropped files are listed by ``live.obsolete_folders()``.
     """
-    _drop_last_archived(live, archive)
+    _finish_move(live, archive)
     last = (in_utc(as_of) - retention).date() - _ONE_DAY
-    loads = live.loads()
-    old = live.read_days([(date.min, last)], loads)
-    if not old.isEmpty():
-        archive.append(old, f"{_ARCHIVED}.{last}.{loads[-1].sequence}")
-        _drop_last_archived(live, archive)
+    if not live.read_days([(date.min, last)]).isEmpty():
+        live.append(no_rows(live.spark, STORED_LOG), f"{_LEAVING}.{last}.{live.loads()[-1].sequence}")
+        _finish_move(live, archive)
+
+
+def maintain_log_store(
+    envelopes: DataFrame, store: Store, as_of: datetime, retention: timedelta = NOVELTY_RULE.lookback
+) -> None:
+    """One cycle of upkeep: ingest the new deliveries received before ``as_of``, archive old days and merge copies.
+
+    Only days with new rows are rewritten, in either tier. So a late row for an archived day is merged with its copies
+    in the archive, and repeating a cycle changes no row.
+    """
+    ingest_logs(envelopes.where(Period(end=as_of).contains(F.col("received_at"))), store)
+    archive_old_logs(store.logs, store.archive, as_of, retention)
+    for table in (store.logs, store.archive):
+        for first, last in table.changed_days():
+            compact_days(table, first, last)
+
+
+def _unfinished_move(live: LogTable) -> tuple[date, int] | None:
+    """The last day and the last load of the rows that are noted as leaving but have not been dropped."""
+    notes = [load.name.split(".") for load in live.loads() if load.name.startswith(f"{_LEAVING}.")]
+    if not notes:
+        return None
+    move = date.fromisoformat(notes[-1][1]), int(notes[-1][2])
+    return None if live.has_replaced(date.min, *move) else move
 
 
-def _drop_last_archived(live: LogTable, archive: LogTable) -> None:
-    moves = [load.name.split(".") for load in archive.loads() if load.name.startswith(f"{_ARCHIVED}.")]
-    if moves:
-        _, last, through = moves[-1]
-        live.replace_days(date.min, date.fromisoformat(last), int(through))
+def _finish_move(live: LogTable, archive: LogTable) -> None:
+    if move := _unfinished_move(live):
+        last, through = move
+        old = live.read_days([(date.min, last)], [load for load in live.loads() if load.sequence <= through])
+        archive.append(old, f"archived.{last}.{through}")
+        live.replace_days(date.min, last, through)
 
 
-def _compacted(logs: DataFrame) -> DataFrame:
-    """Distinct records in evenly sized parts of one day each, sorted so that scans can skip row groups."""
-    records = distinct_records(logs).withColumn("log_date", utc_date("ts"))
-    return records.hint("rebalance", "log_date").sortWithinPartitions("log_date", "ts")
+def _large_files(table: LogTable) -> AbstractContextManager:
+    return session_setting(table.spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")

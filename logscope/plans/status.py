@@ -6,15 +6,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.functions.logs import during
-from logscope.functions.times import Period, from_micros, instant
+from logscope.functions.logs import during, is_error
+from logscope.functions.measures import counted
+from logscope.functions.times import MINUTE, Period, from_micros, instant, shifted
+from logscope.operators.detection import recent_error_stats
 from logscope.operators.incidents import with_defaults
+from logscope.operators.intervals import WINDOW, WindowJoin, distinct_windows, merge_windows
 from logscope.operators.replay import incident_recovery
 from logscope.rules import ERROR_RULE, ErrorSpikeRule
 from logscope.schemas import ERROR_SPIKE, INCIDENT_STATES, OPEN, RESOLVED
 from logscope.session import materialize
 from logscope.sources.store import Store
 
+# An error rate that never counts as recovered, even if the fault is older than its first incident.
+_MOSTLY_FAILING = 0.5
+
 
 def set_status(ids: Sequence[str], status: str, store: Store, as_of: datetime) -> None:
     """Give the incidents with these ids a new status. Unknown ids are ignored."""
@@ -24,23 +30,50 @@ def set_status(ids: Sequence[str], status: str, store: Store, as_of: datetime) -
 
 
 def resolve_recovered_incidents(
-    logs: DataFrame, store: Store, as_of: datetime, rule: ErrorSpikeRule = ERROR_RULE
+    logs: DataFrame,
+    store: Store,
+    as_of: datetime,
+    rule: ErrorSpikeRule = ERROR_RULE,
+    min_requests: int = 5,
+    tolerance: float = 1.5,
 ) -> DataFrame:
-    """Resolve the OPEN error spikes after which the detector has fallen silent, and return when it did.
+    """Resolve the OPEN error spikes whose service is seen to work again, and return when their detector fell silent.
 
-    Incidents that somebody has acknowledged are left to them. Logs are read only from the oldest open spike on.
+    Silence alone proves nothing: it also follows when the baseline absorbs a fault, or when the service dies. So the
+    recent window must also hold ``min_requests``, at an error rate that is quiet by the ``rule`` or within
+    ``tolerance`` times the rate before the trouble began. Incidents that somebody has acknowledged are left to them.
     """
-    is_open_spike = (F.col("status") == OPEN) & (F.col("anomaly_type") == ERROR_SPIKE)
-    spikes = materialize(with_defaults(store.incidents.current(), as_of).where(is_open_spike))
-    oldest = spikes.agg(F.min(F.unix_micros("end_ts"))).first()[0]
+    spikes = materialize(with_defaults(store.incidents.current(), as_of).where(F.col("anomaly_type") == ERROR_SPIKE))
+    still_open = spikes.where(F.col("status") == OPEN)
+    oldest = still_open.agg(F.min(F.unix_micros("end_ts"))).first()[0]
     needed = Period(as_of if oldest is None else from_micros(oldest), as_of).extended_back(rule.lookback)
+    rate = F.col("recent_rate")
     recovered = materialize(
-        incident_recovery(during(logs, needed), spikes, as_of, rule).where(F.col("recovered_at") <= instant(as_of))
+        incident_recovery(during(logs, needed), still_open, as_of, rule)
+        .where(F.col("recovered_at") <= instant(as_of))
+        .join(_rates_before_trouble(logs, spikes, rule), "id")
+        .join(recent_error_stats(logs, as_of, rule).where(F.col("recent_requests") >= min_requests), "service")
+        .where((rate < rule.quiet_rate) | ((rate <= F.col("usual_rate") * tolerance) & (rate < _MOSTLY_FAILING)))
+        .select("id", "recovered_at", "firing_minutes", "duration_seconds", "usual_rate", "recent_rate")
     )
     _store_status(store.incidents.current(among=recovered), RESOLVED, store, as_of)
     return recovered
 
 
+def _rates_before_trouble(logs: DataFrame, spikes: DataFrame, rule: ErrorSpikeRule) -> DataFrame:
+    """Each open spike's ``usual_rate``: that of the last look-back before it in which its service had no spike."""
+    lookback = rule.lookback_minutes * MINUTE
+    upright = spikes.withColumn("end_ts", F.greatest("start_ts", "end_ts"))
+    troubles = WindowJoin(merge_windows(upright, ["service"], {}, gap=lookback))
+    starts = spikes.where(F.col("status") == OPEN).select("id", "service", F.col("start_ts").alias("ts"))
+    before = troubles.pairs(starts).withColumns(
+        {"start_ts": shifted("start_ts", -lookback), "end_ts": shifted("start_ts", -1)}
+    )
+    totals = distinct_windows(before, 10).aggregate(logs, {"requests": counted(), "errors": counted(is_error())})
+    usual_rate = (F.col("errors") / F.col("requests")).alias("usual_rate")
+    return before.join(totals, WINDOW, "left").select("id", "service", usual_rate)
+
+
 def _store_status(incidents: DataFrame, status: str, store: Store, as_of: datetime) -> None:
     changed = incidents.where(~F.col("status").eqNullSafe(status))
     store.incidents.upsert(changed.withColumns({"status": F.lit(status), "updated_at": instant(as_of)}))

@@ -92,6 +92,13 @@ def stream_analysis(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
     return store.incidents.current().join(asked, "id", "left").select("id", "top_message", *ANALYSIS_COLUMNS)
 
 
+def requeue_stale_analyses(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How late logs changed the errors behind each completed analysis, and its state after requeueing the stale."""
+    store = store_with_incidents(spark, folder)
+    changes = jobs.requeue_stale_analyses(logs(spark, folder), store, as_of)
+    return changes.join(store.incidents.current().select("id", "ai_status", "updated_at"), "id")
+
+
 def envelopes_to_analyses(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The incidents that the log envelopes alone lead to, each summarised by its commonest error."""
     store = empty_store(spark)

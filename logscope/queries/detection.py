@@ -44,8 +44,9 @@ def error_spikes(
     rule: ErrorSpikeRule = ERROR_RULE,
     include_future: bool = False,
 ) -> DataFrame:
-    """The services whose error rate has at least doubled."""
-    return detection.error_spikes(logs(spark, folder), as_of, rule, include_future=include_future)
+    """The services whose error rate has at least doubled, those with the most errors first."""
+    spikes = detection.error_spikes(logs(spark, folder), as_of, rule, include_future=include_future)
+    return detection.worst_first(spikes)
 
 
 def error_spikes_strict(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -64,8 +65,8 @@ def latency_window_stats(spark: SparkSession, folder: str, as_of: datetime = AS_
 
 
 def latency_spikes(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The services whose 95th-percentile latency has at least doubled."""
-    return detection.latency_spikes(logs(spark, folder), as_of)
+    """The services whose 95th-percentile latency has at least doubled, the slowest first."""
+    return detection.worst_first(detection.latency_spikes(logs(spark, folder), as_of))
 
 
 def signature_window_stats(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -85,7 +86,7 @@ def known_signatures(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
 
 def novel_signatures(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Repeated errors that their service has not shown in the past day."""
-    return detection.novel_signatures(logs(spark, folder), as_of)
+    return detection.worst_first(detection.novel_signatures(logs(spark, folder), as_of))
 
 
 def to_anomalies(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

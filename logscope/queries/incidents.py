@@ -9,9 +9,18 @@ from logscope.operators.detection import detect_anomalies
 from logscope.operators.ingest import accepted, check_incident_envelopes
 from logscope.plans import detection as jobs
 from logscope.plans import status
-from logscope.queries.snapshot import AS_OF, empty_store, incidents, logs, messages, store_with_incidents, table
+from logscope.queries.snapshot import (
+    AS_OF,
+    empty_store,
+    incidents,
+    logs,
+    messages,
+    store_with_incidents,
+    table,
+    table_stream,
+)
 from logscope.rules import ALL_RULES
-from logscope.streaming import monitoring
+from logscope.streaming import live, monitoring
 from logscope.streaming.replay import replay_arrivals
 
 _SPIKE_COLUMNS = ("id", "service", "severity", "start_ts", "end_ts", "error_count", "current_rate", "baseline_rate")
@@ -81,6 +90,15 @@ def stream_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return store.incidents.current().join(before, "id", "left_anti").select(*_SPIKE_COLUMNS, "created_at")
 
 
+def stream_ingest_to_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The incidents added by streaming the pushed and the pulled logs into one table that the detector follows."""
+    store = store_with_incidents(spark, folder)
+    before = store.incidents.keys()
+    feeds = table_stream(spark, folder, "log_envelopes"), table_stream(spark, folder, "log_messages")
+    live.stream_ingest_to_incidents(*feeds, store, feeds_ended=True)
+    return store.incidents.current().join(before, "id", "left_anti").select(*_SPIKE_COLUMNS, "created_at")
+
+
 def resolve_recovered_incidents(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The status of every incident after resolving the open error spikes whose service has recovered."""
     store = store_with_incidents(spark, folder)

@@ -7,7 +7,7 @@ from logscope.queries.detection_sql import (
     ROLLING_ERROR_SPIKES,
     TO_ANOMALIES,
 )
-from logscope.queries.snapshot_sql import INCIDENTS_WITH_DEFAULTS, NOW, hash16
+from logscope.queries.snapshot_sql import ERRORS, INCIDENTS_WITH_DEFAULTS, NOW, hash16
 
 _TIME_FORMAT = "'%Y-%m-%dT%H:%M:%S.%f0Z'"
 _ID = hash16(f"service || '|' || strftime(window_start, {_TIME_FORMAT}) || '|' || anomaly_type")
@@ -92,6 +92,26 @@ UNION ALL SELECT id, 'bad_confidence' FROM incidents WHERE confidence < 0 OR con
 UNION ALL SELECT id, 'empty_analysis' FROM incidents WHERE ai_status = 'COMPLETED' AND coalesce(ai_summary, '') = ''"""
 
 RESOLVE_RECOVERED_INCIDENTS = f"""
+WITH {INCIDENTS_WITH_DEFAULTS},
+spikes AS (FROM filled WHERE anomaly_type = 'ERROR_SPIKE'),
+onsets AS (
+    SELECT DISTINCT service, start_ts AS onset FROM spikes s WHERE NOT EXISTS (
+        FROM spikes e WHERE e.service = s.service AND e.start_ts < s.start_ts
+        AND greatest(e.start_ts, e.end_ts) >= s.start_ts - INTERVAL 60 MINUTE)
+),
+usual AS (
+    SELECT o.service, onset, {ERRORS} / nullif(count(ts), 0) AS usual_rate FROM onsets o LEFT JOIN service_logs l
+    ON l.service = o.service AND ts >= onset - INTERVAL 60 MINUTE AND ts < onset GROUP BY ALL
+),
+recent AS (
+    SELECT service, {ERRORS} / count(*) AS rate FROM service_logs
+    WHERE ts >= {NOW} - INTERVAL 5 MINUTE AND ts < {NOW} GROUP BY service HAVING count(*) >= 5
+),
+recovered AS (
+    SELECT id, recovered_at FROM spikes s ASOF JOIN usual u ON u.service = s.service AND onset <= start_ts
+    JOIN recent r ON r.service = s.service JOIN ({INCIDENT_RECOVERY}) USING (id)
+    WHERE status = 'OPEN' AND recovered_at <= {NOW} AND (rate < 0.05 OR rate <= usual_rate * 1.5 AND rate < 0.5)
+)
 SELECT i.id, if(r.id IS NULL, status, 'RESOLVED') AS status, if(r.id IS NULL, updated_at, {NOW}) AS updated_at,
        recovered_at
-FROM incidents i LEFT JOIN ({INCIDENT_RECOVERY}) r ON r.id = i.id AND status = 'OPEN' AND recovered_at <= {NOW}"""
+FROM incidents i LEFT JOIN recovered r ON r.id = i.id"""

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.operators import health, releases, reports, signatures, sketches
+from logscope.operators import budgets, health, releases, reports, signatures, sketches
 from logscope.queries.snapshot import AS_OF, incidents, logs
 
 
@@ -65,6 +65,11 @@ def endpoint_health(spark: SparkSession, folder: str) -> DataFrame:
     return health.endpoint_health(logs(spark, folder))
 
 
+def error_budgets(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour by hour, how much of its budgets for errors and for slow requests each service has spent."""
+    return budgets.error_budgets(logs(spark, folder))
+
+
 def silent_services(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The spells in which an active service stopped logging."""
     return health.silent_services(logs(spark, folder), as_of)

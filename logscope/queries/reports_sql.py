@@ -137,3 +137,24 @@ WINDOW members AS (PARTITION BY family)"""
 HEAVY_ERROR_MESSAGES = """
 SELECT message, count(*) AS occurrences, (sum(count(*)) OVER ())::BIGINT AS total_errors
 FROM service_logs WHERE severity = 'ERROR' GROUP BY message QUALIFY occurrences * 200 >= total_errors"""
+
+ERROR_BUDGETS = """
+WITH judged AS (
+    SELECT service, 'availability' AS objective, ts, severity = 'ERROR' AS is_bad FROM service_logs
+    UNION ALL SELECT service, 'latency', ts, latency_ms >= 5000 FROM service_logs WHERE latency_ms IS NOT NULL
+),
+hours AS (
+    SELECT service, objective, date_trunc('hour', ts) AS hour, count(*) AS requests, count(*) FILTER (is_bad) AS bad
+    FROM judged GROUP BY ALL
+),
+spans AS (
+    SELECT h.*, 20 * h.bad / h.requests AS burn_rate, 20 * sum(e.bad) / sum(e.requests) AS budget_used
+    FROM hours h JOIN hours e USING (service, objective)
+    WHERE e.hour BETWEEN h.hour - INTERVAL 23 HOUR AND h.hour GROUP BY ALL
+),
+runs AS (SELECT *, count(*) FILTER (budget_used <= 1) OVER (PARTITION BY service, objective ORDER BY hour) AS run
+         FROM spans)
+SELECT * EXCLUDE run,
+       if(budget_used > 1, min(hour) OVER (PARTITION BY service, objective, run, budget_used > 1), NULL)
+       AS overdrawn_since
+FROM runs"""

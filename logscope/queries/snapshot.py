@@ -20,6 +20,8 @@ TABLES = {
     "incidents": schemas.INCIDENT,
     "incident_envelopes": schemas.ENVELOPE,
     "model_responses": schemas.MODEL_RESPONSE,
+    "log_repairs": schemas.REPAIR,
+    "incident_repairs": schemas.REPAIR,
 }
 
 _FILES_PER_BATCH = 1000

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from logscope.functions.logs import is_error
 from logscope.functions.times import Period
 from logscope.plans import maintenance
-from logscope.queries.snapshot import AS_OF, empty_store, logs, store_with_logs
+from logscope.queries.snapshot import AS_OF, empty_store, logs, messages, store_with_logs
 from logscope.schemas import LOG_COLUMNS
+from logscope.sources.store import Store
 
 
 def write_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,10 +59,21 @@ def archive_old_logs(
     """Which ``tier`` holds each day of each service after the days beyond the retention were archived."""
     store = store_with_logs(spark, folder)
     maintenance.archive_old_logs(store.logs, store.archive, as_of, retention)
-    live = store.logs.read().withColumn("tier", F.lit("live"))
-    archived = store.archive.read().withColumn("tier", F.lit("archive"))
     return (
-        live.unionByName(archived)
+        _both_tiers(store)
         .groupBy("log_date", "service", "tier")
         .agg(F.count("*").alias("log_count"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
+
+
+def maintain_log_store(spark: SparkSession, folder: str, retention: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Every record and its ``tier`` after a cycle of upkeep at the end of each day on which envelopes arrived."""
+    store, envelopes = empty_store(spark), messages(spark, folder, "log_envelopes")
+    for day in maintenance.days_of(envelopes, "received_at"):
+        maintenance.maintain_log_store(envelopes, store, day.end, retention)
+    return _both_tiers(store).select("delivery_id", *LOG_COLUMNS, "log_date", "tier", "copies")
+
+
+def _both_tiers(store: Store) -> DataFrame:
+    live = store.logs.read().withColumn("tier", F.lit("live"))
+    return live.unionByName(store.archive.read().withColumn("tier", F.lit("archive")))

@@ -53,6 +53,9 @@ STORED_LOG = record(INGESTED_LOG, delivery_id=LONG, message_id=LONG, copies=LONG
 ENVELOPE = record(delivery_id=LONG, received_at=TIME, body=TEXT)
 BROKER_MESSAGE = record(message_id=LONG, published_at=TIME, payload=TEXT)
 DEAD_LETTER = record(source=TEXT, delivery_id=LONG, received_at=TIME, reason=TEXT, body=TEXT)
+REPAIR = record(repair_id=LONG, delivery_id=LONG, repaired_at=TIME, body=TEXT)
+REPAIR_ATTEMPT = record(REPAIR, source=TEXT, reason=TEXT)
+REPLAYED_LETTER = record(source=TEXT, delivery_id=LONG, replayed_at=TIME, incident_id=TEXT)
 
 ANOMALY = record(
     service=TEXT,

@@ -9,14 +9,15 @@ def _locate(spark: SparkSession, path: str):
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the entries in a folder; none if the folder does not exist."""
+    """The sorted names of the entries in a folder, hidden ones aside; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
     # Joined in the JVM, because a call from Python for each of many thousand entries would take seconds.
     listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+    names = (path.rpartition("/")[2] for path in listing.splitlines())
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -32,13 +33,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def create_text_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small new file. Fails if the path exists."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    """Write a small new file that appears whole or not at all. A stop may leave a hidden draft."""
+    folder, _, name = path.rpartition("/")
+    file_system, draft = _locate(spark, f"{folder}/.{name}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+    if not file_system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"Could not create {path}")
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.functions.logs import during
 from logscope.functions.times import Period, in_utc, utc_date
-from logscope.schemas import REQUIRED_LOG_COLUMNS, STORED_LOG, TEXT, record
-from logscope.session import session_setting
+from logscope.schemas import LONG, REQUIRED_LOG_COLUMNS, STORED_LOG, TEXT, record
 from logscope.sources import files
 from logscope.sources.tables import AppendTable, Load, no_rows
 
@@ -31,6 +31,7 @@ class LogTable(AppendTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_LOG)
+        self._replaced_deliveries = AppendTable(spark, f"{self.path}/_deliveries", record(delivery_id=LONG))
 
     def read(self, loads: Sequence[Load] | None = None) -> DataFrame:
         return self.read_days(_ALL_DAYS, loads)
@@ -48,17 +49,39 @@ class LogTable(AppendTable):
         rows = during(self.read_days([(first, last)]), period)
         return rows if service is None else rows.where(F.col("service") == service)
 
-    def additions(self) -> list[Load]:
-        """The loads that brought new rows, as opposed to replacing days."""
-        return [load for load in self.loads() if not load.name.startswith(f"{_REPLACEMENT}.")]
+    def additions(self, loads: Sequence[Load] | None = None) -> list[Load]:
+        """The loads, of all or of the given ones, that brought new rows as opposed to replacing days."""
+        return [load for load in (self.loads() if loads is None else loads) if not _is_replacement(load)]
+
+    def deliveries(self) -> DataFrame:
+        """The ``delivery_id`` of every row that was ever stored, also if it has been merged or dropped since."""
+        return self.read().select("delivery_id").union(self._replaced_deliveries.read())
+
+    def changed_days(self) -> list[tuple[date, date]]:
+        """The fewest ranges that hold all days with rows added since they were last replaced, and no other rows."""
+        loads = self.loads()
+        added = {f"load={load.tag}" for load in self.additions(loads)}
+        changed: dict[date, bool] = {}
+        for folder in (folder for folder, live in self._day_folders(_ALL_DAYS, loads) if live):
+            *_, partition, name = folder.split("/")
+            day = date.fromisoformat(partition.removeprefix("log_date="))
+            changed[day] = changed.get(day, False) or name in added
+        runs = (list(days) for is_changed, days in groupby(changed, changed.get) if is_changed)
+        return [(days[0], days[-1]) for days in runs]
+
+    def has_replaced(self, first: date, last: date, through: int) -> bool:
+        """Whether :meth:`replace_days` has been committed with these arguments."""
+        return any(load.name == _replacement(first, last, through) for load in self.loads())
 
     def replace_days(self, first: date, last: date, through: int, rows: DataFrame | None = None) -> Load:
         """Put ``rows``, or nothing, in the place of what the loads up to sequence ``through`` hold for these days.
 
-        Rows that later loads bring for the same days stay.
+        Rows that later loads bring for the same days stay. The delivery ids of the old rows are recorded first.
         """
-        rows = no_rows(self.spark, self.schema) if rows is None else rows
-        return self.append(rows, f"{_REPLACEMENT}.{first}.{last}.{through}")
+        name = _replacement(first, last, through)
+        old = self.read_days([(first, last)], [load for load in self.loads() if load.sequence <= through])
+        self._replaced_deliveries.append(old.where(F.isnotnull("delivery_id")), name)
+        return self.append(no_rows(self.spark, self.schema) if rows is None else rows, name)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no reader opens any more: replaced days and leftovers of stopped writes."""
@@ -67,7 +90,7 @@ class LogTable(AppendTable):
     def _day_folders(self, days: DayRanges, loads: Sequence[Load]) -> Iterator[tuple[str, bool]]:
         """Each data folder of the days, and whether it is part of the table. ISO dates compare as text."""
         sequences = {f"load={load.tag}": load.sequence for load in loads}
-        replacements = [load.name.split(".")[1:] for load in loads if load.name.startswith(f"{_REPLACEMENT}.")]
+        replacements = [load.name.split(".")[1:] for load in loads if _is_replacement(load)]
         for partition in files.list_names(self.spark, self.path):
             column, _, day = partition.partition("=")
             if column != "log_date" or not any(str(first) <= day <= str(last) for first, last in days):
@@ -85,10 +108,20 @@ class LogTable(AppendTable):
         }
         checked = rows.to(self.schema).withColumns(required)
         placed = checked.withColumns({"log_date": utc_date("ts"), "load": F.lit(load.tag)})
-        # Spark's default timestamp encoding carries no statistics, so a time filter could not skip row groups.
-        with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-            placed.write.partitionBy("log_date", "load").mode("append").parquet(self.path)
+        placed.write.partitionBy("log_date", "load").mode("append").parquet(self.path)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(record(self.schema, load=TEXT)).option("basePath", self.path)
         return reader.parquet(*folders).drop("load")
+
+
+# Log rows, or the table to read them from when they are needed.
+Logs = DataFrame | LogTable
+
+
+def _replacement(first: date, last: date, through: int) -> str:
+    return f"{_REPLACEMENT}.{first}.{last}.{through}"
+
+
+def _is_replacement(load: Load) -> bool:
+    return load.name.startswith(f"{_REPLACEMENT}.")

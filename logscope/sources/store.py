@@ -24,6 +24,8 @@ class Store:
         self.logs = LogTable(spark, at("logs"))
         self.archive = LogTable(spark, at("archive"))
         self.dead_letters = AppendTable(spark, at("dead_letters"), schemas.DEAD_LETTER)
+        self.repair_attempts = AppendTable(spark, at("repair_attempts"), schemas.REPAIR_ATTEMPT)
+        self.replayed_letters = AppendTable(spark, at("replayed_letters"), schemas.REPLAYED_LETTER)
 
         self.incidents = KeyedTable(spark, at("incidents"), schemas.INCIDENT, ["id"])
         self.events = JsonLinesTable(spark, at("events"), schemas.INCIDENT_EVENT)

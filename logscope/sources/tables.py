@@ -1,8 +1,8 @@
 """Tables in plain folders that a job can write to again after a stop, without doubling rows.
 
 Every write is a *load*: Spark writes it to a folder of its own, then a marker file in ``_loads`` commits it.
-Readers see only committed loads, and a load whose name is committed already is not written again. Nothing is ever
-overwritten, renamed or deleted, so this is as safe on an object store as on HDFS.
+Readers see only committed loads, and a load whose name is committed already is not written again. No data is ever
+overwritten, moved or deleted, so this is as safe on an object store as on HDFS.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logscope.schemas import LONG, record
+from logscope.session import session_setting
 from logscope.sources import files
 
+_LOADS_PER_BATCH = 1000
+
 
 class Load(NamedTuple):
     """One write to a table. ``attempt`` keeps it apart from the leftovers of a write that was stopped."""
@@ -66,6 +69,13 @@ class AppendTable:
         folders = [self._folder(load) for load in (self.loads() if loads is None else loads)]
         return self._read(folders) if folders else no_rows(self.spark, self.schema)
 
+    def stream_loads(self) -> DataFrame:
+        """A stream with the ``tag`` of each load, from the moment it is committed."""
+        markers = f"{self.path}/_loads"
+        files.make_folder(self.spark, markers)
+        arriving = self.spark.readStream.option("maxFilesPerTrigger", _LOADS_PER_BATCH).text(markers, wholetext=True)
+        return arriving.select(F.col("_metadata.file_name").alias("tag"))
+
     def obsolete_folders(self) -> list[str]:
         """Folders that no reader opens any more, such as the leftovers of stopped writes.
 
@@ -86,10 +96,16 @@ class AppendTable:
             if load.name == name:
                 return load
         load = Load(loads[-1].sequence + 1 if loads else 1, uuid.uuid4().hex[:12], name or "")
-        self._write(rows, load)
-        files.create_text_file(self.spark, self._marker(load), note)
+        # Spark's default timestamp encoding carries no statistics, so a time filter could not skip row groups.
+        with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+            self._write(rows, load)
+        # A marker is never empty, because a stream would skip it.
+        files.create_text_file(self.spark, self._marker(load), f"{note}\n")
         return load
 
+    def _note(self, load: Load) -> str:
+        return files.read_text_file(self.spark, self._marker(load))
+
     def _marker(self, load: Load) -> str:
         return f"{self.path}/_loads/{load.tag}"
 
@@ -125,8 +141,9 @@ class KeyedTable(AppendTable):
     """A table with one current row per key.
 
     An update appends the whole row with a higher ``revision``, so it costs as much as the rows it changes and not
-    as much as the table. Once many loads have piled up, the current rows are written as a snapshot that stands in
-    for them. Jobs may write at the same time as long as they do not update the same key.
+    as much as the table. Once many loads have piled up, their current rows are written as a snapshot that stands in
+    for them. An older snapshot joins in only when as many loads have followed it as it stands for, so a row is
+    rewritten a logarithmic number of times. Jobs may write at the same time unless they update the same key.
     """
 
     _SNAPSHOT = "snapshot"
@@ -136,9 +153,15 @@ class KeyedTable(AppendTable):
         self.key = list(key)
         self.max_loads = max_loads
 
-    def current(self, among: DataFrame | None = None, *, with_revision: bool = False) -> DataFrame:
-        """The latest row of every key, or only of the keys that occur in ``among``."""
-        latest = self._latest(self._needed(self.loads()), among)
+    def current(
+        self, among: DataFrame | None = None, *, where: Column | None = None, with_revision: bool = False
+    ) -> DataFrame:
+        """The latest row of every key, or only of the keys that occur in ``among``.
+
+        ``where`` is applied in the scan, which lets it skip files. Whenever it holds for a row, it must also hold for
+        all later rows of that key, as any condition on the key does.
+        """
+        latest = self._latest(self._needed(self.loads()), among, where)
         return latest if with_revision else latest.drop("revision")
 
     def keys(self) -> DataFrame:
@@ -160,8 +183,8 @@ class KeyedTable(AppendTable):
         self.append(rows.withColumn("revision", F.lit(len(self.loads()) + 1)), name)
         self._snapshot_if_due()
 
-    def _latest(self, loads: Sequence[Load], among: DataFrame | None = None) -> DataFrame:
-        rows = self.read(loads)
+    def _latest(self, loads: Sequence[Load], among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        rows = self.read(loads) if where is None else self.read(loads).where(where)
         if among is not None:
             rows = rows.join(among.select(*self.key), self.key, "left_semi")
         if len(loads) <= 1:
@@ -172,7 +195,7 @@ class KeyedTable(AppendTable):
     def _needed(self, loads: Sequence[Load]) -> list[Load]:
         """``loads`` without those that the latest snapshot stands in for, as listed in its marker."""
         snapshots = [load for load in loads if load.name.startswith(self._SNAPSHOT)]
-        covered = set(files.read_text_file(self.spark, self._marker(snapshots[-1])).split()) if snapshots else set()
+        covered = set(self._note(snapshots[-1]).split()) if snapshots else set()
         return [load for load in loads if load.tag not in covered]
 
     def _in_use(self, loads: Sequence[Load]) -> Sequence[Load]:
@@ -183,6 +206,16 @@ class KeyedTable(AppendTable):
     def _snapshot_if_due(self) -> None:
         loads = self.loads()
         needed = self._needed(loads)
-        if len(needed) > self.max_loads:
-            covered = "\n".join(load.tag for load in loads)
-            self._store(self._latest(needed), f"{self._SNAPSHOT}.{loads[-1].sequence}", covered)
+        if len(needed) <= self.max_loads:
+            return
+        newest, spared, start = loads[-1].sequence, [], 0
+        for load in needed:
+            if not load.name.startswith(self._SNAPSHOT) or load.sequence - start <= newest - load.sequence:
+                break
+            spared.append(load)
+            start = load.sequence
+        covered = "\n".join(load.tag for load in loads if load not in spared)
+        # The last part of a key is its time, if it has one. Files that are sorted by it can be skipped.
+        order = self.key[::-1]
+        rows = self._latest(needed[len(spared) :]).repartitionByRange(*order).sortWithinPartitions(*order)
+        self._store(rows, f"{self._SNAPSHOT}.{newest}", covered)

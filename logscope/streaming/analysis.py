@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from logscope.functions.times import instant
 from logscope.operators.inference import Analyst
 from logscope.operators.ingest import accepted, check_incident_envelopes, dead_letters, parse_incident_events
-from logscope.plans.analysis import Logs, analyze_requested
+from logscope.plans.analysis import analyze_requested
 from logscope.plans.ingest import INCIDENT_FEED
 from logscope.schemas import ENVELOPE
 from logscope.session import materialize, spread
+from logscope.sources.log_table import Logs
 from logscope.sources.store import Store
 from logscope.streaming.runner import Progress
 

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logscope.functions.logs import is_error
 from logscope.functions.times import MINUTE, shifted
 from logscope.operators.evidence import evidence_totals
 from logscope.operators.rollups import BURST_GAP_MINUTES, MIN_BURST_ERRORS, burst_fragments, fuse_bursts
 from logscope.session import materialize
+from logscope.sources.log_table import Logs
 from logscope.sources.store import Store
 from logscope.streaming.runner import Progress
 
 
 def stream_incident_evidence(
-    logs: DataFrame, incidents: DataFrame, store: Store, progress: Progress, as_of: datetime
+    logs: Logs, incidents: DataFrame, store: Store, progress: Progress, as_of: datetime
 ) -> StreamingQuery:
     """Keep the counts of each incident's logs current. Read them with :func:`current_evidence`."""
     totals = store.incident_evidence
@@ -26,7 +26,7 @@ def stream_incident_evidence(
         both = totals.current(among=added).unionByName(added)
         totals.upsert(both.groupBy("id").agg(*(F.sum(name).alias(name) for name in added.drop("id").columns)), load)
 
-    return progress.start(logs.select("service", "ts", "severity", "latency_ms", "ingested_at"), add)
+    return progress.follow(logs, ["service", "ts", "severity", "latency_ms", "ingested_at"], add)
 
 
 def current_evidence(store: Store) -> DataFrame:
@@ -36,7 +36,7 @@ def current_evidence(store: Store) -> DataFrame:
 
 
 def stream_error_bursts(
-    logs: DataFrame, store: Store, progress: Progress, gap_minutes: int = BURST_GAP_MINUTES
+    logs: Logs, store: Store, progress: Progress, gap_minutes: int = BURST_GAP_MINUTES
 ) -> StreamingQuery:
     """Keep each service's bursts of errors current. Read them with :func:`current_bursts`.
 
@@ -50,8 +50,10 @@ def stream_error_bursts(
         reach = fragments.groupBy("service").agg(
             shifted(F.min("start_ts"), -gap).alias("earliest"), shifted(F.max("end_ts"), gap).alias("latest")
         )
+        # A burst's end only moves on, or becomes null when it is absorbed, so older ones are skipped in the scan.
+        earliest = F.timestamp_micros(F.lit(reach.agg(F.min(F.unix_micros("earliest"))).first()[0]))
         touched = (
-            store.error_bursts.current()
+            store.error_bursts.current(where=F.col("end_ts").isNull() | (F.col("end_ts") >= earliest))
             .join(reach, "service")
             .where("error_count > 0 AND end_ts >= earliest AND start_ts <= latest")
             .select(*fragments.columns)
@@ -64,7 +66,7 @@ def stream_error_bursts(
         )
         store.error_bursts.upsert(changes, load)
 
-    return progress.start(logs.where(is_error()).select("service", "ts", "severity"), fuse)
+    return progress.follow(logs, ["service", "ts", "severity"], fuse)
 
 
 def current_bursts(store: Store, min_errors: int = MIN_BURST_ERRORS) -> DataFrame:

@@ -15,6 +15,13 @@ from tests.compare import plan_of
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def pytest_collection_finish(session):
+    """Say once, before anything runs, that the sample tables are needed."""
+    needed = any({"sample", "snapshot"} & set(item.fixturenames) for item in session.items)
+    if needed and "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01/")
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A session whose time zone is far from UTC and not a whole hour, which must not change any result."""

@@ -8,6 +8,7 @@ from pathlib import Path
 from statistics import fmean
 
 import pytest
+from pyspark import TaskContext
 
 from logscope import schemas
 from logscope.operators.analysis import ANALYSIS_COLUMNS, analysis_prompts
@@ -165,6 +166,46 @@ def test_only_failed_calls_are_made_again(spark, store, analyst, calls):
         assert (asked(calls, "fine"), asked(calls, "offline")) == (9, attempt)
 
 
+def test_calls_are_spread_over_tasks_by_default(spark, store):
+    prompts = frame(spark, [{"id": str(n), "prompt": str(n)} for n in range(200)], QUESTION).coalesce(1)
+    replies = jobs.answer_prompts(prompts, lambda prompt, **_: str(TaskContext.get().partitionId()), store.answers)
+    assert len(set(column(replies, "answer"))) == spark.sparkContext.defaultParallelism
+
+
+def test_a_wave_reads_only_its_own_questions(spark, store, analyst):
+    read = []
+
+    def watched(wave):
+        read.extend(wave.inputFiles())
+        return analyst(wave)
+
+    questions = frame(spark, [{"id": str(n), "question_key": "1", "prompt": "fine"} for n in range(60)], QUESTION)
+    assert jobs.ask_once(questions, watched, store.answers, calls_per_load=20).count() == 60
+    assert (len(store.answers.loads()), len(read), spark.read.parquet(*read).count()) == (3, 3, 60)
+
+
+def test_stale_analyses_are_requeued_and_announced_once(spark, store):
+    done = {"ai_status": "COMPLETED", "ai_summary": "old", "updated_at": ago(0.5)}
+    names = ["stale", "reordered", "beyond now"]
+    store.incidents.upsert(frame(spark, [incident(name, service=name, **done) for name in names], schemas.INCIDENT))
+    rows = [error(service=name, message=message) for name in names for message in "aab"]
+    rows += [error(service="stale", message="c", ingested_at=ago(0.5))]
+    rows += [error(service="reordered", message="b", ingested_at=ago(0.2))] * 2
+    rows += [error(service="beyond now", message="c", ingested_at=AS_OF)]
+    store.logs.append(frame(spark, rows))
+    assert run_with_stops(lambda: jobs.requeue_stale_analyses(store.logs, store, AS_OF)) == 4
+
+    state = itemgetter("ai_status", "updated_at", "ai_summary")
+    assert {key: state(row) for key, row in by_key(store.incidents.current()).items()} == {
+        "stale": ("PENDING", AS_OF, "old"),
+        "reordered": state(done),
+        "beyond now": state(done),
+    }
+    again = by_key(jobs.requeue_stale_analyses(store.logs, store, AS_OF))
+    assert list(again["reordered"].values()) == ["reordered", 3, 5, "a", "b", 0]
+    assert column(store.events.read(), "incident_id") == ["stale"]
+
+
 def test_a_stop_before_the_merge_costs_no_second_call(spark, store, analyst, calls, monkeypatch):
     before = [incident(name, service=name, ai_summary="old") for name in ("fine", "chatty", "offline")]
     store.incidents.upsert(frame(spark, [*before, incident("odd", ai_status="pending")], schemas.INCIDENT))

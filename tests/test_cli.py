@@ -37,7 +37,12 @@ def test_batch_commands(spark, store, run, source, tmp_path):
     (summary,) = map(json.loads, run("detect", *NOW, "--detectors", "errors", "novelty"))
     assert summary["anomalies_detected"] == 2
     assert run("backfill", "--start", "2025-06-11") == []
-    assert [json.loads(line)["outcome"] for line in run("analyze", *NOW)] == ["COMPLETED"] * 2
+    for without_analyst in (["analyze"], ["run-all", *source], ["stream-analysis"]):
+        with pytest.raises(SystemExit, match="analyst"):
+            run(*without_analyst)
+    assert column(store.incidents.current(), "ai_status") == ["PENDING"] * 2
+    assert [json.loads(line)["outcome"] for line in run("analyze", *NOW, "--quote-errors")] == ["COMPLETED"] * 2
+    assert run("requeue-stale") == run("dead-letters") == []
 
     run("update-impact", *NOW)
     (shown,) = map(json.loads, run("incident", summary["incident_ids"][0]))
@@ -45,7 +50,7 @@ def test_batch_commands(spark, store, run, source, tmp_path):
     run("report", "dashboard_snapshot", *NOW, "--output", tmp_path / "dashboard")
     assert column(spark.read.parquet(str(tmp_path / "dashboard")), "total_errors") == [4]
 
-    assert len(run("resolve-recovered", "--as-of", "2025-06-11T13:00")) == 1
+    assert run("resolve-recovered", "--as-of", "2025-06-11T13:00") == [], "the service has not logged since"
     run("set-status", "RESOLVED", *summary["incident_ids"])
     assert column(store.incidents.current(), "status") == ["RESOLVED"] * 2
     assert [json.loads(line)["extra_deliveries"] for line in run("redeliveries", *source)] == [4]
@@ -53,20 +58,29 @@ def test_batch_commands(spark, store, run, source, tmp_path):
     run("update-rollup")
     assert column(store.minute_rollup.current(), "requests") == [1, 1, 3]
     run("compact", "--first", "2025-06-11")
-    run("archive", *NOW)
+    (freed,) = run("archive", *NOW)
+    assert "log_date=2025-06-01" in freed
     assert len(run("logs", "--service", "cart")) == 1
     assert len(run("obsolete")) == 2
+    run("maintain", *source, *NOW)
+    assert column(store.archive.read(), "copies") == [1]
 
 
 def test_streaming_commands(store, run, source):
     run("stream-ingest", *source)
-    run("stream-incidents", *source)
-    run("stream-analysis")
+    run("stream-incidents")
+    run("stream-analysis", "--quote-errors")
     assert column(store.incidents.current(), "ai_summary") == ["disk full"]
 
-    run("stream-monitor", "overview", *source)
-    run("stream-bursts", *source)
-    run("stream-evidence", *source)
+    run("stream-monitor", "overview")
+    run("stream-bursts")
+    run("stream-evidence")
     assert column(store.overview_history.read(), "total_errors") == [3]
     assert column(store.error_bursts.current(), "error_count") == [1, 3]
     assert column(store.incident_evidence.current(), "error_count") == [3]
+
+
+def test_the_whole_live_job(store, run, source, tmp_path):
+    (tmp_path / "pulled").mkdir()
+    run("stream-all", *source, tmp_path / "pulled", "--patience-minutes", 0)
+    assert column(store.incidents.current(), "error_count") == [3]

@@ -1,10 +1,15 @@
 """Ingest as a batch and as a stream. The broken bodies are made up for these tests."""
 
+from collections import defaultdict
+
 import pytest
 
 from logscope import schemas
+from logscope.plans import maintenance
 from logscope.plans.ingest import ingest_logs
 from logscope.queries import ingest as queries
+from logscope.queries import storage
+from logscope.queries.snapshot import AS_OF
 from logscope.sources.inputs import stream_input
 from logscope.streaming.ingest import stream_ingest, stream_ingest_once
 from logscope.streaming.runner import Progress
@@ -36,6 +41,46 @@ def test_batch_ingest_survives_stops_and_a_growing_input(spark, store):
     assert_each_delivery_is_stored_once(store)
 
 
+def test_deliveries_do_not_come_back_after_compacting_and_archiving(spark, store):
+    old = wrap(payload(ts="2020-01-01"))
+    envelopes = frame(spark, [*FIRST, *SECOND, envelope(6, old)], schemas.ENVELOPE)
+    ingest_logs(envelopes, store)
+
+    def upkeep():
+        ingest_logs(envelopes, store)
+        maintenance.compact_days(store.logs)
+        maintenance.archive_old_logs(store.logs, store.archive, AS_OF)
+
+    assert run_with_stops(upkeep) == 8
+    upkeep()
+    for table, delivery in [(store.logs, 1), (store.archive, 4)]:
+        assert [(row["delivery_id"], row["copies"]) for row in rows_of(table.read())] == [(delivery, 2)]
+
+
+def test_a_cycle_merges_late_rows_into_the_archive_and_rewrites_nothing_else(spark, store):
+    late = envelope(6, wrap(payload(ts="2020-01-01"))) | {"received_at": ago(-1)}
+    envelopes = frame(spark, [*FIRST, *SECOND, late], schemas.ENVELOPE)
+    assert run_with_stops(lambda: maintenance.maintain_log_store(envelopes, store, AS_OF)) == 10
+    assert column(store.archive.read(), "copies") == [1]
+    live_files = store.logs.read().inputFiles()
+    for _ in range(2):
+        maintenance.maintain_log_store(envelopes, store, ago(-2))
+        assert [(row["delivery_id"], row["copies"]) for row in rows_of(store.archive.read())] == [(4, 2)]
+    assert (store.logs.read().inputFiles(), store.dead_letters.read().count()) == (live_files, 2)
+
+
+def test_maintaining_a_snapshot(spark, snapshot, checked_logs):
+    last_day = max(row["received_at"] for row in checked_logs).date()
+    deliveries = defaultdict(list)
+    for row in checked_logs:
+        if not row["reason"]:
+            deliveries[tuple(plain.stored_log(row).items())].append(row["delivery_id"])
+    expected = [dict(record) | {"delivery_id": min(ids), "copies": len(ids)} for record, ids in deliveries.items()]
+    for row in expected:
+        row["tier"] = "archive" if row["log_date"] < last_day else "live"
+    assert_same_rows(storage.maintain_log_store(spark, snapshot), expected)
+
+
 def test_stream_ingest_survives_stops(spark, store, tmp_path):
     def catch_up():
         envelopes = stream_input(spark, str(tmp_path / "inbox"), schemas.ENVELOPE)

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from logscope import schemas
 from logscope.functions.measures import counted
-from logscope.functions.times import instant, shifted
-from logscope.operators import detection, evidence, ingest, intervals, replay, reports, traces
+from logscope.functions.times import MINUTE, instant, shifted
+from logscope.operators import detection, evidence, health, ingest, intervals, replay, reports, similarity, traces
+from logscope.plans import maintenance
 from logscope.queries.snapshot import AS_OF, incidents, logs, table
 from logscope.rules import ERROR_RULE
 from logscope.session import materialize, session_setting
-from tests.builders import ago, frame, incident, log
+from tests.builders import ago, error, frame, incident, log
 from tests.compare import assert_same_rows, column, plan_of, rows_of
+from tests.shuffles import shuffles_of
 
 
 def scans(result) -> list[dict[str, str]]:
@@ -45,9 +47,81 @@ def test_a_replay_reads_the_logs_once_and_splits_a_service_over_tasks(spark, sam
 
 
 def test_evidence_reads_only_the_errors_in_the_time_of_its_incidents(spark, sample):
-    (scan,) = scans(evidence.top_errors(logs(spark, sample), frame(spark, [incident("a")], schemas.INCIDENT), AS_OF))
+    top = evidence.top_errors(logs(spark, sample), incidents(spark, sample), AS_OF)
     for pushed in ("(severity,ERROR)", "GreaterThanOrEqual(ts,", "LessThanOrEqual(ts,"):
-        assert pushed in scan["PushedFilters"]
+        assert all(pushed in scan["PushedFilters"] for scan in scans(top) if "message" in scan["ReadSchema"])
+    rows_of(top)
+    assert plan_of(top).partition("Initial Plan")[0].count("FileScan parquet [ts") == 1
+
+
+@pytest.mark.parametrize("message", ["id", "id div 2"], ids=["unique", "recurring"])
+def test_top_errors_of_a_lasting_fault_shuffle_in_proportion_to_their_input(spark, message):
+    def shuffled_rows(errors, windows):
+        rows = spark.range(errors, numPartitions=4).select(
+            shifted(instant(ago(30)), F.pmod(F.xxhash64("id"), F.lit(30 * MINUTE))).alias("ts"),
+            F.expr(f"'order ' || ({message})").alias("message"),
+            F.lit("cart").alias("service"),
+            F.lit("ERROR").alias("severity"),
+        )
+        bounds = [{"start_ts": ago(30 - 5 * n / windows), "end_ts": ago(5 * n / windows)} for n in range(windows)]
+        overlapping = frame(spark, [incident(str(n), **own) for n, own in enumerate(bounds)], schemas.INCIDENT)
+        top = evidence.top_errors(rows.to(schemas.LOG), overlapping, AS_OF)
+        return sum(shuffle.rows for shuffle in shuffles_of(top))
+
+    # Spark would spare only the smaller case a shuffle by a broadcast, and the two would no longer compare.
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        small, large = shuffled_rows(20_000, 50), shuffled_rows(80_000, 200)
+    assert small < 4 * 20_000 and large < 4.5 * small
+
+
+def test_percentiles_shuffle_only_the_values_of_the_wanted_bands(spark):
+    rows = spark.range(200_000).select(
+        F.lit("cart").alias("service"),
+        shifted(instant(AS_OF), -F.col("id") * 997).alias("ts"),
+        instant(AS_OF).alias("ingested_at"),
+    )
+    lags = health.ingest_lag(rows)
+    assert max(shuffle.rows for shuffle in shuffles_of(lags)) < 1000
+    assert column(lags, "p50_lag_us") == [99_999 * 997]
+
+
+def test_the_quality_profile_shuffles_no_message(spark, sample):
+    shuffles = shuffles_of(health.log_quality_profile(logs(spark, sample)))
+    assert shuffles and not any("message" in shuffle.columns for shuffle in shuffles)
+
+
+def test_compaction_shuffles_the_rows_once_and_merges_storms_before_that(spark, awkward, monkeypatch):
+    rows = logs(spark, awkward)
+    assert [shuffle.rows for shuffle in shuffles_of(maintenance.compacted(rows))] == [rows.count()]
+
+    monkeypatch.setattr(maintenance, "_STORM_ROWS", 1000)
+    stormy = maintenance.compacted(rows.union(frame(spark, [log()] * 20_000)))
+    assert sum(shuffle.rows for shuffle in shuffles_of(stormy)) < 2 * rows.count()
+    assert sum(column(stormy, "copies")) == rows.count() + 20_000
+
+
+def test_a_trace_through_a_thousand_services_is_not_expanded_per_incident(spark):
+    services = sorted(f"service {number}" for number in range(1000))
+    rows = [error(ago(2 + again / 10), service=name, trace_id="hot") for name in services for again in range(20)]
+    rows += [error(ago(2), service=services[0], trace_id=f"own {number}") for number in range(500)]
+    opened = frame(spark, [incident(name, service=name) for name in services], schemas.INCIDENT)
+    reach = traces.impacted_services(frame(spark, rows), opened, AS_OF)
+    assert sum(shuffle.rows for shuffle in shuffles_of(reach)) < 2 * len(rows)
+    assert column(reach, "failed_traces") == [1] * 999 + [501]
+    assert all(row["impacted_services"] == services for row in rows_of(reach))
+
+
+def test_a_signature_that_all_incidents_share_pairs_none_of_them(spark):
+    starts = [ago(60 * hours) for hours in range(2000, 0, -1)]
+    rows = [error(start, error_signature=name) for n, start in enumerate(starts) for name in ("common", f"own {n}")]
+    opened = [
+        incident(f"{n:04}", start_ts=start, end_ts=start, ai_status="PENDING" if n % 2 else "COMPLETED")
+        for n, start in enumerate(starts)
+    ]
+    matches = similarity.similar_incidents(frame(spark, rows), frame(spark, opened, schemas.INCIDENT), AS_OF)
+    assert max(shuffle.rows for shuffle in shuffles_of(matches)) < 2 * len(rows)
+    expected = {(n, rank, n + 1 - 2 * rank) for n in range(1, 2000, 2) for rank in (1, 2, 3) if n + 1 >= 2 * rank}
+    assert {(int(row["id"]), row["rank"], int(row["similar_id"])) for row in rows_of(matches)} == expected
 
 
 @pytest.mark.parametrize(("limit", "join"), [(2**30, "BroadcastHashJoin"), (1000, "SortMergeJoin")])

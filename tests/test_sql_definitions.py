@@ -3,6 +3,8 @@
 import pytest
 
 from logscope.queries import (
+    analysis,
+    analysis_sql,
     detection,
     detection_sql,
     evidence,
@@ -19,6 +21,7 @@ from logscope.queries import (
 from tests.compare import assert_same_rows, run_sql
 
 MODULES = [
+    (analysis, analysis_sql),
     (storage, storage_sql),
     (detection, detection_sql),
     (incidents, incidents_sql),
