@@ -59,22 +59,38 @@ def learn_decision_list(
 
     Learning ends when a rule would cover fewer than ``min_cover`` flagged examples, or be wrong as often as right.
     """
+
+    def uncovered(rules: Sequence[Rule]) -> pd.Series:
+        return reduce(operator.and_, (~_all_hold(rule, features) for rule in rules), pd.Series(True, flagged.index))
+
+    def addition_to(rules: Sequence[Rule]) -> list[Rule]:
+        left = uncovered(rules)
+        return _next_rule(features[left], flagged[left], max_conditions, min_cover)
+
     rules: list[Rule] = []
-    while flagged.any() and len(rules) < max_rules:
-        held_out = flagged.groupby(flagged).cumcount() % 3 == 2
-        grown = _grow(features[~held_out], flagged[~held_out], max_conditions)
-        if not grown:
-            break
-        rule = _prune(grown, features[held_out], flagged[held_out])
-        covered = _all_hold(rule, features)
-        hits = flagged[covered]
-        if hits.sum() < min_cover or hits.mean() <= 0.5 or flagged[covered & held_out].mean() <= 0.5:
-            break
-        rules.append(rule)
-        features, flagged = features[~covered], flagged[~covered]
+    while len(rules) < max_rules and (addition := addition_to(rules)):
+        rules += addition
+    # An early rule reaches for examples that a later one explains better, so each is learned again given the rest.
+    for at in reversed(range(len(rules))):
+        before, after = rules[:at], rules[at + 1 :]
+        revised = before + addition_to(before + after) + after
+        if (uncovered(revised) == flagged).sum() <= (uncovered(rules) == flagged).sum():
+            rules = revised
     return DecisionList(tuple(rules))
 
 
+def _next_rule(features: pd.DataFrame, flagged: pd.Series, max_conditions: int, min_cover: int) -> list[Rule]:
+    """One grown and pruned rule, or none if it is not good enough."""
+    held_out = flagged.groupby(flagged).cumcount() % 3 == 2
+    if not flagged.any() or not (grown := _grow(features[~held_out], flagged[~held_out], max_conditions)):
+        return []
+    pruned = _prune(grown, features[held_out], flagged[held_out])
+    rule = tuple({(condition.feature, condition.above): condition for condition in pruned}.values())
+    covered = _all_hold(rule, features)
+    hits = flagged[covered]
+    return [] if hits.sum() < min_cover or hits.mean() <= 0.5 or flagged[covered & held_out].mean() <= 0.5 else [rule]
+
+
 def _all_hold(rule: Sequence[Condition], features):
     return reduce(operator.and_, (condition.holds(features) for condition in rule))
 

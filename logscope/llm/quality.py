@@ -45,8 +45,10 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     """Learn rules that flag the documents whose ``quality`` in ``labels`` is 0.
 
     The rules are fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id, and only those
-    documents' statistics leave the executors. Labels with a null id or quality are ignored. Repeated labels and rows
-    count once, and contradictory ones all count. Without examples of both kinds the list is empty.
+    documents' statistics leave the executors. Those that the base rules reject anyway are not learned from.
+
+    Labels with a null id or quality are ignored. Repeated labels and rows count once, and contradictory ones all count.
+    Without examples of both kinds the list is empty.
     """
     usable = labels.select("doc_id", (F.col("quality").cast("int") == 0).alias("poor")).dropna().distinct()
     draw = F.xxhash64("doc_id")
@@ -56,7 +58,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     measured = settle(labelled.select("doc_id", "poor", text_statistics(F.col("text")).alias("counts")))
     features = [value.alias(name) for name, value in _features(F.col("counts")).items()]
-    ordered = measured.distinct().orderBy(draw, "poor", "counts").limit(max_examples)
+    undecided = measured.where(~_base_failed(F.col("counts"))).distinct()
+    ordered = undecided.orderBy(draw, "poor", "counts").limit(max_examples)
     examples = ordered.select("poor", *features).toArrow().to_pandas()
     return learn_decision_list(examples.drop(columns="poor"), examples["poor"])
 
@@ -80,10 +83,13 @@ def drop_low_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     return measured.where(_verdicts(F.col(counts), rules)["kept"]).drop(counts)
 
 
-def _verdicts(counts: Column, rules: DecisionList) -> dict[str, Column]:
+def _base_failed(counts: Column) -> Column:
     words = counts["n_words"]
-    base_failed = (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
-    rule = rules.first_match(_features(counts))
+    return (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
+
+
+def _verdicts(counts: Column, rules: DecisionList) -> dict[str, Column]:
+    base_failed, rule = _base_failed(counts), rules.first_match(_features(counts))
     return {"base_failed": base_failed, "kept": ~base_failed & rule.isNull(), "rule": rule}
 
 

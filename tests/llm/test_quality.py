@@ -61,6 +61,13 @@ def test_conjunctions_are_recovered_from_noisy_labels(spark):
     }
 
 
+def test_a_rule_gives_up_the_examples_that_a_later_one_explains():
+    good = [(n / 1000, 0.0) for n in range(100)]
+    features = pd.DataFrame(good + [(0.9, 0.0)] * 30 + [(0.05, 1.0)] * 9 + [(0.11, 1.0)] * 3, columns=["a", "b"])
+    learned = learn_decision_list(features, pd.Series(features.index >= len(good)))
+    assert str(learned) == "flag if a > 0.4995\nflag if b > 0.5\notherwise pass"
+
+
 def test_the_first_rule_that_holds_decides(spark):
     rules = DecisionList(((Condition("id", True, 1), Condition("id", False, 2)), (Condition("id", True, 0),)))
     numbers = spark.range(4)
@@ -82,7 +89,8 @@ def test_odd_rows_and_the_limits_of_the_base_rules(spark):
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 1), (2, None), (None, 0), (9, 0)], [(1, 0), (1, 1)] * 3])
 def test_labels_that_teach_nothing_give_no_rules(spark, labels):
-    docs = with_clashing_columns(documents(spark, [(1, "a"), (1, "a"), (2, None), (None, "b")]))
+    rows = [(1, prose(60, 1)), (1, prose(60, 1)), (2, prose(90, 2)), (9, None), (None, prose(70, 3))]
+    docs = with_clashing_columns(documents(spark, rows))
     assert learn_quality_rules(docs, spark.createDataFrame(labels, LABELS)) == DecisionList()
 
 
