@@ -1,12 +1,13 @@
-"""The shared joins, running totals and text blocks."""
+"""The shared joins, running totals, text blocks and files."""
 
 import operator
 from itertools import accumulate
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from logscope.llm import frames, texts
+from logscope.llm import frames, task_files, texts
 from logscope.llm.arrays import scan
 from tests.compare import column, rows_of
 
@@ -48,3 +49,23 @@ def test_the_memo_stays_bounded_and_right(monkeypatch):
         numbers = list(range(first, first + 8))
         assert texts.recall(memo, [b"%d" % number for number in numbers], lambda keys: map(int, keys)) == numbers
         assert len(memo) <= 10
+
+
+def test_a_running_total_survives_the_loss_of_all_that_executors_hold(spark, either_join):
+    totals = frames.total_before(spark.range(5000, numPartitions=7), F.lit(1), ["id"])
+    rows_of(totals)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert all(row["before"] == row["id"] for row in rows_of(totals))
+
+
+def test_a_task_that_is_lost_while_writing_leaves_no_file_and_can_be_repeated(spark, tmp_path):
+    path = task_files.qualified(spark, f"{tmp_path}/part")
+    with pytest.raises(InterruptedError), task_files.create_file(path) as stream:
+        stream.write(b"half")
+        raise InterruptedError
+    assert not (tmp_path / "part").exists()
+    for _ in range(2):
+        with task_files.create_file(path) as stream:
+            stream.write(b"whole")
+    assert (tmp_path / "part").read_bytes() == b"whole"
