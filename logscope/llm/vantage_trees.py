@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from logscope.session import ship_code_with_tasks
 
-_SAMPLE_ROWS = 250_000
-_MIN_SAMPLE_PER_SHARD = 16
+_MAX_SAMPLE = 250_000
+_SAMPLE_PER_SHARD, _MIN_SAMPLE_PER_SHARD = 64, 16
 # Bounds the broadcast. Beyond it shards grow instead of multiplying.
 _MAX_SPLITS = 250_000
 _PAIRS_PER_LEAF = 1 << 16
@@ -69,8 +69,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, shard_rows: in
     context = fingerprints.sparkSession.sparkContext
     values = fingerprints.select("fingerprint")
     total = values.count()
-    sample = values.where(F.pmod(F.xxhash64("fingerprint"), total // _SAMPLE_ROWS + 1) == 0).toArrow()
     share = min(shard_rows / max(total, 1), 1 / context.defaultParallelism)
+    sample_rows = min(int(_SAMPLE_PER_SHARD / share), _MAX_SAMPLE)
+    sample = values.where(F.pmod(F.xxhash64("fingerprint"), total // sample_rows + 1) == 0).toArrow()
     top = context.broadcast(_fit(np.sort(_unsigned(sample)), share, max_distance))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
