@@ -4,13 +4,15 @@ A stage takes the session, the documents that the stage before it kept, and the
 last return the columns that they were given, whatever other columns are among them. An empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.llm import mixing, quality, secret_scan, simhash
 from logscope.llm.frames import unused_name
 from logscope.llm.queries import SOURCE_WEIGHTS, table, training_sequences
-from logscope.session import new_work_folder, spread
+from logscope.session import build_session, new_work_folder, spread
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{work}/{name}")
         docs = spark.read.parquet(f"{work}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
