@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 4 << 20
 _MEMO_ENTRIES = 600_000
 _MEMO_KEY_BYTES = 32
 
@@ -28,7 +28,7 @@ def utf8_texts(docs: DataFrame) -> DataFrame:
 
 
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slice batches into blocks of whole rows, each with about two megabytes of ``text`` plus at most one more row."""
+    """Slice batches into blocks of whole rows, each with four megabytes of ``text`` plus at most one more row."""
     for batch in batches:
         for first, end in stretches(pc.binary_length(batch["text"]).to_numpy(), _BLOCK_BYTES):
             yield batch.slice(first, end - first)
@@ -75,7 +75,7 @@ def fragments(texts: pa.Array, cuts_in: Callable[[np.ndarray], np.ndarray]) -> F
 def recall(memo: dict, keys: list[bytes], compute: Callable[[list[str]], Iterable]) -> list:
     """The value of each key, from ``memo`` or else from ``compute``, which gets the missing keys as strings.
 
-    The memo is bounded. When it is full it forgets its newer half, since the commonest fragments are met first.
+    The memo is bounded. When it is full it forgets its newest quarter, since the commonest fragments are met first.
     """
     values = list(map(memo.get, keys))
     missing = [at for at, value in enumerate(values) if value is None]
@@ -84,6 +84,6 @@ def recall(memo: dict, keys: list[bytes], compute: Callable[[list[str]], Iterabl
         if len(keys[at]) <= _MEMO_KEY_BYTES:
             memo[keys[at]] = value
     if len(memo) > _MEMO_ENTRIES:
-        for _ in range(len(memo) - _MEMO_ENTRIES // 2):
+        for _ in range(len(memo) - _MEMO_ENTRIES * 3 // 4):
             memo.popitem()
     return values

@@ -25,7 +25,8 @@ from logscope.session import ship_code_with_tasks
 ID_TYPE = np.dtype("<u4")
 
 _MAX_VOCABULARY_BYTES = 64 << 20
-_FRAGMENTS_PER_CALL = 1000
+# Small calls are faster, because what the library builds for them stays in the processor's cache.
+_FRAGMENTS_PER_CALL = 50
 _PROBE = "It's  a test, of the U.S.\n\nAnd 1,000.5 more...\n  café 中文 in.com,or \t\n"
 
 Encoder = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
