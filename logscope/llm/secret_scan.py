@@ -26,6 +26,8 @@ _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 _MIN_ASSIGNED_LENGTH = 12
 _ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 _HEX = r"[0-9a-f]{16,}"
+# The end of an assignment, which is much faster to look for than its beginning.
+_ASSIGNED_VALUE = rf"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{{{_MIN_ASSIGNED_LENGTH}}}"""
 
 # Entropy terms are added as integers with this unit, so that no rounding error builds up along a long string.
 _UNIT = 1 << 32
@@ -43,11 +45,12 @@ class CharacterClass:
     @property
     def pattern(self) -> str:
         """Matches whole runs that are at least a window long."""
-        points = set(map(ord, self.alphabet))
-        firsts = sorted(point for point in points if point - 1 not in points)
-        lasts = sorted(point for point in points if point + 1 not in points)
-        member = "[" + "".join(rf"\x{{{first:x}}}-\x{{{last:x}}}" for first, last in zip(firsts, lasts)) + "]"
-        return f"(?<!{member}){member}{{{self.window},}}"
+        # Java tests single characters against a bit set, which is faster than testing ranges.
+        members = "".join(rf"\x{{{ord(character):x}}}" for character in sorted(set(self.alphabet)))
+        return f"[{members}]{{{self.window},}}"
+
+
+_PATTERN_RUNS = CharacterClass(string.ascii_letters + string.digits, window=16, min_bits=0)
 
 
 @dataclass(frozen=True)
@@ -88,11 +91,17 @@ def secret_spans(text: Column, rule: EntropyRule = EntropyRule()) -> Column:
         kind = F.array(*map(F.lit, KINDS))[span["kind"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
+    def within(runs: Column) -> Column:
+        searches = [("access", _ACCESS_KEY, F.isnotnull), ("hex", _HEX, F.isnotnull)]
+        searches += [("entropy", kind.pattern, _looks_random(kind, rule.allowed)) for kind in rule.classes]
+        return F.concat(*(_matches(_only_if(runs.rlike(search[1]), text), *search) for search in searches))
+
+    # All kinds but assignments lie in long runs, which one pass collects. Most texts then need no further pass.
+    alphabet = "".join(kind.alphabet for kind in (_PATTERN_RUNS, *rule.classes))
+    any_run = CharacterClass(alphabet, min(kind.window for kind in (_PATTERN_RUNS, *rule.classes)), min_bits=0)
     found = F.concat(
-        _matches(text, "assign", _ASSIGNMENT, long_value),
-        _matches(text, "access", _ACCESS_KEY),
-        _matches(text, "hex", _HEX),
-        *(_matches(text, "entropy", kind.pattern, _looks_random(kind, rule.allowed)) for kind in rule.classes),
+        _matches(_only_if(text.rlike(_ASSIGNED_VALUE), text), "assign", _ASSIGNMENT, long_value),
+        bind(F.array_join(F.regexp_extract_all(text, F.lit(any_run.pattern), 0), "\n"), within),
     )
     return F.transform(bind(F.sort_array(found), without_repeats), named)
 
@@ -164,7 +173,11 @@ def _looks_random(kind: CharacterClass, allowed: tuple[str, ...]) -> Callable[[C
     return test
 
 
-def _matches(text: Column, kind: str, pattern: str, accept: Callable[[Column], Column] = F.isnotnull) -> Column:
+def _only_if(promising: Column, text: Column) -> Column:
+    return F.when(promising, text).otherwise("")
+
+
+def _matches(text: Column, kind: str, pattern: str, accept: Callable[[Column], Column]) -> Column:
     """The spans of a pattern's accepted matches. Their offsets are running sums of the matches and the gaps between."""
 
     def span(match: Column, end: Column) -> Column:
@@ -172,9 +185,10 @@ def _matches(text: Column, kind: str, pattern: str, accept: Callable[[Column], C
         return F.when(accept(match), F.struct(start.alias("start"), number.alias("kind"), end.alias("end")))
 
     def located(matches: Column) -> Column:
-        gaps = F.slice(F.split(F.when(F.size(matches) > 0, text).otherwise(""), pattern), 1, F.size(matches))
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = scan(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
-        return F.filter(F.zip_with(matches, ends, span), lambda found: found.isNotNull())
+        accepted = F.filter(F.zip_with(matches, ends, span), lambda found: found.isNotNull())
+        return F.when(F.size(matches) > 0, accepted).otherwise(F.array())
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
