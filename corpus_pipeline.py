@@ -34,6 +34,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets and correct ``n_chars``. Every row stays, and those without secrets, null texts too, as they are."""
+    if "n_chars" not in docs.columns:
+        return secret_scan.redact_secrets(docs)
     original = unused_name("original", docs)
     redacted = secret_scan.redact_secrets(docs.withColumn(original, F.col("text")))
     n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))

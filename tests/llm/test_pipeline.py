@@ -36,6 +36,12 @@ def test_from_planted_documents_to_sequences(spark, tmp_path):
     assert text == f"{prose(100, 60)} [REDACTED] {prose(99, 61)}"
 
 
+def test_only_a_redacted_document_gets_a_new_length(spark, sample):
+    docs = documents(spark, [(1, "é token=made-up-for-this-test"), (2, "clean"), (3, None)])
+    redacted = corpus_pipeline.redact(spark, docs.selectExpr("*", "99L AS n_chars"), sample)
+    assert (column(redacted, "n_chars"), dict(redacted.dtypes)["n_chars"]) == ([12, 99, 99], "bigint")
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, sample, name, stage):
     docs = with_clashing_columns(documents(spark, odd_rows()).selectExpr("*", "'en' AS lang", "0L AS n_chars"))
