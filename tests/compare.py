@@ -11,8 +11,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from logscope.queries.snapshot import TABLES
-
 
 def rows_of(result: DataFrame | Iterable[dict]) -> list[dict]:
     """Rows as dictionaries, with times that know their zone."""
@@ -43,10 +41,9 @@ def run_sql(folder: str, sql: str) -> list[dict]:
     """The result of a DuckDB query on a snapshot."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            if (path := Path(folder, f"{name}.parquet")).exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
+        for path in Path(folder).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{source}'")
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
