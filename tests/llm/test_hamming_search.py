@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logscope.llm import queries
+from logscope.llm import queries, queries_sql
 from logscope.llm.hamming_search import MultiIndex, nearest_codes, sign_code
 from tests.builders import read_table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.llm.corpus import with_clashing_columns
 
 CODES = "id long, code array<long>"
@@ -49,7 +49,9 @@ def test_the_sample_has_full_recall(spark, sample):
     embeddings = read_table(sample, "embeddings")
     rows = [(row["vec_id"], sum((value > 0) << at for at, value in enumerate(row["embedding"]))) for row in embeddings]
     asked = [row for row in rows if row[0] % 50 == 0]
-    assert_same_rows(queries.nearest_embeddings(spark, sample), full_scan(asked, rows, 10))
+    found = rows_of(queries.nearest_embeddings(spark, sample))
+    assert_same_rows(found, full_scan(asked, rows, 10))
+    assert_same_rows(found, run_sql(sample, queries_sql.NEAREST_EMBEDDINGS))
 
 
 def test_sign_codes_of_odd_vectors(spark):

@@ -7,9 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from logscope.llm import queries, warc
-from tests.builders import read_table
-from tests.compare import assert_same_rows, column, rows_of
+from logscope.llm import queries, queries_sql, warc
+from tests.compare import assert_same_rows, column, rows_of, run_sql
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -43,10 +42,7 @@ def foreign_record(number, block):
 
 
 def test_the_sample(spark, sample):
-    expected = list(plain_captures([tuple(row.values()) for row in read_table(sample, "pages")]))
-    for row in expected:
-        del row["payload"]
-    assert_same_rows(queries.archived_pages(spark, sample), expected)
+    assert_same_rows(queries.archived_pages(spark, sample), run_sql(sample, queries_sql.ARCHIVED_PAGES))
 
 
 def test_odd_pages_and_many_copies(spark, tmp_path, either_join):
