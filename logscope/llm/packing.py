@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logscope.llm.arrays import bind
 from logscope.llm.frames import lookup, settle, total_before
+from logscope.llm.texts import block_sized_batches
 from logscope.llm.tokenizing import ID_TYPE, encode_documents
 
 _BUCKETS = "doc_id long, start long, doc_tokens long, ids binary, length long"
@@ -27,7 +28,8 @@ def pack_documents(docs: DataFrame, folder: str, tokenizer_path: str, end_id: in
         raise ValueError("The longest sequence must be a power of two")
     encoded = encode_documents(docs, tokenizer_path, end_id)
     pieces = encoded.select("doc_id", F.inline(bind(F.col("ids"), lambda ids: _pieces(ids, max_length))))
-    pieces.write.partitionBy("length").option("parquet.enable.dictionary", False).parquet(folder)
+    with block_sized_batches(docs.sparkSession):
+        pieces.write.partitionBy("length").option("parquet.enable.dictionary", False).parquet(folder)
     return read_sequences(docs.sparkSession, folder)
 
 

@@ -1,15 +1,18 @@
 """Handing texts to tasks in bounded blocks, and doing costly work only once for fragments that recur."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscope.session import session_setting
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BLOCK_BYTES = 4 << 20
@@ -34,6 +37,11 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, end - first)
 
 
+def block_sized_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within this context, Spark hands texts to Python a block at a time, which saves memory on both sides."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BLOCK_BYTES))
+
+
 def stretches(sizes: np.ndarray, target: int) -> Iterator[tuple[int, int]]:
     """Index ranges that cover ``sizes`` in order, each adding up to ``target`` plus at most one more item."""
     _, firsts = np.unique((np.cumsum(sizes) - sizes) // target, return_index=True)

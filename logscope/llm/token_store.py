@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logscope.llm.addressable_codes import CodeReader, write_codes
 from logscope.llm.frames import settle, total_before
 from logscope.llm.task_files import create_file, new_folder, open_file, qualified
-from logscope.llm.texts import cut_bytes, flat_bytes, stretches, utf8_texts
+from logscope.llm.texts import block_sized_batches, cut_bytes, flat_bytes, stretches, utf8_texts
 from logscope.llm.tokenizing import ID_TYPE, encoder
 
 _MANIFEST = "shard string, n_tokens long, start long"
@@ -44,7 +44,8 @@ def write_token_store(
 
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     ordered = utf8_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = settle(ordered.mapInArrow(write, "shard string, n_tokens long"))
+    with block_sized_batches(docs.sparkSession):
+        shards = settle(ordered.mapInArrow(write, "shard string, n_tokens long"))
     manifest = total_before(shards, F.col("n_tokens"), ["shard"]).withColumnRenamed("before", "start")
     manifest.write.parquet(f"{folder}/manifest")
 
