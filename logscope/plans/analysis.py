@@ -13,6 +13,7 @@ from logscope.operators import analysis, traces
 from logscope.operators.evidence import collect_evidence, evidence_changes
 from logscope.operators.incidents import announcements, count_requests, incident_windows
 from logscope.operators.inference import Analyst, TextModel, model_analyst
+from logscope.operators.joins import fits_broadcast
 from logscope.schemas import COMPLETED, FAILED, PENDING, TEXT, record
 from logscope.session import materialize, new_work_folder
 from logscope.sources import files
@@ -40,7 +41,10 @@ def ask_once(
     key = ["id", "question_key"]
     questions = materialize(questions)
     answered = answers.read().where(F.isnotnull("answer")).select(*key, "answer", "call_error")
-    earlier = materialize(answered.join(questions, key, "left_semi").dropDuplicates(key))
+    wanted = questions.select(*key)
+    if answers.loads() and fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    earlier = materialize(answered.join(wanted, key, "left_semi").dropDuplicates(key))
     size = calls_per_load or _CALLS_PER_CORE_AND_WAVE * answers.spark.sparkContext.defaultParallelism
     loads = [answers.append(analyst(wave)) for wave in _waves(questions.join(earlier, key, "left_anti"), size)]
     return questions.join(earlier.union(answers.read(loads).select(earlier.columns)), key)

@@ -84,3 +84,13 @@ def test_the_whole_live_job(store, run, source, tmp_path):
     (tmp_path / "pulled").mkdir()
     run("stream-all", *source, tmp_path / "pulled", "--patience-minutes", 0)
     assert column(store.incidents.current(), "error_count") == [3]
+
+
+def test_replaying_a_repair(store, run, tmp_path):
+    letter = {"delivery_id": 1, "received_at": "2025-06-11T11:00:00Z", "body": "made-up junk"}
+    repair = {"repair_id": 1, "delivery_id": 1, "repaired_at": "2025-06-11T12:00:00Z", "body": wrap(payload())}
+    for command, row, state in [(["ingest"], letter, "waiting"), (["replay", "logs"], repair, "done")]:
+        (tmp_path / state).write_text(json.dumps(row))
+        run(*command, tmp_path / state, "--format", "json")
+        assert [json.loads(line)["state"] for line in run("dead-letters")] == [state]
+    assert len(run("report", "error_budgets")) == len(run("report", "anomaly_scores", *NOW)) == 1
