@@ -4,10 +4,13 @@ A code is cut into ``m`` segments, each with a hash table of its own. Step ``t``
 at radius ``t div m``. A code that has not turned up by then differs in more than ``t`` bits, so the search ends as soon
 as ``k`` verified codes lie within ``t`` (Norouzi, Punjani and Fleet, "Fast Exact Search in Hamming Space with
 Multi-Index Hashing", 2014).
+
+A large table is indexed in shards, which are searched in growing waves. A query takes its ``k``-th distance so far into
+the next wave and needs to cover no more than that, so most shards are probed only at the radii of the final answer.
 """
 
 from itertools import count
-from math import ceil, log2
+from math import ceil, inf, log2
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from logscope.llm.frames import settle
 from logscope.session import ship_code_with_tasks
 
 _FOUND = pa.schema({"query_id": pa.int64(), "neighbor_id": pa.int64(), "distance": pa.int32()})
+_WAVE_GROWTH = 8
 
 
 def sign_code(vector: Column) -> Column:
@@ -60,17 +64,31 @@ def nearest_codes(
     place = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     rows = settle(_usable(rows).withColumn("place", place).where(F.col("place") <= k).drop("place"))
     queries = settle(_usable(queries))
-    shards = max(ceil(rows.count() / shard_rows), 1)
-    blocks = ceil(max(queries.count() / block_queries, rows.sparkSession.sparkContext.defaultParallelism / shards))
+    shards, least_blocks = max(ceil(rows.count() / shard_rows), 1), queries.count() / block_queries
+    rows = _dealt(rows, "shard", shards)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search(block, shard, k)
 
-    found = (
-        _on_grid(queries, "block", blocks, "shard", shards)
-        .cogroup(_on_grid(rows, "shard", shards, "block", blocks))
-        .applyInArrow(search, "query_id long, neighbor_id long, distance int")
-    )
+    def found_in(wave: range, bounded: DataFrame) -> DataFrame:
+        blocks = ceil(max(least_blocks, rows.sparkSession.sparkContext.defaultParallelism / len(wave)))
+        return (
+            _copied(_dealt(bounded, "block", blocks), "shard", wave)
+            .cogroup(_copied(rows.where(F.col("shard").between(wave[0], wave[-1])), "block", range(blocks)))
+            .applyInArrow(search, "query_id long, neighbor_id long, distance int")
+        )
+
+    wave = range(1)
+    best = _ranked(found_in(wave, queries.withColumn("bound", F.lit(inf))), k)
+    while wave := range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards)):
+        best = settle(best)
+        bounds = best.where(F.col("rank") == k).selectExpr("query_id AS id", "double(distance) AS bound")
+        bounded = queries.join(bounds, "id", "left").fillna(inf, "bound")
+        best = _ranked(best.drop("rank").unionByName(found_in(wave, bounded)), k)
+    return best
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
     return found.select("query_id", rank.alias("rank"), "neighbor_id", "distance").where(F.col("rank") <= k)
 
@@ -80,11 +98,13 @@ def _usable(rows: DataFrame) -> DataFrame:
     return complete.groupBy("id").agg(F.min("code").alias("code"))
 
 
-def _on_grid(rows: DataFrame, own_axis: str, own_parts: int, other_axis: str, other_parts: int) -> GroupedData:
-    """Rows grouped by grid cell: hashed along their own axis and copied along the other."""
-    placed = rows.withColumn(own_axis, F.pmod(F.hash("id"), F.lit(own_parts)))
-    copied = placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
-    return copied.groupBy("block", "shard")
+def _dealt(rows: DataFrame, axis: str, parts: int) -> DataFrame:
+    return rows.withColumn(axis, F.pmod(F.hash("id"), F.lit(parts)))
+
+
+def _copied(rows: DataFrame, axis: str, parts: range) -> GroupedData:
+    """Rows that were dealt along one axis of the grid, copied along the other and grouped by cell."""
+    return rows.withColumn(axis, F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))).groupBy("block", "shard")
 
 
 def _search(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
@@ -93,8 +113,12 @@ def _search(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     rows, k = rows.sort_by("id"), min(k, rows.num_rows)
     words = max(1, *(pc.max(pc.list_value_length(side["code"])).as_py() for side in (queries, rows)))
     index = MultiIndex(_matrix(rows["code"], words))
-    positions, distances = np.hstack([index.nearest(code, k) for code in _matrix(queries["code"], words)])
-    return pa.table([np.repeat(queries["id"].to_numpy(), k), rows["id"].take(positions), distances], schema=_FOUND)
+    # Queries with one code have the same bound and the same answer.
+    codes, firsts, which = np.unique(_matrix(queries["code"], words), axis=0, return_index=True, return_inverse=True)
+    answers = [index.nearest(code, k, bound) for code, bound in zip(codes, queries["bound"].to_numpy()[firsts])]
+    positions, distances = np.hstack([answers[at] for at in which])
+    query_ids = np.repeat(queries["id"].to_numpy(), [answers[at].shape[1] for at in which])
+    return pa.table([query_ids, rows["id"].take(positions), distances], schema=_FOUND)
 
 
 def _matrix(codes: pa.ChunkedArray, words: int) -> np.ndarray:
@@ -124,15 +148,17 @@ class MultiIndex:
             self._flips[width] = [np.flatnonzero(weights == radius) for radius in range(width + 1)]
         self._seen = np.zeros(len(codes), bool)
 
-    def nearest(self, code: np.ndarray, k: int) -> np.ndarray:
-        """Positions and distances of the ``k`` nearest codes, the earlier position first among equals."""
-        positions, distances = self.covering_candidates(code, k)
-        close = np.flatnonzero(distances <= np.partition(distances, k - 1)[k - 1])
+    def nearest(self, code: np.ndarray, k: int, bound: float = inf) -> np.ndarray:
+        """Positions and distances of the ``k`` nearest codes within ``bound``, the earlier first among equals."""
+        positions, distances = self.covering_candidates(code, k, bound)
+        if len(distances) >= k:
+            bound = min(bound, np.partition(distances, k - 1)[k - 1])
+        close = np.flatnonzero(distances <= bound)
         best = close[np.lexsort([positions[close], distances[close]])[:k]]
         return np.stack([positions[best], distances[best]])
 
-    def covering_candidates(self, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and distances of the codes that are verified until the ``k``-th distance is covered."""
+    def covering_candidates(self, code: np.ndarray, k: int, bound: float = inf) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and distances of the codes verified until the ``k``-th distance or the ``bound`` is covered."""
         keys = [_keys(code[None], places) for places in self._bits]
         positions = distances = np.empty(0, np.int64)
         for covered in count():
@@ -140,7 +166,7 @@ class MultiIndex:
             fresh = self._unseen_in(segment, keys[segment] ^ self._flips[len(self._bits[segment])][radius])
             positions = np.append(positions, fresh)
             distances = np.append(distances, np.bitwise_count(self._codes[fresh] ^ code).sum(axis=1, dtype=np.int64))
-            if np.count_nonzero(distances <= covered) >= k or len(positions) == len(self._codes):
+            if covered >= bound or np.count_nonzero(distances <= covered) >= k or len(positions) == len(self._codes):
                 self._seen[positions] = False
                 return positions, distances
 

@@ -26,7 +26,7 @@ def as_numbers(rows):
     return [(row_id, sum((word % 2**64) << (64 * at) for at, word in enumerate(code))) for row_id, code in rows]
 
 
-@pytest.mark.parametrize(("words", "k", "shard_rows"), [(1, 10, 300), (1, 1, 10**6), (3, 25, 500)])
+@pytest.mark.parametrize(("words", "k", "shard_rows"), [(1, 10, 300), (1, 1, 10**6), (3, 25, 500), (1, 15, 12)])
 def test_codes_with_ties_and_a_hot_value(spark, words, k, shard_rows):
     draw = random.Random(words)
     codes = [[draw.getrandbits(64) - 2**63 for _ in range(words)] for _ in range(800)]
@@ -45,6 +45,16 @@ def test_a_search_stops_once_its_neighbours_are_covered():
     assert len(index.covering_candidates(codes[0], 6)[0]) < 200
 
 
+def test_a_bound_from_other_shards_ends_a_search_early_and_keeps_ties():
+    codes = np.random.default_rng(0).integers(0, 2**64, (100_000, 1), np.uint64)
+    codes[1:4] = codes[0] ^ np.array([[0xFF], [0xFF00], [0x1FF]], np.uint64)
+    index = MultiIndex(codes)
+    assert index.nearest(codes[0], 10, bound=8).tolist() == [[0, 1, 2], [0, 8, 8]]
+    assert index.nearest(~codes[0], 10, bound=2).tolist() == [[], []]
+    bounded, free = index.covering_candidates(codes[0], 10, bound=8), index.covering_candidates(codes[0], 10)
+    assert 10 * len(bounded[0]) < len(free[0])
+
+
 def test_the_sample_has_full_recall(spark, sample):
     embeddings = read_table(sample, "embeddings")
     rows = [(row["vec_id"], sum((value > 0) << at for at, value in enumerate(row["embedding"]))) for row in embeddings]
