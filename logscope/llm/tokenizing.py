@@ -1,11 +1,15 @@
 """Token ids of whole texts, exactly as the ``tokenizers`` library gives them.
 
 The library spends most of its time on words that it has seen before. So texts are cut at places where no token can
-span the cut, and each Python worker asks the library only about fragments that it does not remember.
+span the cut, and each Python worker asks the library only about fragments that it does not remember. Of a new word's
+cost, two thirds go into preparing it, so plain words are spelled out letter by letter and handed straight to the model.
 """
 
+import json
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import batched
 from pathlib import Path
 from struct import pack
@@ -27,7 +31,7 @@ ID_TYPE = np.dtype("<u4")
 _MAX_VOCABULARY_BYTES = 64 << 20
 # Small calls are faster, because what the library builds for them stays in the processor's cache.
 _FRAGMENTS_PER_CALL = 50
-_PROBE = "It's  a test, of the U.S.\n\nAnd 1,000.5 more...\n  café 中文 in.com,or \t\n"
+_PROBE = "It's  a test, of the U.S.\n\nAnd 1,000.5 more...\n  café 中文 in.com,or Internationalization \t\n"
 
 Encoder = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -87,16 +91,70 @@ def _packed(ids: list[int]) -> bytes:
 
 
 def _encode(texts: pa.Array, tokenizer: Tokenizer, memo: dict, cuts_in: Callable) -> pa.BinaryArray:
-    def tokenize(unknown: list[str]) -> Iterator[bytes]:
-        for some in batched(unknown, _FRAGMENTS_PER_CALL):
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield _packed(encoding.ids)
-
+    tokenize = partial(_ids_of_words if cuts_in is _word_ends else _ids_of_texts, tokenizer)
     parts = fragments(texts, cuts_in)
     ids, offsets = flat_bytes(pa.array(recall(memo, parts.distinct, tokenize), pa.binary()).take(parts.codes))
     return cut_bytes(ids, offsets[parts.bounds])
 
 
+def _ids_of_texts(tokenizer: Tokenizer, texts: Iterable[str]) -> Iterator[bytes]:
+    for some in batched(texts, _FRAGMENTS_PER_CALL):
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            yield _packed(encoding.ids)
+
+
+def _ids_of_words(tokenizer: Tokenizer, words: list[str]) -> Iterable[bytes]:
+    """The same as :func:`_ids_of_texts`, but faster for plain words: a blank or line feed, and then only letters."""
+    gaps, letters = _spellings(tokenizer, set("".join(words)))
+    if not letters:
+        return _ids_of_texts(tokenizer, words)
+    is_plain = re.compile(f"[{''.join(gaps)}][{''.join(letters)}]+").fullmatch
+    plain = list(map(bool, map(is_plain, words)))
+    spelling, tokens_of = str.maketrans(gaps | letters), tokenizer.model.tokenize
+    others = _ids_of_texts(tokenizer, (word for word, direct in zip(words, plain) if not direct))
+    return (
+        _packed([token.id for token in tokens_of(word.translate(spelling))]) if direct else next(others)
+        for word, direct in zip(words, plain)
+    )
+
+
+def _spellings(tokenizer: Tokenizer, characters: set[str]) -> tuple[dict[str, str], dict[str, str]]:
+    """How the gap before a word, and the cased letters among ``characters``, look when they reach the model.
+
+    Left out are those that split a word or depend on their place in it, and all if a rule can span several letters.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    if tokenizer.pre_tokenizer is None or _has_rules_across_letters(tokenizer):
+        return {}, {}
+    gaps, letters = {}, {}
+    for gap in " \n":
+        match pieces(f"{gap}a"):
+            case [word] if word.endswith("a"):
+                gaps[gap] = word[:-1]
+    for letter in characters:
+        if " " in gaps and letter.isalpha() and letter.swapcase() != letter:
+            spelled = "".join(pieces(f" {letter}")).removeprefix(gaps[" "])
+            if spelled and pieces(f" {letter}a{letter}") == [f"{gaps[' ']}{spelled}a{spelled}"]:
+                letters[letter] = spelled
+    return gaps, letters
+
+
+def _has_rules_across_letters(tokenizer: Tokenizer) -> bool:
+    """Whether an added token consists of letters, or the normalizer replaces anything but white space."""
+
+    def replaces_text(step: dict) -> bool:
+        pattern = "".join(step.get("pattern", {}).values())
+        return bool(pattern.replace(r"\s", "").strip(" +")) or any(map(replaces_text, step.get("normalizers", [])))
+
+    if any(token.content.strip().isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return True
+    return tokenizer.normalizer is not None and replaces_text(json.loads(tokenizer.normalizer.__getstate__()))
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Offsets of blanks and line feeds that follow a visible character, and of stops and commas after a letter."""
     gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
