@@ -5,6 +5,10 @@ inequality, a close pair that the split separates has both ends in the thin rim
 node has an inner branch, an outer branch, and boundary branches in which one side's rim queries the other's; all other
 pairs are pruned (Yianilos 1993; Jacox and Samet, "Metric Space Similarity Joins", 2008).
 
+Rims within rims would make the work grow with the power 1.5. So a large node measures distances in one 16-bit segment
+only. A pair in its boundary branch then differs in that segment and has one bit less to differ in elsewhere: each
+boundary makes the rims below it thinner, until none are left.
+
 The top of the tree is fitted to a sample and deals all fingerprints out to shards. Each task then grows the tree
 further inside its shard. The sample decides only how even the shards are, never which pairs are found.
 """
@@ -25,38 +29,55 @@ _SAMPLE_PER_SHARD, _MIN_SAMPLE_PER_SHARD = 64, 16
 # Bounds the broadcast. Beyond it shards grow instead of multiplying.
 _MAX_SPLITS = 250_000
 _PAIRS_PER_LEAF = 1 << 16
+_SEGMENTS = tuple(0xFFFF << shift for shift in range(0, 64, 16))
+# A segment has wider rims than the whole fingerprint, which pays off only with many levels still to come.
+_MIN_ROWS_PER_SEGMENT_SPLIT = 1 << 16
 _BOTH, _QUERY, _POINT = 0, 1, 2
 
 
 class _Split(NamedTuple):
     vantage: int
     radius: int
+    bits: int
 
 
 class _Branch(NamedTuple):
-    """The pairs of one of ``points`` with one of ``queries``, or with another of ``points`` if those are None."""
+    """The pairs of one of ``points`` with one of ``queries``, or with another of ``points`` if those are None.
+
+    Every such pair differs in each of the segments ``differing``.
+    """
 
     points: np.ndarray
     queries: np.ndarray | None = None
+    differing: tuple[int, ...] = ()
 
     @property
     def roles(self) -> dict[int, np.ndarray]:
         return {_BOTH: self.points} if self.queries is None else {_POINT: self.points, _QUERY: self.queries}
 
-    def median_split(self) -> _Split:
+    def median_split(self, rows_per_point: int = 1) -> _Split:
         """A split that divides the larger side, which must hold two distinct fingerprints."""
         larger = max(self.roles.values(), key=len)
         vantage = larger[len(larger) // 2]
-        within = np.cumsum(np.bincount(np.bitwise_count(larger ^ vantage)))
-        return _Split(int(vantage), int(np.abs(within[:-1] - len(larger) / 2).argmin()))
+        offsets = larger ^ vantage
+        varying = int(np.bitwise_or.reduce(offsets))
+        unused = [segment for segment in _SEGMENTS if segment & varying and segment not in self.differing]
+        is_large = len(larger) * rows_per_point >= _MIN_ROWS_PER_SEGMENT_SPLIT
+        bits = sum(unused[:1] if is_large else unused) or sum(_SEGMENTS)
+        within = np.cumsum(np.bincount(np.bitwise_count(offsets & np.uint64(bits))))
+        return _Split(int(vantage), int(np.abs(within[:-1] - len(larger) / 2).argmin()), bits)
 
     def children(self, split: _Split, max_distance: int) -> list["_Branch"]:
         """Branches that hold every close pair of this one exactly once."""
-        inner, outer, inner_rim, outer_rim = _zones(self.points, split, max_distance)
+        known = self.differing
+        reach = max_distance - sum(not segment & split.bits for segment in known)
+        crossed = (*known, split.bits) if split.bits in _SEGMENTS else known
+        inner, outer, inner_rim, outer_rim = _zones(self.points, split, reach)
         if self.queries is None:
-            return [_Branch(inner), _Branch(outer), _Branch(outer_rim, inner_rim)]
-        near, far, near_rim, far_rim = _zones(self.queries, split, max_distance)
-        return [_Branch(inner, near), _Branch(outer, far), _Branch(outer_rim, near_rim), _Branch(inner_rim, far_rim)]
+            return [_Branch(inner), _Branch(outer), _Branch(outer_rim, inner_rim, crossed)]
+        near, far, near_rim, far_rim = _zones(self.queries, split, reach)
+        boundaries = [_Branch(outer_rim, near_rim, crossed), _Branch(inner_rim, far_rim, crossed)]
+        return [_Branch(inner, near, known), _Branch(outer, far, known), *boundaries]
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, shard_rows: int = 2_000_000) -> DataFrame:
@@ -70,9 +91,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, shard_rows: in
     values = fingerprints.select("fingerprint")
     total = values.count()
     share = min(shard_rows / max(total, 1), 1 / context.defaultParallelism)
-    sample_rows = min(int(_SAMPLE_PER_SHARD / share), _MAX_SAMPLE)
-    sample = values.where(F.pmod(F.xxhash64("fingerprint"), total // sample_rows + 1) == 0).toArrow()
-    top = context.broadcast(_fit(np.sort(_unsigned(sample)), share, max_distance))
+    rows_per_point = total // min(int(_SAMPLE_PER_SHARD / share), _MAX_SAMPLE) + 1
+    sample = values.where(F.pmod(F.xxhash64("fingerprint"), rows_per_point) == 0).toArrow()
+    top = context.broadcast(_fit(np.sort(_unsigned(sample)), rows_per_point, share, max_distance))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,20 +110,20 @@ def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return rows["fingerprint"].to_numpy().view(np.uint64)
 
 
-def _zones(points: np.ndarray, split: _Split, max_distance: int) -> tuple[np.ndarray, ...]:
-    beyond = np.bitwise_count(points ^ np.uint64(split.vantage)).view(np.int8) - split.radius
+def _zones(points: np.ndarray, split: _Split, reach: int) -> tuple[np.ndarray, ...]:
+    beyond = np.bitwise_count((points ^ np.uint64(split.vantage)) & np.uint64(split.bits)).view(np.int8) - split.radius
     inner = beyond <= 0
-    rim = (beyond > -max_distance) & (beyond <= max_distance)
+    rim = (beyond > -reach) & (beyond <= reach)
     return points[inner], points[~inner], points[inner & rim], points[~inner & rim]
 
 
-def _fit(sample: np.ndarray, share: float, max_distance: int) -> dict[str, tuple[int, int]]:
+def _fit(sample: np.ndarray, rows_per_point: int, share: float, max_distance: int) -> dict[str, tuple[int, ...]]:
     """The splits, by path from the root, after which no branch holds more than ``share`` of the sample."""
     splits, waiting = {}, deque([("", _Branch(sample))])
     while waiting and len(splits) < _MAX_SPLITS:
         path, branch = waiting.popleft()
         if sum(map(len, branch.roles.values())) > max(share * len(sample), _MIN_SAMPLE_PER_SHARD):
-            split = branch.median_split()
+            split = branch.median_split(rows_per_point)
             splits[path] = tuple(split)
             waiting += [(f"{path}{at}", child) for at, child in enumerate(branch.children(split, max_distance))]
     return splits
@@ -154,6 +175,6 @@ def _close_pairs(root: _Branch, max_distance: int) -> Iterator[np.ndarray]:
         branch = waiting.pop()
         queries = branch.points if branch.queries is None else branch.queries
         if len(branch.points) * len(queries) > _PAIRS_PER_LEAF:
-            waiting += branch.children(branch.median_split(), max_distance)
+            waiting += [child for child in branch.children(branch.median_split(), max_distance) if len(child.points)]
         elif len(close := np.flatnonzero(np.bitwise_count(branch.points[:, None] ^ queries) <= max_distance)):
             yield np.stack([branch.points[close // len(queries)], queries[close % len(queries)]])

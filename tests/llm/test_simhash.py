@@ -65,6 +65,22 @@ def test_the_tree_connects_what_all_pairs_connect(spark, distance, shard_rows):
     assert all(min(found[value]) == min(expected[value]) for value in values)
 
 
+@pytest.mark.parametrize("distance", [0, 1, 2, 3, 4, 5])
+@pytest.mark.parametrize("large_rows", [1, 300])
+def test_splits_by_segment_find_every_close_pair(monkeypatch, distance, large_rows):
+    monkeypatch.setattr(vantage_trees, "_MIN_ROWS_PER_SEGMENT_SPLIT", large_rows)
+    monkeypatch.setattr(vantage_trees, "_PAIRS_PER_LEAF", 1024)
+    values = [value % 2**64 for value in clustered_fingerprints()]
+    leaves = vantage_trees._close_pairs(vantage_trees._Branch(np.array(values, np.uint64)), distance)
+    found = {(min(pair), max(pair)) for pairs in leaves for pair in pairs.T.tolist() if pair[0] != pair[1]}
+    assert found == {pair for pair in close_pairs(values, distance) if pair[0] < pair[1]}
+
+
+def test_shards_cut_by_segment_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(vantage_trees, "_MIN_ROWS_PER_SEGMENT_SPLIT", 1)
+    test_the_tree_connects_what_all_pairs_connect(spark, distance=3, shard_rows=100)
+
+
 def test_the_tree_prunes_most_pairs():
     points = np.random.default_rng(0).integers(0, 2**64, 50_000, np.uint64)
     waiting, compared = [vantage_trees._Branch(points)], 0
