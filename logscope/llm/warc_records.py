@@ -6,6 +6,7 @@ from typing import BinaryIO, NamedTuple
 RECORD_END = b"\r\n\r\n"
 
 _MAX_HEAD_BYTES = 16 << 20
+_MAX_LENGTH_DIGITS = 64
 _PIECE_BYTES = 1 << 20
 
 
@@ -39,7 +40,8 @@ def read_head(stream: BinaryIO) -> Head | None:
         else:
             name, _, value = text.partition(":")
             fields[name := name.lower()] = value.strip(" \t\r\n")
-    if not fields.get("content-length", "").isdecimal():
+    length = fields.get("content-length", "")
+    if not length.isdecimal() or len(length) > _MAX_LENGTH_DIGITS:
         raise MalformedRecord("A record has no valid Content-Length")
     return Head(bytes(raw + line), fields)
 

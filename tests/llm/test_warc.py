@@ -88,6 +88,7 @@ def test_damage_is_reported_and_spares_the_records_before_it(spark, tmp_path):
         "short": (gzip.compress(good + large[:-10]), 1),
         "junk": (gzip.compress(good * 2 + b"junk\r\n"), 2),
         "unsized": (gzip.compress(b"WARC/1.0\r\nContent-Length: -1\r\n\r\n"), 0),
+        "oversized": (gzip.compress(good + b"WARC/1.0\r\nContent-Length: " + b"9" * 5000 + b"\r\n\r\n"), 1),
         "plain": (good, 0),
     }
     (tmp_path / "in").mkdir()
@@ -95,7 +96,7 @@ def test_damage_is_reported_and_spares_the_records_before_it(spark, tmp_path):
         (tmp_path / "in" / name).write_bytes(content)
     reports = rows_of(warc.normalize_archives(spark, str(tmp_path / "in"), str(tmp_path / "out")))
     assert all(report["error"] and report["records"] == files[Path(report["source"]).name][1] for report in reports)
-    assert column(warc.read_records(warc.read_index(spark, str(tmp_path / "out"))), "payload") == [b"fine"] * 4
+    assert column(warc.read_records(warc.read_index(spark, str(tmp_path / "out"))), "payload") == [b"fine"] * 5
     with pytest.raises(FileExistsError):
         warc.normalize_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
