@@ -17,8 +17,9 @@ from logscope.session import materialize
 
 # The length of the vector of all indented lines, where that of the other lines is 1.
 _INDENTED_WEIGHT = 0.3
-# A family is looked up under this many of its weightiest words, and under their pairs.
-_KEY_WORDS = 6
+_FAMILIES_PER_SALT = 256
+# Bounds are loosened by this much, so that rounding cannot rule out a pair right at the threshold.
+_ROUNDING = 1e-6
 
 
 def group_by_wording(texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -31,7 +32,7 @@ def group_by_wording(texts: DataFrame, min_similarity: float) -> DataFrame:
     )
     families = materialize(_families(lines))
     vectors = materialize(_vectors(materialize(lines.join(families, "text_id").drop("text_id").distinct())))
-    wordings = connected_components(_similar_pairs(vectors, min_similarity)).toDF("family", "wording")
+    wordings = connected_components(_links(vectors, min_similarity)).toDF("family", "wording")
     return families.join(wordings, "family", "left").select("text_id", F.coalesce("wording", "family").alias("wording"))
 
 
@@ -71,22 +72,52 @@ def _unit(weights: DataFrame, by: Sequence[str]) -> DataFrame:
     return weights.join(lengths, list(by)).withColumn("weight", F.col("weight") / F.col("length")).drop("length")
 
 
-def _similar_pairs(vectors: DataFrame, min_similarity: float) -> DataFrame:
-    """Under each of its keys a family is compared with one other only, that in which the key weighs most."""
+def _links(vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs of families that connect exactly what all pairs with a cosine of ``min_similarity`` would.
+
+    With terms in order of rarity, the ``rest`` of a vector is its length from a term on. A cosine is at most the
+    product of both rests at the rarest common term, so a family is looked up only while its rest is long enough.
+    One leader per term connects most similar families cheaply. Then all candidates that are still apart are compared.
+    """
     # Rounded so that the order in which doubles were added cannot decide a tie.
-    shared = vectors.where("families > 1").select("family", "term", F.round("weight", 9).alias("weight"))
-    place = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("weight"), "term"))
-    top = shared.withColumn("place", place).where(F.col("place") <= _KEY_WORDS).drop("place")
-    keys = top.join(top.toDF("family", "second", "second_weight"), "family").where("term <= second")
-    strength = F.struct(F.col("weight") * F.col("second_weight"), "family")
-    leaders = keys.groupBy("term", "second").agg(F.max_by("family", strength).alias("other"))
+    shared = vectors.where("families > 1").withColumn("weight", F.round("weight", 9))
+    commonest_first = Window.partitionBy("family").orderBy(F.desc("families"), "term")
+    rest, bound = F.sqrt(F.sum(F.col("weight") ** 2).over(commonest_first)), min_similarity - _ROUNDING
+    keys = materialize(shared.select("family", "term", "families", rest.alias("rest")).where(F.col("rest") >= bound))
+    leaders = keys.groupBy("term").agg(F.max_by("family", F.struct("rest", "family")).alias("other"))
+    led = keys.join(leaders, "term").where("family != other")
+    known = connected_components(_similar(led, shared, min_similarity)).toDF("family", "component")
+    placed = materialize(keys.join(known, "family", "left").withColumn("component", F.coalesce("component", "family")))
+    return known.union(_similar(_candidates_apart(placed, bound), shared, min_similarity))
+
+
+def _candidates_apart(keys: DataFrame, bound: float) -> DataFrame:
+    """All pairs from different components with a common term at which the product of their rests reaches ``bound``.
+
+    A family meets the components under a term before their members, so pairs within a component are never formed.
+    """
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.col("families") / _FAMILIES_PER_SALT), F.lit(partitions))
+    salted = keys.select("term", F.pmod(F.xxhash64("family"), salts), "component", "family", "rest")
+    members = salted.toDF("term", "salt", "other_component", "other", "other_rest")
+    groups = members.groupBy("term", "salt", "other_component").agg(F.max("other_rest").alias("longest"))
+    return (
+        keys.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .join(groups, ["term", "salt"])
+        .where((F.col("component") < F.col("other_component")) & (F.col("rest") * F.col("longest") >= bound))
+        .join(members, ["term", "salt", "other_component"])
+        .where(F.col("rest") * F.col("other_rest") >= bound)
+    )
+
+
+def _similar(candidates: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """Those pairs of ``family`` and ``other`` whose cosine is at least ``min_similarity``."""
+    weights = vectors.select("family", "term", "weight")
     return (
-        keys.join(leaders, ["term", "second"])
-        .where("family != other")
-        .select("family", "other")
+        candidates.select("family", "other")
         .distinct()
-        .join(shared, "family")
-        .join(shared.toDF("other", "term", "other_weight"), ["other", "term"])
+        .join(weights, "family")
+        .join(weights.toDF("other", "term", "other_weight"), ["other", "term"])
         .groupBy("family", "other")
         .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("cosine"))
         .where(F.col("cosine") >= min_similarity)
