@@ -44,7 +44,7 @@ def threshold_backtest(
 
     monitor = ErrorSpikeMonitor(base)
     per_service = (
-        monitor.stats(monitor.cells(logs))
+        monitor.stats(monitor.cells(logs), size=logs.count())
         .where(F.col("recent_errors") >= min(min_errors))
         .withColumn("rule", each_rule)
         .where(is_error_spike(F.col("rule"), F.col("recent_errors"), F.col("recent_rate"), F.col("baseline_rate")))
@@ -85,8 +85,8 @@ def late_data_alert_changes(logs: DataFrame, rule: ErrorSpikeRule = ERROR_RULE)
 
     change = F.when(F.col("final_fires"), "missed").otherwise("false_alarm").alias("change")
     return (
-        monitor.stats(both_views, ["service", "live"])
-        .groupBy("tick", "service")
+        monitor.stats(both_views, ["service", "live"], size=2 * logs.count())
+        .groupBy("service", "block", "tick")
         .agg(*figures("live", live), *figures("final", ~live))
         .where("live_fires != final_fires")
         .select("tick", "service", change, "live_errors", "live_requests", "final_errors", "final_requests")

@@ -24,6 +24,19 @@ def scans(result) -> list[dict[str, str]]:
     return [dict(re.findall(r"^(\w+): (.*)$", block, re.MULTILINE)) for block in blocks]
 
 
+def steady_logs(spark, rows):
+    """Made-up traffic of one service, a row per millisecond."""
+    ts = shifted(instant(AS_OF), -F.col("id") * 1000)
+    fixed = {"service": "cart", "severity": "ERROR", "error_signature": "A", "latency_ms": 500}
+    columns = {name: F.lit(value) for name, value in fixed.items()}
+    return spark.range(rows).withColumns({"ts": ts, "ingested_at": ts, **columns})
+
+
+def tasks_by(result, key) -> list[int]:
+    """The number of tasks behind each shuffle whose last key is ``key`` and which Spark may not coalesce."""
+    return [int(tasks) for tasks in re.findall(rf"{key}#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan_of(result))]
+
+
 def test_ingest_needs_no_shuffle_and_parses_each_text_once(spark, sample):
     plan = plan_of(ingest.accepted(ingest.check_log_envelopes(table(spark, sample, "log_envelopes"))))
     assert "Exchange" not in plan and "Python" not in plan
@@ -46,6 +59,17 @@ def test_a_replay_reads_the_logs_once_and_splits_a_service_over_tasks(spark, sam
     assert not re.search(r"hashpartitioning\(service#\d+, \d+\)", plan_of(findings))
 
 
+def test_live_and_final_verdicts_are_compared_without_shuffling_ticks(spark, awkward):
+    shuffles = shuffles_of(replay.late_data_alert_changes(logs(spark, awkward)))
+    assert shuffles and not any("tick" in shuffle.columns for shuffle in shuffles)
+
+
+@pytest.mark.parametrize("job", [replay.late_data_alert_changes, replay.threshold_backtest])
+def test_the_tasks_that_count_errors_per_tick_grow_with_the_logs(spark, job):
+    (few,), (many,) = (tasks_by(job(steady_logs(spark, rows)), "block") for rows in (20_000_000, 60_000_000))
+    assert many == 3 * few
+
+
 def test_evidence_reads_only_the_errors_in_the_time_of_its_incidents(spark, sample):
     top = evidence.top_errors(logs(spark, sample), incidents(spark, sample), AS_OF)
     for pushed in ("(severity,ERROR)", "GreaterThanOrEqual(ts,", "LessThanOrEqual(ts,"):
