@@ -8,10 +8,21 @@ from pyspark.sql import functions as F
 from logscope import schemas
 from logscope.functions.measures import counted
 from logscope.functions.times import MINUTE, instant, shifted
-from logscope.operators import detection, evidence, health, ingest, intervals, replay, reports, similarity, traces
+from logscope.operators import (
+    detection,
+    evidence,
+    health,
+    ingest,
+    intervals,
+    monitors,
+    replay,
+    reports,
+    similarity,
+    traces,
+)
 from logscope.plans import maintenance
 from logscope.queries.snapshot import AS_OF, incidents, logs, table
-from logscope.rules import ERROR_RULE
+from logscope.rules import ERROR_RULE, LATENCY_RULE
 from logscope.session import materialize, session_setting
 from tests.builders import ago, error, frame, incident, log
 from tests.compare import assert_same_rows, column, plan_of, rows_of
@@ -70,6 +81,18 @@ def test_the_tasks_that_count_errors_per_tick_grow_with_the_logs(spark, job):
     assert many == 3 * few
 
 
+def test_a_latency_replay_gives_each_task_a_bounded_share_of_the_cells(spark, awkward, monkeypatch):
+    rows = logs(spark, awkward)
+    expected = rows_of(replay.rolling_findings(rows, LATENCY_RULE))
+    cells = monitors.monitor_for(LATENCY_RULE).cells(rows).count()
+    monkeypatch.setattr(monitors, "_CELLS_PER_TASK", 100)
+    findings = replay.rolling_findings(rows, LATENCY_RULE)
+    tasks = tasks_by(findings, "block") + tasks_by(findings, "band")
+    assert len(tasks) == 3 and min(tasks) >= cells / 100
+    assert expected
+    assert_same_rows(findings, expected)
+
+
 def test_evidence_reads_only_the_errors_in_the_time_of_its_incidents(spark, sample):
     top = evidence.top_errors(logs(spark, sample), incidents(spark, sample), AS_OF)
     for pushed in ("(severity,ERROR)", "GreaterThanOrEqual(ts,", "LessThanOrEqual(ts,"):
