@@ -93,6 +93,16 @@ def test_a_latency_replay_gives_each_task_a_bounded_share_of_the_cells(spark, aw
     assert_same_rows(findings, expected)
 
 
+def test_the_tasks_of_all_replayed_detectors_grow_with_the_logs(spark, awkward, monkeypatch):
+    rows = logs(spark, awkward)
+    expected = rows_of(replay.rolling_anomalies(rows))
+    monkeypatch.setattr(monitors, "_CELLS_PER_TASK", 100)
+    anomalies = replay.rolling_anomalies(rows)
+    tasks = tasks_by(anomalies, "block")
+    assert len(tasks) == 4 and max(tasks) >= rows.count() / 100
+    assert_same_rows(anomalies, expected)
+
+
 def test_evidence_reads_only_the_errors_in_the_time_of_its_incidents(spark, sample):
     top = evidence.top_errors(logs(spark, sample), incidents(spark, sample), AS_OF)
     for pushed in ("(severity,ERROR)", "GreaterThanOrEqual(ts,", "LessThanOrEqual(ts,"):
