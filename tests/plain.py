@@ -47,6 +47,11 @@ def _trim(text: str | None) -> str:
     return regex.sub(r"\A\p{White_Space}+|\p{White_Space}+\Z", "", text or "")
 
 
+def _as_utf8(text: str) -> str:
+    """JSON can escape half of a surrogate pair. UTF-8 cannot hold that, and has a question mark in its place."""
+    return text.encode(errors="replace").decode()
+
+
 def signature(message: str) -> str | None:
     masked = regex.sub(r"\p{Nd}+", "<NUM>", _UUID.sub("<UUID>", message))
     template = regex.sub(r"\p{White_Space}+", " ", masked).strip(" ")
@@ -66,7 +71,7 @@ def decode_envelope(body: str | None) -> dict:
         "message_id": message.get("messageId", exact_underscores=True),
         "subscription": envelope.get("subscription", exact_underscores=True),
     }
-    texts = {name: value if isinstance(value, str) else None for name, value in labels.items()}
+    texts = {name: _as_utf8(value) if isinstance(value, str) else None for name, value in labels.items()}
     return {"ok": True, "payload": base64.b64decode(data).decode(errors="replace")} | texts
 
 
